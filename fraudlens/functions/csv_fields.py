@@ -8,17 +8,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_PLAIN = r'[^",]*+'
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = f'(?:"{_IN_QUOTES}"|{_PLAIN})'
+_CONTENT_AND_COMMA = f'"?+((?<="){_IN_QUOTES}|{_PLAIN})"?+,'
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of `line`, still wrapped in their quotes; null if a quote is out of place."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    """The fields of `line`, to be read with `field_at`; null if a quote is out of place."""
+    unwrapped = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT_AND_COMMA), 1)
     well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, quoted)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, unwrapped)
 
 
-def unwrap(field: Column) -> Column:
-    """The text of one result of `split_fields`."""
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def field_at(fields: Column, index: Column) -> Column:
+    """The text of the field at `index`, from 0, with doubled quotes undone; null if none."""
+    return F.replace(F.get(fields, index), F.lit('""'), F.lit('"'))

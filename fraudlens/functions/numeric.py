@@ -1,6 +1,8 @@
 """Arithmetic shared by features, models and reports."""
 
 import math
+from collections.abc import Mapping
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +33,13 @@ def total_money(amounts: Column | str) -> Column:
     return total(amounts).cast(MONEY_TOTAL)
 
 
+def look_up(numbers: Mapping[str, float], column: str) -> Column:
+    """The number for the text in `column`; null for any other text."""
+    if not numbers:
+        return F.lit(None)
+    return F.try_element_at(F.create_map(*map(F.lit, chain(*numbers.items()))), column)
+
+
 def sigmoid(log_odds: Column) -> Column:
     """The logistic function. Extreme input gives 0 or 1, never an error."""
     return 1.0 / (1.0 + F.exp(-log_odds))

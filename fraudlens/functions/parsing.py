@@ -4,13 +4,15 @@ Spark's casts accept more than a delivery may contain ('NaN', '1d', '2024-1-5',
 cast is guarded by a pattern. Spaces around a value are ignored; other white space is not.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fraudlens import schema
-from fraudlens.functions.numeric import is_finite
 
-_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_NUMBER = f"{_DECIMAL}(?:[eE][+-]?[0-9]++)?"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
 
@@ -35,8 +37,8 @@ def parse_text(text: Column) -> Column:
 
 def parse_coordinate(text: Column) -> Column:
     """The nearest double, if that is finite."""
-    number = text.try_cast(schema.COORDINATE)
-    return F.when(_written_as(text, _NUMBER) & is_finite(number), number)
+    number = F.when(_written_as(text, _NUMBER), text.try_cast(schema.COORDINATE))
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def parse_integer(text: Column) -> Column:
@@ -52,7 +54,8 @@ def parse_money(text: Column) -> Column:
     # Extreme exponents are settled as doubles: rounding '1e-999999999' as a decimal stalls a task.
     size = F.abs(text.try_cast("double"))
     in_range = F.when(size < 0.001, "0").when(size < 1e9, text)
-    return F.when(_written_as(text, _NUMBER), in_range).try_cast(schema.MONEY)
+    readable = F.when(_written_as(text, _DECIMAL), text).when(_written_as(text, _NUMBER), in_range)
+    return readable.try_cast(schema.MONEY)
 
 
 def is_below_one(text: Column) -> Column:

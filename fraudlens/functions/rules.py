@@ -2,12 +2,11 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fraudlens.functions.numeric import is_finite, random_bits
+from fraudlens.functions.numeric import is_finite, look_up, random_bits
 
 # The usual amount of a payment in each merchant category.
 BASELINE_AMOUNTS = {
@@ -37,8 +36,7 @@ class FraudRules:
 
     def baseline(self) -> Column:
         """The usual amount in the row's category; null for a category without one."""
-        amounts = F.create_map(*map(F.lit, chain.from_iterable(self.baselines.items())))
-        return F.try_element_at(amounts, "category")
+        return look_up(self.baselines, "category")
 
     def high_amount(self) -> Column:
         """The amount is strictly above a multiple of its category's baseline."""

@@ -51,7 +51,7 @@ class BalancedLogistic:
     seed: int = 123
     penalty: float = 1.0
     max_iterations: int = 1000
-    tolerance: float = 1e-9
+    tolerance: float = 1e-7
 
     def fit(self, frame: DataFrame, terms: Sequence[Term]) -> LogisticModel:
         rows, row_count = _balanced_rows(frame, terms)

@@ -5,12 +5,12 @@ Input rows have a 0/1 `label` and a `proba`. A rate with nothing to divide by is
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.functions.numeric import cross_entropy, share, total, total_money
 from fraudlens.ml.models import DEFAULT_THRESHOLD, with_pred
-from fraudlens.schema import MONEY_TOTAL
+from fraudlens.runtime import small_frame
 
 SLIDER_STEPS = 100
 
@@ -97,11 +97,11 @@ def with_report(counts: DataFrame) -> DataFrame:
 
 
 def slider_counts(scored: DataFrame) -> DataFrame:
-    """Rows and amounts of a table or a stream, by the highest slider position that flags them."""
+    """Rows and amounts of a table or a stream by `reach`, the last position that flags them."""
     # Rounding down `proba * 100` would misplace scores such as 0.29; the comparison cannot.
     nearest = F.rint(F.col("proba") * SLIDER_STEPS).cast("int")
-    position = nearest - (F.col("proba") < nearest / SLIDER_STEPS).cast("int")
-    return scored.groupBy(position.alias("threshold_pct")).agg(
+    reach = nearest - (F.col("proba") < nearest / SLIDER_STEPS).cast("int")
+    return scored.groupBy(reach.alias("reach")).agg(
         *class_counts(),
         total_money("amount").alias("amount"),
         total_money(F.when(F.col("label") == 1, F.col("amount"))).alias("fraud_amount"),
@@ -110,22 +110,18 @@ def slider_counts(scored: DataFrame) -> DataFrame:
 
 def slider_table(counts: DataFrame) -> DataFrame:
     """From `slider_counts`: counts, rates and amounts at each of the slider's 101 positions."""
-    slider = counts.sparkSession.range(SLIDER_STEPS + 1, numPartitions=1)
-    positions = slider.select(F.col("id").cast("int").alias("threshold_pct"))
-    along = Window.orderBy("threshold_pct")
-    flagged = along.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    passed = along.rowsBetween(Window.unboundedPreceding, -1)
-
-    def summed(column: str, rows: WindowSpec) -> Column:
-        return F.coalesce(F.sum(column).over(rows), F.lit(0))
-
-    table = positions.join(counts, "threshold_pct", "left").select(
-        "threshold_pct",
-        summed("frauds", flagged).alias("tp"),
-        summed("non_frauds", flagged).alias("fp"),
-        summed("frauds", passed).alias("fn"),
-        summed("non_frauds", passed).alias("tn"),
-        summed("amount", flagged).cast(MONEY_TOTAL).alias("flagged_amount"),
-        summed("fraud_amount", passed).cast(MONEY_TOTAL).alias("missed_amount"),
+    every_position = F.explode(F.sequence(F.lit(0), F.lit(SLIDER_STEPS)))
+    # One blank row keeps all positions in the table when nothing has been counted.
+    blank = small_frame(counts.sparkSession, [(None,)], "reach int")
+    flagged = F.col("reach") >= F.col("threshold_pct")
+    return (
+        counts.unionByName(blank, allowMissingColumns=True)
+        .withColumn("threshold_pct", every_position)
+        .groupBy("threshold_pct")
+        .agg(
+            *confusion(flagged),
+            total_money(F.when(flagged, F.col("amount"))).alias("flagged_amount"),
+            total_money(F.when(~flagged, F.col("fraud_amount"))).alias("missed_amount"),
+        )
+        .withColumns(rates())
     )
-    return table.withColumns(rates())

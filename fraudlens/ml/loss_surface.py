@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from fraudlens.functions.numeric import LOG_GUARD
 
 # Rows times weight vectors in one matrix product, small enough to stay in a core's cache.
-_BLOCK_CELLS = 2**16
+_BLOCK_CELLS = 2**15
+# Logarithms are costly, so one is taken of this many guarded likelihoods, which cannot underflow.
+_FACTORS_PER_LOG = 16
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,9 @@ def measure_surface(design: DataFrame, probes: np.ndarray, anchors: np.ndarray)
                 inputs, labels = np.hsplit(matrix[start : start + block_rows], [width])
                 with np.errstate(over="ignore"):
                     probas = 1 / (1 + np.exp(-inputs @ probes.T))
-                losses -= np.log(np.abs(1 - labels - probas) + LOG_GUARD).sum(axis=0)
+                likelihoods = np.abs(1 - labels - probas) + LOG_GUARD
+                runs = range(0, len(inputs), _FACTORS_PER_LOG)
+                losses -= np.log(np.multiply.reduceat(likelihoods, runs)).sum(axis=0)
                 gradients += ((probas - labels).T @ inputs).ravel()
                 slopes = probas[:, anchors] * (1 - probas[:, anchors])
                 hessians += (slopes.T @ (inputs[:, left] * inputs[:, right])).ravel()

@@ -1,17 +1,16 @@
 """Fitted models, each together with its preprocessing, and scoring with them."""
 
-import operator
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.functions.numeric import sigmoid
-from fraudlens.ml.preprocessing import Term, feature_vector
+from fraudlens.functions.numeric import look_up, sigmoid
+from fraudlens.ml.preprocessing import CATEGORICAL_FEATURES, Term, feature_vector
 from fraudlens.operators.enrichment import scorable
 
 DEFAULT_THRESHOLD = 0.5
@@ -26,9 +25,20 @@ class LogisticModel:
     weights: tuple[float, ...]
 
     def proba(self) -> Column:
-        """The fraud probability. Terms are summed by name, so their stored order is irrelevant."""
-        by_name = sorted(zip(self.terms, self.weights, strict=True), key=lambda pair: pair[0].name)
-        return sigmoid(reduce(operator.add, [term.value(weight) for term, weight in by_name]))
+        """The fraud probability. Terms are summed by name, so their stored order is irrelevant.
+
+        All indicators of a feature fold into one lookup, which keeps the generated code small.
+        """
+        pairs = sorted(zip(self.terms, self.weights, strict=True), key=lambda pair: pair[0].name)
+        log_odds = F.lit(math.fsum(w * t.resting_value for t, w in pairs if not t.is_numeric))
+        for term, weight in pairs:
+            if term.is_numeric:
+                log_odds += term.value() * weight
+        for feature in CATEGORICAL_FEATURES:
+            effects = {term.level_of(feature): weight / term.scale for term, weight in pairs}
+            effects.pop(None, None)
+            log_odds += F.coalesce(look_up(effects, feature), F.lit(0.0))
+        return sigmoid(log_odds)
 
     def with_proba(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("proba", self.proba())

@@ -6,6 +6,7 @@ needs no vectors, no UDF and no shuffle, in batch or on a stream.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,8 @@ CATEGORICAL_FEATURES = ("channel", "category")
 
 MAX_LEVEL_COMBINATIONS = 10_000
 
+Number = TypeVar("Number", float, Column)
+
 
 @dataclass(frozen=True)
 class Term:
@@ -33,15 +36,32 @@ class Term:
     mean: float = 0.0
     scale: float = 1.0
 
-    def value(self, weight: float = 1.0) -> Column:
-        """The scaled input times `weight`."""
-        if self.name in NUMERIC_FEATURES:
-            return (F.col(self.name) - self.mean) * weight / self.scale
-        absent, present = (weight * (x - self.mean) / self.scale for x in (0.0, 1.0))
-        feature, is_level, level = self.name.partition("=")
-        if is_level and feature in CATEGORICAL_FEATURES:
-            return F.when(F.col(feature) == level, present).otherwise(absent)
-        return F.lit(present if self.name == BIAS.name else absent)
+    @property
+    def is_numeric(self) -> bool:
+        return self.name in NUMERIC_FEATURES
+
+    def level_of(self, feature: str) -> str | None:
+        """The level of `feature` that this term indicates, if any."""
+        prefix = f"{feature}="
+        return self.name.removeprefix(prefix) if self.name.startswith(prefix) else None
+
+    def scaled(self, x: Number) -> Number:
+        return (x - self.mean) / self.scale
+
+    @property
+    def resting_value(self) -> float:
+        """The value of a term that is not numeric, for a row that does not have its level."""
+        return self.scaled(float(self.name == BIAS.name))
+
+    def value(self) -> Column:
+        """The scaled input."""
+        if self.is_numeric:
+            return self.scaled(F.col(self.name))
+        for feature in CATEGORICAL_FEATURES:
+            if (level := self.level_of(feature)) is not None:
+                has_level = F.col(feature) == level
+                return F.when(has_level, self.scaled(1.0)).otherwise(self.resting_value)
+        return F.lit(self.resting_value)
 
 
 BIAS = Term("bias")
@@ -85,8 +105,8 @@ def scaling_statistics(frame: DataFrame) -> DataFrame:
 
 def fit_scaling(frame: DataFrame) -> tuple[Term, ...]:
     """One standardised term for each numeric feature."""
-    fitted = {r.feature: Term(r.feature, r.mean, r.scale) for r in scaling_statistics(frame).collect()}
-    return tuple(fitted.get(feature, Term(feature)) for feature in NUMERIC_FEATURES)
+    fitted = {row.feature: (row.mean, row.scale) for row in scaling_statistics(frame).collect()}
+    return tuple(Term(feature, *fitted.get(feature, ())) for feature in NUMERIC_FEATURES)
 
 
 def fit_levels(frame: DataFrame) -> dict[str, tuple[Term, ...]]:

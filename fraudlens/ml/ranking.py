@@ -137,8 +137,8 @@ def estimate_areas(
     estimates = ranked.groupBy("model_name").agg(*_areas(), close_enough.alias("close_enough"))
 
     models = estimates.collect()
-    trusted = [model for model in models if model.close_enough]
-    result = small_frame(scored.sparkSession, trusted, estimates.schema.toDDL()).drop("close_enough")
+    trusted = [model[:-1] for model in models if model.close_enough]
+    result = small_frame(scored.sparkSession, trusted, estimates.drop("close_enough").schema)
     if doubtful := [model.model_name for model in models if not model.close_enough]:
         exact = evaluate(scored.where(F.col("model_name").isin(doubtful)), ["model_name"])
         result = result.unionByName(exact.select(result.columns))

@@ -4,10 +4,10 @@ The input has one row for each line: `file_id`, which sorts in order of arrival,
 `line`. No step needs all lines of a file in one task.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.functions.csv_fields import split_fields, unwrap
+from fraudlens.functions.csv_fields import field_at, split_fields
 from fraudlens.functions.numeric import total_money
 from fraudlens.functions.parsing import parse_text
 from fraudlens.operators.coercion import names_that_apply, with_types
@@ -24,7 +24,7 @@ def _headers(lines: DataFrame) -> DataFrame:
     """For each file: its header's line and width, and each column's index in it, or -1."""
     first = lines.groupBy("file_id").agg(F.min(F.struct("line_no", "line")).alias("header"))
     text = F.regexp_replace("header.line", _BYTE_ORDER_MARK, "")
-    named = first.withColumn("names", F.transform(split_fields(text), unwrap))
+    named = first.withColumn("names", split_fields(text))
     return named.select(
         "file_id",
         F.col("header.line_no").alias("header_line"),
@@ -42,18 +42,15 @@ def parse_records(lines: DataFrame) -> DataFrame:
     A record is malformed if it or its header has a stray quote, or if it has more fields than
     the header; its fields are then null, as are empty fields and those that it lacks.
     """
-
-    def field(name: str) -> Column:
-        text = unwrap(F.get("fields", F.col(f"{name}_index")))
-        return F.when(~F.col("malformed"), parse_text(text)).alias(name)
-
     records = lookup_join(lines, _headers(lines), "file_id", spread_by=["line_no"])
-    fits_header = F.array_size("fields") <= F.col("width")
+    fields = F.col("fields")
+    texts = {name: field_at(fields, F.col(f"{name}_index")) for name in TXNS.raw_columns}
     return (
         records.where("line_no > header_line AND line != ''")
         .withColumn("fields", split_fields(F.col("line")))
-        .withColumn("malformed", ~F.coalesce(fits_header, F.lit(False)))
-        .select(*_POSITION, "malformed", *map(field, TXNS.raw_columns))
+        .withColumn("fields", F.when(F.array_size(fields) <= F.col("width"), fields))
+        .withColumns({"malformed": fields.isNull(), **texts})
+        .select(*_POSITION, "malformed", *[parse_text(F.col(name)).alias(name) for name in texts])
     )
 
 

@@ -50,7 +50,7 @@ def _hot_keys(facts: DataFrame, key: str) -> DataFrame:
     counts = facts.select(key).sample(_PROFILED_SHARE, seed=0).groupBy(key).count()
     pieces = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * all_pieces)
     hot = counts.select(key, pieces.alias(_PIECES)).where(F.col(_PIECES) > 1)
-    return small_frame(spark, hot.collect(), hot.schema.toDDL())
+    return small_frame(spark, hot.collect(), hot.schema)
 
 
 def lookup_join(

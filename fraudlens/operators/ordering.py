@@ -8,49 +8,53 @@ from pyspark.sql.types import ArrayType
 
 from fraudlens.runtime import shuffle_partitions
 
-_RANGES_PER_PARTITION = 4
+# Many small ranges balance well over the tasks and sort within a core's cache.
+_ROWS_PER_RANGE = 10_000
+_MIN_RANGES_PER_PARTITION = 4
 _MAX_RANGES = 50_000
 _SAMPLES_PER_RANGE = 20
 _MAX_HEATS = 1024
 
-_RANGE = "_range"
-_GROUP = "_group"
-_PIECE = "_piece"
+_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
-def _range_bounds(rows: DataFrame, key: Column, ranges: int) -> Column:
-    """A sorted array of fewer than `ranges` keys that cut `rows` into ranges of similar size.
+class _Ranges:
+    """Cuts the rows of `keyed`, in the order of their `_key`, into ranges of similar size.
 
-    The array is a constant in the plan, so every branch and every retried task cuts alike. The
-    sample behind it steers the balance and never the result.
+    Each range but the last ends with a row drawn from a sample, which steers the balance and
+    never the result. These bounds are constants in the plan, so retried tasks cut alike.
     """
-    keys = rows.select(key.alias("key"))
-    fraction = min(1.0, ranges * _SAMPLES_PER_RANGE / max(keys.count(), 1))
-    sample = F.sort_array(F.collect_list("key"))
-    bounds = F.filter(sample, lambda _, index: (index + 1) % _SAMPLES_PER_RANGE == 0)
-    microseconds = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    as_json = F.to_json(F.slice(bounds, 1, ranges - 1), microseconds)
-    text = keys.sample(fraction, seed=0).agg(as_json).first()[0]
-    return F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType), microseconds)
 
-
-def _range_of(key: Column, bounds: Column, ranges: int) -> Column:
-    """How many of `bounds` are below `key`, found by binary search."""
-    steps = [2**power for power in reversed(range((ranges - 1).bit_length()))]
-
-    def advance(passed: Column, step: Column) -> Column:
-        return passed + F.when(F.get(bounds, passed + step - 1) < key, step).otherwise(0)
-
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
-
-
-def _rows_of_cut_groups(rows: DataFrame, within: Sequence[str], bounds: Column) -> DataFrame:
-    """The rows of those groups that contain a bound. All other groups lie in a single range."""
-    if not within:
+    def __init__(self, keyed: DataFrame):
+        rows = max(keyed.count(), 1)
+        fewest = _MIN_RANGES_PER_PARTITION * shuffle_partitions(keyed.sparkSession)
+        ranges = min(max(rows // _ROWS_PER_RANGE, fewest), _MAX_RANGES)
+        sample = keyed.sample(min(1.0, ranges * _SAMPLES_PER_RANGE / rows), seed=0)
+        in_order = F.sort_array(F.collect_list("_key"))
+        bounds = F.filter(in_order, lambda _, index: (index + 1) % _SAMPLES_PER_RANGE == 0)
+        (self._bounds,) = sample.agg(F.transform(bounds, self._as_json)).first()
+        self._keyed = keyed
+
+    @staticmethod
+    def _as_json(key: Column) -> Column:
+        return F.to_json(key, _MICROSECONDS)
+
+    def _constant(self, bounds: Sequence[str]) -> Column:
+        keys = ArrayType(self._keyed.schema["_key"].dataType)
+        return F.from_json(F.lit(f"[{','.join(bounds)}]"), keys, _MICROSECONDS)
+
+    def numbered(self) -> DataFrame:
+        """The rows with their `_range`, by a binary search that is unrolled to stay in codegen."""
+        rows, node = self._keyed.withColumn("_range", F.lit(0)), F.col("_range")
+        for power in reversed(range(len(self._bounds).bit_length())):
+            pivots = self._constant(self._bounds[2**power - 1 :: 2 ** (power + 1)])
+            beyond = F.when(F.get(pivots, node) < F.col("_key"), 1).otherwise(0)
+            rows = rows.withColumn("_range", 2 * node + beyond)
         return rows
-    group = F.struct(*within)
-    cut = rows.sparkSession.range(0, 1, 1, 1).select(F.inline(bounds)).select(group.alias(_GROUP))
-    return rows.withColumn(_GROUP, group).join(F.broadcast(cut), _GROUP, "left_semi")
+
+    def last_key(self) -> Column:
+        """The key that ends a row's `_range`; null in the last range."""
+        return F.get(self._constant(self._bounds), "_range")
 
 
 def running_totals(
@@ -65,50 +69,47 @@ def running_totals(
     `order` is ascending and must be unique within a group; negate a number to descend. Summed
     and preceding values must not be null. `rows` is read several times, so pass a scan.
 
-    A plain window sorts each group in one task. Here the sort order is cut into ranges of
-    similar size, each piece of a group gets its own window, and the totals of the group's
-    earlier pieces are added. At most two pieces per range need those, which bounds the broadcast.
+    A plain window sorts each group in one task. Here the whole sort order is cut into ranges,
+    and each range gets its own windows. Only a range's last group can run on into the next, so
+    one broadcast row for each range carries its totals across. The rows are shuffled once.
     """
     previous = previous or {}
     order = [F.col(column) if isinstance(column, str) else column for column in order]
     key = F.struct(*within, *[column.alias(f"_order{i}") for i, column in enumerate(order)])
-    ranges = min(_RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_RANGES)
-    bounds = _range_bounds(rows, key, ranges)
-    range_of_row = _range_of(key, bounds, ranges)
-    piece = F.struct(*within, _RANGE)
-
-    piece_totals = (
-        _rows_of_cut_groups(rows, within, bounds)
-        .withColumn(_RANGE, range_of_row)
-        .groupBy(*within, _RANGE)
+    ranges = _Ranges(rows.withColumn("_key", key))
+    ranged = ranges.numbered()
+    carry = {name: f"_carry_{name}" for name in (*totals, *previous)}
+
+    in_last_group = F.expr(" AND ".join(f"`{c}` <=> _last.`{c}`" for c in within) or "true")
+    is_last_row = F.col("_key") == F.col("_last")
+    leaving = (
+        ranged.withColumn("_last", ranges.last_key())
+        .groupBy("_range")
         .agg(
-            *[F.sum(value).alias(name) for name, value in totals.items()],
-            *[F.max_by(value, key).alias(name) for name, value in previous.items()],
+            *[F.sum(F.when(in_last_group, value)).alias(name) for name, value in totals.items()],
+            *[F.max(F.when(is_last_row, value)).alias(name) for name, value in previous.items()],
         )
+        .withColumn("_last", ranges.last_key())
     )
-    across = Window.partitionBy(*within).orderBy(_RANGE)
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    carry = {name: f"_carry_{name}" for name in (*totals, *previous)}
-    carried = piece_totals.select(
-        piece.alias(_PIECE),
-        *[F.sum(name).over(earlier).alias(carry[name]) for name in totals],
-        *[F.lag(name).over(across).alias(carry[name]) for name in previous],
+    across = Window.partitionBy(*[F.col("_last")[c] for c in within]).orderBy("_range")
+    entering = leaving.select(
+        (F.col("_range") + 1).alias("_next_range"),
+        "_last",
+        *[F.sum(name).over(across).alias(carry[name]) for name in totals],
+        *[F.col(name).alias(carry[name]) for name in previous],
     )
 
-    inside = Window.partitionBy(*within, _RANGE).orderBy(*order)
+    inside = Window.partitionBy("_range", *within).orderBy(*order)
     so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    by_piece = rows.withColumn(_RANGE, range_of_row).withColumns(
+    by_range = ranged.drop("_key").withColumns(
         {name: F.sum(value).over(so_far) for name, value in totals.items()}
         | {name: F.lag(value).over(inside) for name, value in previous.items()}
     )
-    return (
-        by_piece.withColumn(_PIECE, piece)
-        .join(F.broadcast(carried), _PIECE, "left")
-        .withColumns(
-            {name: F.col(name) + F.coalesce(carry[name], F.lit(0)) for name in totals}
-            | {name: F.coalesce(name, carry[name]) for name in previous}
-        )
-        .drop(_PIECE, _RANGE, *carry.values())
+    runs_on = (F.col("_range") == F.col("_next_range")) & in_last_group
+    return by_range.join(F.broadcast(entering), runs_on, "left").select(
+        *rows.columns,
+        *[(F.col(name) + F.coalesce(carry[name], F.lit(0))).alias(name) for name in totals],
+        *[F.coalesce(name, carry[name]).alias(name) for name in previous],
     )
 
 
@@ -119,6 +120,12 @@ def with_rank(
     return running_totals(rows, within, order, {name: F.lit(1)})
 
 
+def first_rows(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
+    """The first `limit` rows in `order`, found with one bounded heap in each task."""
+    # Without this barrier, later projections slide below the limit and turn it into a full sort.
+    return rows.orderBy(*order).limit(limit).coalesce(1)
+
+
 def with_place(
     short_lists: DataFrame, order: Sequence[Column], within: Sequence[str | Column] = ()
 ) -> DataFrame:

@@ -24,22 +24,19 @@ FLAGGED = "dashboard_flagged"
 DEFAULT_REQUEST = Request(limit=SLICE_ROWS)
 
 
-def refresh_dashboard(
-    txns: DataFrame,
-    merchants: DataFrame,
+def write_page(
+    rows: DataFrame,
+    view: DataFrame,
     model: FraudModel,
     warehouse: Warehouse,
-    request: Request = DEFAULT_REQUEST,
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
-    """Score the latest rows that match `request`, write the page's tables and return its KPIs.
+    """Score `rows`, a slice of `view` from any source, write the page's tables and return its KPIs.
 
-    KPIs, daily spend and the flagged list come from one stored slice, so they agree; the filter
-    options cover the whole view. An empty slice gives empty tables.
+    KPIs, daily spend and the flagged list come from one stored copy of the slice, so they agree;
+    the filter options cover the whole view. An empty slice gives empty tables.
     """
-    view = enrich(txns, merchants)
-    recent = latest(scorable(view), request, history=txns)
-    scored = materialise(score(recent, model, threshold), "dashboard_slice")
+    scored = materialise(score(rows, model, threshold), "dashboard_slice")
     warehouse.replace(
         {
             OPTIONS: option_lists(view),
@@ -49,3 +46,16 @@ def refresh_dashboard(
         }
     )
     return warehouse.table(KPIS)
+
+
+def refresh_dashboard(
+    txns: DataFrame,
+    merchants: DataFrame,
+    model: FraudModel,
+    warehouse: Warehouse,
+    request: Request = DEFAULT_REQUEST,
+    threshold: float = DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """Write the page for the latest scorable rows that match `request`, and return its KPIs."""
+    view = enrich(txns, merchants)
+    return write_page(latest(scorable(view), request, txns), view, model, warehouse, threshold)

@@ -26,6 +26,8 @@ logger = logging.getLogger(__name__)
 VALIDATION_SCORES = "validation_scores"
 DESCENT_PROGRESS = "descent_progress"
 
+_COUNTERS = ("epochs_run", "loss", "converged")
+
 
 @dataclass(frozen=True)
 class TrainingRun:
@@ -68,7 +70,7 @@ def train(
     """
     classifier = make_classifier(model, seed=seed, **settings)
     rows = with_split(_stored_inputs(view), test_size, seed)
-    rates = {row.split: row.fraud_rate for row in fraud_rates(rows, "split", label="label").collect()}
+    rates = dict(fraud_rates(rows, "split", label="label").select("split", "fraud_rate").collect())
     logger.info("Fraud rate by split: %s", rates)
 
     train_rows = rows.where(F.col("split") == TRAIN)
@@ -157,10 +159,10 @@ def continue_descent(
     if warehouse.exists(state_table):
         saved = warehouse.table(state_table)
         model = read_model(saved, start.name)
-        progress = Progress(model.weights, *saved.select("epochs_run", "loss", "converged").first())
+        progress = Progress(model.weights, *saved.select(*_COUNTERS).first())
 
     def state() -> DataFrame:
-        counters = {name: F.lit(getattr(progress, name)) for name in ("epochs_run", "loss", "converged")}
+        counters = {name: F.lit(getattr(progress, name)) for name in _COUNTERS}
         return terms_table(spark, model).withColumns(counters)
 
     for epochs in descent.passes(_stored_inputs(view), model.terms, progress):

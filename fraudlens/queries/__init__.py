@@ -4,3 +4,42 @@ They never change the folder: a job that writes tables runs here on a scratch wa
 trial. Beside each module, `<module>_sql` states the expected results in SQL for DuckDB, which
 the tests compare the queries with.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+from types import ModuleType
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+AREAS = (
+    "parsing",
+    "quality",
+    "loading",
+    "history",
+    "dashboard",
+    "rules",
+    "preparation",
+    "training",
+    "scoring",
+    "evaluation",
+    "estimates",
+    "streams",
+)
+
+
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """The public functions that `module` defines, by name."""
+    return {
+        name: value
+        for name, value in vars(module).items()
+        if inspect.isfunction(value) and value.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query by name."""
+    modules = [import_module(f"{__name__}.{area}") for area in AREAS]
+    return {name: query for module in modules for name, query in queries_in(module).items()}

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.ml import decisions, ranking
-from fraudlens.ml.models import score_with_each
+from fraudlens.ml.models import DEFAULT_THRESHOLD, score_with_each
 from fraudlens.ml.preprocessing import with_label
 from fraudlens.ml.store import read_models
 from fraudlens.queries.inputs import scored_view, stored_view
@@ -63,6 +63,15 @@ def classification_report(
     return reports.select(*_BY_MODEL, F.inline("lines"))
 
 
+def evaluate_models(
+    spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Both exact areas and the classification report of every saved model, from one ranking."""
+    metrics = ranking.evaluate(_scores_of_all_models(spark, data_dir), _BY_MODEL, threshold)
+    reports = decisions.with_report(_for_every_model(data_dir, metrics))
+    return reports.select(*_BY_MODEL, "row_count", "roc_auc", "average_precision", "report")
+
+
 def threshold_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the model in use would flag, catch and miss at each position of the threshold slider."""
     counts = decisions.slider_counts(_scores_in_use(spark, data_dir))

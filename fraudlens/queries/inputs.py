@@ -12,7 +12,7 @@ from fraudlens.sources.tables import DataFolder
 from fraudlens.sources.warehouse import Warehouse
 from fraudlens.streaming.feed import once_each
 
-# Queries judge model years as of a fixed load date, so that their results do not drift.
+# Queries check model years as of a fixed load date, so that their results do not drift.
 COLUMN_RULES = ColumnRules(load_date=date(2024, 6, 1))
 MODEL_IN_USE = "logreg"
 PREVIOUS_MODEL = "logreg_prev"

@@ -10,8 +10,8 @@ def _scale(feature: str) -> str:
 
 
 def _standardised(feature: str) -> str:
-    mean, scale = (f"(SELECT {value} FROM fitted)" for value in (f"avg({feature})", _scale(feature)))
-    return f"({feature} - {mean}) / {scale}"
+    mean = f"(SELECT avg({feature}) FROM fitted)"
+    return f"({feature} - {mean}) / (SELECT {_scale(feature)} FROM fitted)"
 
 
 _LEVELS = """(

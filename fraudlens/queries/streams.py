@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.functions.rules import FraudRules
+from fraudlens.operators.joins import rows_named_by
 from fraudlens.queries.inputs import COLUMN_RULES, saved_model, trial_warehouse
 from fraudlens.schema import STORED_TABLES
 from fraudlens.sources.tables import DataFolder
@@ -29,9 +30,10 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     warehouse = trial_warehouse(data, *STORED_TABLES)
     wait_for(ingest(_feed(spark, data_dir), warehouse, COLUMN_RULES))
-    appended = warehouse.table("txns").join(data.table("txns"), "txn_id", "left_anti")
-    outcomes = appended.select("txn_id", F.lit("appended").alias("outcome"), "is_fraud")
-    return outcomes.unionByName(warehouse.table(QUARANTINE).select(outcomes.columns))
+    refused = warehouse.table(QUARANTINE).select("txn_id", "outcome", "is_fraud")
+    stored = rows_named_by(warehouse.table("txns"), data.table("txn_feed"), "txn_id")
+    appended = stored.join(refused, "txn_id", "left_anti").withColumn("outcome", F.lit("appended"))
+    return refused.unionByName(appended.select(refused.columns))
 
 
 def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return spark._jconf.numShufflePartitions()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def scans_in_one_wave(frame: DataFrame) -> bool:
     """Whether the cluster reads all of `frame` with one task per core."""
     spark = frame.sparkSession
@@ -36,9 +41,10 @@ def scans_in_one_wave(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= wave
 
 
-def small_frame(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> DataFrame:
+def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few rows whose size the optimiser knows and that needs no Python worker."""
-    schema = StructType.fromDDL(ddl)
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
     columns = {name: [row[i] for row in rows] for i, name in enumerate(schema.names)}
     return spark.createDataFrame(pa.table(columns), schema)
 

@@ -8,6 +8,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
+from urllib.parse import urlparse
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -24,10 +25,14 @@ from fraudlens.operators.enrichment import (
     joined_sql,
 )
 from fraudlens.operators.slices import Request
+from fraudlens.runtime import is_local
 from fraudlens.schema import MERCHANTS, STORED_TABLES, TXNS, ColumnRules, Field, Table
+from fraudlens.sources.scratch import scratch_path
 from fraudlens.sources.tables import Tables
 from fraudlens.sources.warehouse import plain_identifier
 
+TRIAL_URL_SETTING = "spark.fraudlens.trialJdbcUrl"
+
 # The longest text that Derby can still compare and sort.
 _TEXT_TYPE = "VARCHAR(32672)"
 _COLUMN_TYPES = {
@@ -60,9 +65,19 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def embedded(cls, spark: SparkSession) -> "Database":
-        """A new Derby database inside this JVM, for trial runs. Only local mode can use it."""
-        return cls(spark, f"jdbc:derby:memory:fraudlens_{uuid4().hex};create=true")
+    def scratch(cls, spark: SparkSession) -> "Database":
+        """A new namespace for trial runs, at the URL in the setting `spark.fraudlens.trialJdbcUrl`.
+
+        A local session may leave that unset and gets a Derby database inside its own JVM.
+        """
+        url = spark.conf.get(TRIAL_URL_SETTING, None)
+        if not url and not is_local(spark):
+            raise RuntimeError(f"Set {TRIAL_URL_SETTING} to a database that all executors reach")
+        if not url:
+            folder = urlparse(scratch_path(spark, "derby")).path
+            spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}.log")
+            url = f"jdbc:derby:{folder};create=true"
+        return cls(spark, url, f"fraudlens_scratch_{uuid4().hex[:12]}")
 
     def qualified(self, name: str) -> str:
         return f"{plain_identifier(self.namespace)}.{plain_identifier(name)}"
@@ -79,20 +94,14 @@ class Database:
             for statement in statements:
                 cursor.execute(statement)
 
-    def has(self, name: str) -> bool:
-        """Whether the namespace has a table or view called `name`."""
+    def has(self, name: str | None = None) -> bool:
+        """Whether the namespace has a table or view called `name`; without one, if it exists."""
         with self._transaction() as connection:
             catalog = connection.getMetaData()
             fold = str.upper if catalog.storesUpperCaseIdentifiers() else str.lower
-            with closing(catalog.getTables(None, fold(self.namespace), fold(name), None)) as found:
-                return found.next()
-
-    def has_namespace(self) -> bool:
-        with self._transaction() as connection:
-            catalog = connection.getMetaData()
-            fold = str.upper if catalog.storesUpperCaseIdentifiers() else str.lower
-            with closing(catalog.getSchemas(None, fold(self.namespace))) as found:
-                return found.next()
+            if name is None:
+                return catalog.getSchemas(None, fold(self.namespace)).next()
+            return catalog.getTables(None, fold(self.namespace), fold(name), None).next()
 
     @contextmanager
     def _transaction(self) -> Iterator[JavaObject]:
@@ -127,12 +136,20 @@ def create_tables(database: Database, rules: ColumnRules) -> None:
     needs = {table.name: [_table_definition(database, table, rules)] for table in STORED_TABLES}
     needs[TXNS.name].append(f"CREATE INDEX txns_by_vehicle ON {txns} (vehicle_id, txn_ts)")
     needs[VIEW_NAME] = [f"CREATE VIEW {view} AS {joined_sql(txns, merchants)}"]
-    statements = [] if database.has_namespace() else [f"CREATE SCHEMA {database.namespace}"]
+    statements = [] if database.has() else [f"CREATE SCHEMA {database.namespace}"]
     for name, definitions in needs.items():
         statements += [] if database.has(name) else definitions
     database.execute(statements)
 
 
+def _emptying(database: Database) -> list[str]:
+    """Statements that empty the tables. Only PostgreSQL is trusted to roll back a TRUNCATE."""
+    children_first = [database.qualified(table.name) for table in reversed(STORED_TABLES)]
+    if database.url.startswith("jdbc:postgresql:"):
+        return [f"TRUNCATE {', '.join(children_first)}"]
+    return [f"DELETE FROM {name}" for name in children_first]
+
+
 def publish(database: Database, stored: Tables, rules: ColumnRules) -> DataFrame:
     """Replace the rows of the database's three tables, all or nothing; return their row counts.
 
@@ -165,8 +182,7 @@ def publish(database: Database, stored: Tables, rules: ColumnRules) -> DataFrame
             rows = stored[table].withColumns({name: F.col(name).cast("string") for name in times})
             writer = rows.write.options(numPartitions=database.connections, batchsize=10_000)
             writer.jdbc(database.url, staging[table], "append", dict(database.properties))
-        empty = [f"DELETE FROM {database.qualified(t.name)}" for t in reversed(STORED_TABLES)]
-        database.execute(empty + [refill(table) for table in STORED_TABLES])
+        database.execute(_emptying(database) + [refill(table) for table in STORED_TABLES])
     finally:
         database.execute([f"DROP TABLE {name}" for name in staging.values()])
     return row_counts(database)
@@ -224,8 +240,10 @@ def read_view(database: Database, view: str = VIEW_NAME) -> DataFrame:
 
 def read_latest(database: Database, request: Request, view: str = VIEW_NAME) -> DataFrame:
     """The latest rows that match a dashboard request. The database filters, sorts and limits."""
+    if request.limit is None:
+        return request.matching(read_view(database, view)).select(*DISPLAY_COLUMNS)
     conditions = [f"{column} = {_literal(value)}" for column, value in request.filters.items()]
     where = f"WHERE {' AND '.join(conditions)}" if conditions else ""
-    newest = f"ORDER BY txn_ts DESC, txn_id DESC FETCH FIRST {max(request.limit, 1):d} ROWS ONLY"
-    fetched = database.read(f"{_view_query(database, view)} {where} {newest}").limit(request.limit)
+    newest = f"ORDER BY txn_ts DESC, txn_id DESC FETCH FIRST {request.limit:d} ROWS ONLY"
+    fetched = database.read(f"{_view_query(database, view)} {where} {newest}")
     return _with_features(fetched).select(*DISPLAY_COLUMNS)

@@ -4,7 +4,6 @@ Whatever is written here outlives any executor. Each run works in a new subfolde
 removed when the application ends.
 """
 
-import re
 import tempfile
 import threading
 from collections.abc import Iterator
@@ -13,6 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fraudlens.runtime import is_local
 from fraudlens.sources.filesystem import OwnFolder
 
 _run_folders: dict[str, str] = {}
@@ -25,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="fraudlens-"))
     return context.getCheckpointDir()

@@ -4,26 +4,32 @@ Parquet has no indexes, so the layout does that work. A lookup opens only the fo
 vehicle's shard, and within it the sorted files let the scan skip all other row groups.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.schema import TXNS
 
 
-def write_by_vehicle(txns: DataFrame, path: str, shard_digits: int = 1) -> None:
-    """Write `txns` to the new folder `path` in 16 ** `shard_digits` shards, by vehicle and time.
+def _shard_of(vehicle_id: Column) -> Column:
+    return F.pmod(F.hash(vehicle_id), F.col("shards"))
+
+
+def write_by_vehicle(txns: DataFrame, path: str, shards: int = 16) -> None:
+    """Write `txns` to the new folder `path`, sharded and sorted by vehicle and time.
 
     Time is part of the range key, so a very busy vehicle is spread over many tasks and files.
+    The number of shards is part of the folder names, where a lookup finds it.
     """
     order = ["shard", "vehicle_id", "txn_ts", "txn_id"]
-    sharded = txns.withColumn("shard", F.substring(F.md5("vehicle_id"), 1, shard_digits))
-    arranged = sharded.repartitionByRange(*order).sortWithinPartitions(*order)
-    arranged.write.partitionBy("shard").parquet(path)
+    sharded = txns.withColumn("shards", F.lit(shards))
+    sharded = sharded.withColumn("shard", _shard_of(F.col("vehicle_id")))
+    arranged = sharded.repartitionByRange(*order).sortWithinPartitions("shards", *order)
+    arranged.write.partitionBy("shards", "shard").parquet(path)
 
 
 def read_vehicle(spark: SparkSession, path: str, vehicle_id: str | None) -> DataFrame:
     """The transactions of one vehicle, from a folder that `write_by_vehicle` wrote."""
     wanted = F.lit(vehicle_id).cast("string")
-    store = spark.read.schema(f"{TXNS.ddl}, shard string").parquet(path)
-    own_shard = store.where(F.md5(wanted).startswith(F.col("shard")))
-    return own_shard.where(F.col("vehicle_id") == wanted).drop("shard")
+    store = spark.read.schema(f"{TXNS.ddl}, shards int, shard int").parquet(path)
+    own_shard = store.where(F.col("shard") == _shard_of(wanted))
+    return own_shard.where(F.col("vehicle_id") == wanted).select(TXNS.columns)

@@ -10,9 +10,11 @@ from collections import defaultdict, deque
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fraudlens.runtime import side_by_side
 from fraudlens.schema import STORED_TABLES
@@ -41,15 +43,24 @@ class Staged:
 
 
 class Warehouse:
-    """The tables of `namespace`, kept below `root` (by default `spark.sql.warehouse.dir`)."""
+    """The tables of `namespace`.
+
+    A new namespace is kept below `root`, by default `spark.sql.warehouse.dir`. An existing one
+    stays where the catalog says that it is.
+    """
 
     def __init__(self, spark: SparkSession, namespace: str, root: str | None = None):
         self.spark = spark
         self.namespace = plain_identifier(namespace)
-        root = root or spark.conf.get("spark.sql.warehouse.dir")
-        self._home = Folder(spark, f"{root}/{namespace}").uri
+        if spark.catalog.databaseExists(namespace):
+            self._location = unquote(spark.catalog.getDatabase(namespace).locationUri)
+        else:
+            root = root or spark.conf.get("spark.sql.warehouse.dir")
+            self._location = Folder(spark, f"{root}/{namespace}.db").uri
+            self._create_namespace()
+        # Table files lie beside the namespace's own folder, which Spark removes when it is dropped.
+        self._home = f"{self._location.removesuffix('.db')}.tables"
         self._published: dict[str, deque[OwnFolder]] = defaultdict(deque)
-        self._create_namespace()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -59,7 +70,7 @@ class Warehouse:
     def _create_namespace(self) -> None:
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION :location",
-            args={"location": f"{self._home}.db"},
+            args={"location": self._location},
         )
 
     def recreate(self) -> None:
@@ -75,7 +86,7 @@ class Warehouse:
 
     def checkpoint_path(self, stream: str) -> str:
         """Where a stream that writes to this warehouse keeps its progress and state."""
-        return f"{self._home}.db/_checkpoints/{plain_identifier(stream)}"
+        return f"{self._location}/_checkpoints/{plain_identifier(stream)}"
 
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(name))
@@ -89,19 +100,21 @@ class Warehouse:
         """Vehicles, merchants and transactions."""
         return {table: self.table(table.name) for table in STORED_TABLES}
 
-    def create(self, name: str, ddl: str, by_batch: bool = False) -> None:
+    def create(self, name: str, schema: str | StructType, by_batch: bool = False) -> None:
         """Create an empty table unless it exists; with `by_batch`, one for `put_batch`."""
         if not self.exists(name):
             layout = "PARTITIONED BY (batch_id bigint)" if by_batch else ""
-            self._register(name, ddl, self._new_folder(name), layout)
+            self._register(name, schema, self._new_folder(name), layout)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add `rows` to a table by column name, creating the table if need be."""
-        self.create(name, rows.schema.toNullable().toDDL())
+        self.create(name, rows.schema)
         rows.select(self.table(name).columns).write.insertInto(self.qualified(name))
 
     def stage(self, name: str, rows: DataFrame) -> Staged:
         """Write the next version of a table. `rows` may be derived from the current one."""
+        if self.exists(name) and dict(rows.dtypes) != dict(self.table(name).dtypes):
+            raise ValueError(f"The new rows do not have the columns of {self.qualified(name)}")
         folder = self._new_folder(name)
         rows.write.parquet(folder.uri, mode="append")
         return Staged(name, folder, self.spark.read.schema(rows.schema).parquet(folder.uri))
@@ -115,7 +128,7 @@ class Warehouse:
                     args={"location": version.folder.uri},
                 )
             else:
-                self._register(version.name, version.rows.schema.toDDL(), version.folder)
+                self._register(version.name, version.rows.schema, version.folder)
             own_versions = self._published[version.name]
             own_versions.append(version.folder)
             if len(own_versions) > VERSIONS_KEPT:
@@ -127,16 +140,20 @@ class Warehouse:
         self.publish(*staged.values())
 
     def put_batch(self, name: str, batch_id: int, rows: DataFrame) -> None:
-        """Store the `rows` of a micro-batch. A replayed batch replaces its earlier attempt."""
-        self.create(name, rows.schema.toNullable().toDDL(), by_batch=True)
+        """Store the `rows` of a numbered batch. A repeated batch replaces its earlier attempt."""
+        self.create(name, rows.schema, by_batch=True)
         rows.sparkSession.sql(
             f"INSERT OVERWRITE {self.qualified(name)} PARTITION (batch_id = {int(batch_id)}) "
             "SELECT * FROM {rows}",
             rows=rows,
         )
 
+    def batch(self, name: str, batch_id: int) -> DataFrame:
+        """The rows that `put_batch` stored for this batch."""
+        return self.table(name).where(f"batch_id = {int(batch_id)}").drop("batch_id")
+
     def has_batch(self, name: str, batch_id: int) -> bool:
-        """Whether `put_batch` has finished for this micro-batch, even if without rows."""
+        """Whether `put_batch` has finished for this batch, even if without rows."""
         listing = f"SHOW PARTITIONS {self.qualified(name)} PARTITION (batch_id = {int(batch_id)})"
         return self.exists(name) and not self.spark.sql(listing).isEmpty()
 
@@ -152,7 +169,10 @@ class Warehouse:
         version = f"{datetime.now(timezone.utc):%Y%m%d-%H%M%S-%f}-{uuid4().hex[:8]}"
         return OwnFolder(self.spark, f"{self._home}/{plain_identifier(name)}/{version}")
 
-    def _register(self, name: str, ddl: str, folder: Folder, layout: str = "") -> None:
+    def _register(
+        self, name: str, schema: str | StructType, folder: Folder, layout: str = ""
+    ) -> None:
+        ddl = schema if isinstance(schema, str) else schema.toNullable().toDDL()
         self.spark.sql(
             f"CREATE TABLE {self.qualified(name)} ({ddl}) USING parquet {layout} LOCATION :path",
             args={"path": folder.uri},

@@ -19,7 +19,7 @@ QUARANTINE = "feed_quarantine"
 def _refused(batch: DataFrame, stored: Tables, rules: ColumnRules) -> DataFrame:
     """The payments that cannot be appended, with the first `outcome` that applies and why."""
     parents = {parent: stored[parent] for parent in TXNS.parents}
-    rows, unknown_parents = look_up_parents(batch, parents, ["txn_id"], profile=batch)
+    rows, unknown_parents = look_up_parents(batch, parents, ["txn_id"], source=batch)
     taken = rows_named_by(stored[TXNS].select("txn_id"), batch, "txn_id")
     rows = mark_matches(rows, taken, "taken", profile=batch)
     invalid = value_faults(TXNS, rules)
@@ -45,8 +45,7 @@ def ingest(feed: Feed, warehouse: Warehouse, rules: ColumnRules) -> StreamingQue
         is_replay = warehouse.has_batch(QUARANTINE, batch_id)
         if not is_replay:
             warehouse.put_batch(QUARANTINE, batch_id, _refused(batch, stored, rules))
-        refused = warehouse.table(QUARANTINE).where(F.col("batch_id") == batch_id)
-        sound = batch.join(refused, "txn_id", "left_anti")
+        sound = batch.join(warehouse.batch(QUARANTINE, batch_id), "txn_id", "left_anti")
         warehouse.append(TXNS.name, new_rows(sound, stored[TXNS], "txn_id") if is_replay else sound)
 
     return for_each_batch(feed.payments(), feed, warehouse, "ingest", rereadable(feed.spark, write))

@@ -12,7 +12,7 @@ from fraudlens.ml.preprocessing import with_label
 from fraudlens.operators.enrichment import scorable
 from fraudlens.operators.history import vehicle_totals
 from fraudlens.operators.merging import apply_changes
-from fraudlens.operators.ordering import with_place
+from fraudlens.operators.ordering import first_rows, with_place
 from fraudlens.operators.slices import SLICE_ROWS, newest_first
 from fraudlens.operators.spend import countable, daily_spend
 from fraudlens.sources.warehouse import Warehouse
@@ -100,23 +100,24 @@ def track_recent(
     """
 
     def write(batch: DataFrame, _: int) -> None:
-        rows = batch.dropDuplicates(["txn_id"])
-        if warehouse.exists(RECENT):
-            rows = apply_changes(rows, warehouse.table(RECENT), "txn_id")
-        newest = rows.orderBy(*newest_first()).limit(limit)
+        kept = warehouse.table(RECENT).drop("place")
+        rows = batch.unionByName(kept).dropDuplicates(["txn_id"])
+        newest = first_rows(rows, newest_first(), limit)
         warehouse.replace({RECENT: with_place(newest, newest_first())})
 
     scored = score(feed.enriched(feed.deliveries(), merchants), model, threshold)
-    return for_each_batch(scored.select(*_RECENT_COLUMNS), feed, warehouse, RECENT, write)
+    shown = scored.select(*_RECENT_COLUMNS)
+    warehouse.create(RECENT, shown.withColumn("place", F.lit(1)).schema)
+    return for_each_batch(shown, feed, warehouse, RECENT, write)
 
 
 def track_vehicles(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     """Keep one row for each vehicle in `live_vehicle_state`: its totals and latest payment."""
 
     def write(changed: DataFrame, _: int) -> None:
-        if warehouse.exists(VEHICLE_STATE):
-            changed = apply_changes(warehouse.table(VEHICLE_STATE), changed, "vehicle_id")
-        warehouse.replace({VEHICLE_STATE: changed})
+        current = apply_changes(warehouse.table(VEHICLE_STATE), changed, "vehicle_id")
+        warehouse.replace({VEHICLE_STATE: current})
 
     totals, merge = vehicle_totals(feed.payments()), rereadable(feed.spark, write)
+    warehouse.create(VEHICLE_STATE, totals.schema)
     return for_each_batch(totals, feed, warehouse, VEHICLE_STATE, merge, mode="update")

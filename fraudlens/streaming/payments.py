@@ -43,8 +43,9 @@ def score_live(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        scores = score(batch, model, threshold).withColumn("model_name", F.lit(model.name))
-        warehouse.put_batch(SCORES, batch_id, scores.select("txn_id", "model_name", "proba", "pred"))
+        model_name = F.lit(model.name).alias("model_name")
+        scores = score(batch, model, threshold).select("txn_id", model_name, "proba", "pred")
+        warehouse.put_batch(SCORES, batch_id, scores)
         status = F.when(F.col("category").isNull(), "unknown_merchant").otherwise("unscorable")
         others = batch.where(~is_scorable().eqNullSafe(True))
         warehouse.put_batch(UNSCORED, batch_id, others.withColumn("status", status))

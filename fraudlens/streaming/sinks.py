@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fraudlens.runtime import small_frame
 from fraudlens.sources.scratch import briefly_materialised
 from fraudlens.sources.warehouse import Warehouse
 from fraudlens.streaming.feed import Feed
@@ -45,7 +46,7 @@ def _writer(rows: DataFrame, feed: Feed, warehouse: Warehouse, name: str) -> Dat
 
 def append_to(rows: DataFrame, feed: Feed, warehouse: Warehouse, name: str) -> StreamingQuery:
     """Append `rows` to table `name`. The file sink's own log hides files of failed attempts."""
-    warehouse.create(name, rows.schema.toNullable().toDDL())
+    warehouse.create(name, rows.schema)
     with _state_defaults(feed.spark):
         writer = _writer(rows, feed, warehouse, name).format("parquet")
         return writer.toTable(warehouse.qualified(name))
@@ -90,6 +91,8 @@ def keep_summary(
     def write(batch: DataFrame, _: int) -> None:
         warehouse.replace({name: finish(batch).repartition(1)})
 
+    nothing_yet = small_frame(feed.spark, [], totals.schema)
+    warehouse.create(name, finish(nothing_yet).schema)
     return for_each_batch(totals, feed, warehouse, name, write, mode="complete")
 
 

@@ -1,6 +1,10 @@
-"""Compare Spark results with SQL results from DuckDB."""
+"""Look at Spark results and plans, and compare results with those of SQL in DuckDB."""
 
 import math
+from contextlib import redirect_stdout
+from importlib import import_module
+from importlib.util import find_spec
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -8,6 +12,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from fraudlens.queries import all_queries
 from fraudlens.sources.tables import SCHEMAS
 
 
@@ -55,3 +60,25 @@ def assert_same_rows(frame: DataFrame, expected: pa.Table | DataFrame) -> None:
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert _same(list(got.values()), list(wanted.values())), (got, wanted)
+
+
+def column(frame: DataFrame, name: str) -> list:
+    """The sorted values of one column."""
+    return sorted(row[0] for row in frame.select(name).collect())
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text, without abbreviated filters."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+def expected_sql() -> dict[str, str]:
+    """The SQL of every query that has some, by the query's name."""
+    found = {}
+    for name, query in all_queries().items():
+        beside = f"{query.__module__}_sql"
+        if find_spec(beside) and hasattr(import_module(beside), name.upper()):
+            found[name] = getattr(import_module(beside), name.upper())
+    return found
