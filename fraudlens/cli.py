@@ -88,8 +88,8 @@ def _append_files(options: Namespace) -> None:
 
 
 def _export(options: Namespace) -> None:
-    """Write the three tables as CSV."""
-    reloading.export_csv(_warehouse(options).stored(), options.folder)
+    """Write the three tables as CSV into a new numbered subfolder, and print its path."""
+    print(reloading.export_csv(_warehouse(options).stored(), options.folder))
 
 
 def _publish(options: Namespace) -> None:

@@ -14,10 +14,13 @@ from fraudlens.ml.models import FraudModel, LogisticModel, TreeModel
 from fraudlens.ml.preprocessing import Term
 from fraudlens.runtime import small_frame
 from fraudlens.schema import MODEL_TERMS_DDL
-from fraudlens.sources.filesystem import Folder
+from fraudlens.sources.filesystem import Location
+from fraudlens.sources.versions import current_version, new_version
 
 MAX_TERMS = 100_000
 
+_SAVED_DDL = f"{MODEL_TERMS_DDL}, position int"
+
 
 def _terms_of(rows: list[Row]) -> tuple[Term, ...]:
     return tuple(Term(row.term, row.mean, row.scale) for row in rows)
@@ -51,33 +54,26 @@ def terms_table(spark: SparkSession, model: FraudModel) -> DataFrame:
         (model.name, term.name, term.mean, term.scale, weight, position)
         for position, (term, weight) in enumerate(zip(model.terms, weights))
     ]
-    return small_frame(spark, rows, f"{MODEL_TERMS_DDL}, position int").coalesce(1)
-
-
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    return sorted(int(name) for name in Folder(spark, path).names() if name.isdecimal())
-
-
-def save_model(spark: SparkSession, model: FraudModel, path: str) -> int:
-    """Save `model` as the next version in the folder `path`, and return that version.
-
-    It takes the place of the earlier model once its terms, which are written last, are there.
-    """
-    version = max(_versions(spark, path), default=0) + 1
-    if isinstance(model, TreeModel):
-        model.trees.save(f"{path}/{version}/trees")
-    terms_table(spark, model).write.parquet(f"{path}/{version}/terms")
-    return version
-
-
-def load_model(spark: SparkSession, path: str, version: int | None = None) -> FraudModel:
-    """Load the given or else the latest completely saved version from the folder `path`."""
-    for candidate in [version] if version else reversed(_versions(spark, path)):
-        terms, trees = (Folder(spark, f"{path}/{candidate}/{part}") for part in ("terms", "trees"))
-        if not any(name.endswith(".parquet") for name in terms.names()):
-            continue
-        rows = sorted(spark.read.parquet(terms.uri).collect(), key=lambda row: row.position)
-        if trees.exists():
-            return TreeModel(rows[0].model_name, _terms_of(rows), PipelineModel.load(trees.uri))
-        return _logistic_model(rows)
-    raise FileNotFoundError(f"There is no saved model in {path}")
+    return small_frame(spark, rows, _SAVED_DDL).coalesce(1)
+
+
+def save_model(spark: SparkSession, model: FraudModel, folder: str) -> str:
+    """Save `model` in `folder`, in place of the earlier one, and return its version's path."""
+    with new_version(spark, folder) as path:
+        terms_table(spark, model).write.parquet(f"{path}/terms")
+        if isinstance(model, TreeModel):
+            model.trees.save(f"{path}/trees")
+    return path
+
+
+def load_model(spark: SparkSession, folder: str) -> FraudModel:
+    """Load the current model of `folder`. The path of a version loads that version."""
+    path = current_version(spark, folder)
+    terms, trees = Location(spark, f"{path}/terms"), Location(spark, f"{path}/trees")
+    if not terms.exists():
+        raise FileNotFoundError(f"There is no saved model in {folder}")
+    saved = spark.read.schema(_SAVED_DDL).parquet(terms.uri).collect()
+    rows = sorted(saved, key=lambda row: row.position)
+    if trees.exists():
+        return TreeModel(rows[0].model_name, _terms_of(rows), PipelineModel.load(trees.uri))
+    return _logistic_model(rows)

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from fraudlens.functions.numeric import total
-from fraudlens.runtime import auto_broadcast_bytes, estimated_bytes, shuffle_partitions, small_frame
+from fraudlens.runtime import (
+    auto_broadcast_bytes,
+    estimated_bytes,
+    scans_in_one_wave,
+    shuffle_partitions,
+    small_frame,
+)
 
 MAX_BROADCAST_BYTES = 256 * 2**20
 
@@ -103,12 +109,15 @@ def rows_named_by(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame
     """The rows of `stored` whose key occurs in `arrivals`.
 
     An outer or anti join from `arrivals` would always shuffle all of `stored`. This semi join
-    only scans it whenever Spark finds the arrivals' keys small enough to broadcast.
+    only scans it whenever Spark finds the arrivals' keys small enough to broadcast. Keys tend to
+    grow with time, so a large table is also told their range, and skips most of its row groups.
     """
+    if not scans_in_one_wave(stored):
+        lowest, highest = arrivals.agg(F.min(key), F.max(key)).first()
+        stored = stored.where(F.col(key).between(lowest, highest))
     return stored.join(arrivals.select(key).distinct(), key, "left_semi")
 
 
 def new_rows(arrivals: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The rows of `arrivals`, which have distinct keys, whose key is not in `stored`."""
-    known = stored.select(key).join(arrivals.select(key), key, "left_semi")
-    return arrivals.join(known, key, "left_anti")
+    return arrivals.join(rows_named_by(stored.select(key), arrivals, key), key, "left_anti")

@@ -84,8 +84,8 @@ def train(
     if save:
         refit = refit_on_save and isinstance(classifier, GradientDescent)
         saved = BalancedLogistic().fit(train_rows, terms) if refit else fitted
-        version = save_model(view.sparkSession, saved, save)
-        logger.info("Saved %s as version %d in %s", saved.name, version, save)
+        path = save_model(view.sparkSession, saved, save)
+        logger.info("Saved %s as %s", saved.name, path)
     return TrainingRun(fitted, threshold, rows, rates, *quality)
 
 

@@ -12,12 +12,9 @@ from fraudlens.queries.inputs_sql import (
 SCORE_TXNS = f"SELECT {DISPLAYED}, proba, pred FROM {SCORED}"
 
 SCORE_UNSCORED = f"""
-    SELECT txn_id, proba, pred, dense_rank() OVER (ORDER BY arrival)::INT AS run_no
-    FROM (
-        SELECT txn_id, proba, pred, 1 AS arrival FROM {SCORED}
-        UNION ALL
-        SELECT txn_id, proba, pred, 2 FROM {SCORED_FEED} ANTI JOIN txns USING (txn_id)
-    )
+    SELECT txn_id, proba, pred, 1 AS run_no FROM {SCORED}
+    UNION ALL
+    SELECT txn_id, proba, pred, 2 FROM {SCORED_FEED} ANTI JOIN txns USING (txn_id)
 """
 
 RESCORE_NEW_VERSION = f"""

@@ -16,8 +16,7 @@ from fraudlens.streaming.sinks import wait_for
 
 
 def _feed(spark: SparkSession, data_dir: str) -> Feed:
-    # As a glob, the path serves a single file as well as a folder.
-    return Feed(spark, f"{data_dir}/{{txn_feed.parquet}}")
+    return Feed(spark, DataFolder(spark, data_dir).path("txn_feed"))
 
 
 def _trial(spark: SparkSession, data_dir: str) -> tuple[Feed, DataFrame, Warehouse]:

@@ -13,6 +13,7 @@ from fraudlens.runtime import side_by_side
 from fraudlens.schema import LABEL, MERCHANTS, STORED_TABLES, TEXT, TXNS, VEHICLES, Field, Table
 from fraudlens.sources.scratch import materialise
 from fraudlens.sources.tables import Delivery, Tables
+from fraudlens.sources.versions import current_version, new_version
 
 FILE_NAMES = {VEHICLES: "vehicles.csv", MERCHANTS: "merchants.csv", TXNS: "transactions.csv"}
 
@@ -53,23 +54,33 @@ def read_table_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
 
 
 def read_delivery(spark: SparkSession, folder: str) -> Delivery:
-    """Read the three inputs in `folder`. The text is parsed once, however often it is checked."""
+    """Read the three inputs in `folder`, or its current version if `write_delivery` filled it.
+
+    The text is parsed once, however often it is checked afterwards.
+    """
+    source = current_version(spark, folder)
 
     def read(table: Table) -> DataFrame:
-        path = f"{folder}/{FILE_NAMES[table]}"
+        path = f"{source}/{FILE_NAMES[table]}"
         return materialise(read_table_csv(spark, path, table), table.raw_name)
 
     return side_by_side(spark, read, STORED_TABLES)
 
 
-def write_delivery(delivery: Delivery, folder: str) -> None:
-    """Write text tables as three CSV folders in `folder`, in place of an earlier export."""
+def write_delivery(delivery: Delivery, folder: str) -> str:
+    """Write text tables as three CSV folders, and return the path that holds them.
+
+    They form a new version of `folder`, which replaces the earlier export once all are written.
+    """
+    spark = delivery[TXNS].sparkSession
+    with new_version(spark, folder) as path:
 
-    def write(table: Table) -> None:
-        writer = delivery[table].select(table.raw_columns).write.options(**_DIALECT, lineSep="\n")
-        writer.csv(f"{folder}/{FILE_NAMES[table]}", mode="overwrite")
+        def write(table: Table) -> None:
+            writer = delivery[table].select(table.raw_columns).write
+            writer.options(**_DIALECT, lineSep="\n").csv(f"{path}/{FILE_NAMES[table]}")
 
-    side_by_side(delivery[TXNS].sparkSession, write, STORED_TABLES)
+        side_by_side(spark, write, STORED_TABLES)
+    return path
 
 
 def as_delivery(stored: Tables) -> Delivery:

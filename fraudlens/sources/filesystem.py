@@ -3,8 +3,8 @@
 from pyspark.sql import SparkSession
 
 
-class Folder:
-    """The few folder operations that the DataFrame API lacks."""
+class Location:
+    """A file or folder, with the few operations that the DataFrame API lacks."""
 
     def __init__(self, spark: SparkSession, path: str):
         plain = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -19,13 +19,16 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if the folder is absent."""
         entries = self._fs.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
 
-class OwnFolder(Folder):
+class OwnFolder(Location):
     """A folder that this run creates, and therefore the only kind that the library removes."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -34,6 +37,9 @@ class OwnFolder(Folder):
             raise FileExistsError(path)
         self._fs.mkdirs(self._path)
 
+    def add_empty_file(self, name: str) -> None:
+        self._fs.createNewFile(self._path.suffix(f"/{name}"))
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 

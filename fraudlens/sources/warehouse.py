@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from fraudlens.runtime import side_by_side
 from fraudlens.schema import STORED_TABLES
-from fraudlens.sources.filesystem import Folder, OwnFolder
+from fraudlens.sources.filesystem import Location, OwnFolder
 from fraudlens.sources.scratch import scratch_path
 from fraudlens.sources.tables import Tables
 
@@ -33,6 +33,11 @@ def plain_identifier(name: str) -> str:
     return name
 
 
+def _stamp() -> str:
+    """A new folder name. Names sort in the order in which they were made."""
+    return f"{datetime.now(timezone.utc):%Y%m%d-%H%M%S-%f}-{uuid4().hex[:4]}"
+
+
 @dataclass(frozen=True)
 class Staged:
     """The next version of table `name`: written and readable as `rows`, but not published."""
@@ -52,41 +57,39 @@ class Warehouse:
     def __init__(self, spark: SparkSession, namespace: str, root: str | None = None):
         self.spark = spark
         self.namespace = plain_identifier(namespace)
+        self._published: dict[str, deque[OwnFolder]] = defaultdict(deque)
         if spark.catalog.databaseExists(namespace):
-            self._location = unquote(spark.catalog.getDatabase(namespace).locationUri)
+            location = unquote(spark.catalog.getDatabase(namespace).locationUri)
+            self._home = location.removesuffix(".db")
         else:
-            root = root or spark.conf.get("spark.sql.warehouse.dir")
-            self._location = Folder(spark, f"{root}/{namespace}.db").uri
-            self._create_namespace()
-        # Table files lie beside the namespace's own folder, which Spark removes when it is dropped.
-        self._home = f"{self._location.removesuffix('.db')}.tables"
-        self._published: dict[str, deque[OwnFolder]] = defaultdict(deque)
+            self._create_namespace(root or spark.conf.get("spark.sql.warehouse.dir"))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in scratch space, for trial runs that leave real tables alone."""
         return cls(spark, f"fraudlens_scratch_{uuid4().hex[:12]}", scratch_path(spark, "warehouse"))
 
-    def _create_namespace(self) -> None:
+    def _create_namespace(self, root: str) -> None:
+        # All files lie beside the namespace's own folder, which Spark removes when it is dropped.
+        self._home = Location(self.spark, f"{root}/{self.namespace}-{_stamp()}").uri
         self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION :location",
-            args={"location": self._location},
+            f"CREATE DATABASE {self.namespace} LOCATION :path", args={"path": f"{self._home}.db"}
         )
 
     def recreate(self) -> None:
-        """Drop the namespace with its tables, views and stream progress, and create it empty.
+        """Drop the namespace with its tables and views, and create it empty in a new folder.
 
-        The tables are external, so their files stay where they are.
+        Streams then start afresh. The tables are external, so their files stay where they are.
         """
         self.spark.sql(f"DROP DATABASE IF EXISTS {self.namespace} CASCADE")
-        self._create_namespace()
+        self._create_namespace(root=self._home.rpartition("/")[0])
 
     def qualified(self, name: str) -> str:
         return f"{self.namespace}.{plain_identifier(name)}"
 
     def checkpoint_path(self, stream: str) -> str:
         """Where a stream that writes to this warehouse keeps its progress and state."""
-        return f"{self._location}/_checkpoints/{plain_identifier(stream)}"
+        return f"{self._home}/_checkpoints/{plain_identifier(stream)}"
 
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(name))
@@ -123,10 +126,7 @@ class Warehouse:
         """Point each table at its staged version, in the order given."""
         for version in versions:
             if self.exists(version.name):
-                self.spark.sql(
-                    f"ALTER TABLE {self.qualified(version.name)} SET LOCATION :location",
-                    args={"location": version.folder.uri},
-                )
+                self._alter(version.name, "SET", version.folder)
             else:
                 self._register(version.name, version.rows.schema, version.folder)
             own_versions = self._published[version.name]
@@ -142,35 +142,38 @@ class Warehouse:
     def put_batch(self, name: str, batch_id: int, rows: DataFrame) -> None:
         """Store the `rows` of a numbered batch. A repeated batch replaces its earlier attempt."""
         self.create(name, rows.schema, by_batch=True)
-        rows.sparkSession.sql(
-            f"INSERT OVERWRITE {self.qualified(name)} PARTITION (batch_id = {int(batch_id)}) "
-            "SELECT * FROM {rows}",
-            rows=rows,
-        )
+        folder = OwnFolder(self.spark, f"{self._home}/{name}.batches/{_stamp()}")
+        rows.write.parquet(folder.uri, mode="append")
+        partition = f"PARTITION (batch_id = {batch_id:d})"
+        change = f"{partition} SET" if self.has_batch(name, batch_id) else f"ADD {partition}"
+        self._alter(name, change, folder)
 
     def batch(self, name: str, batch_id: int) -> DataFrame:
         """The rows that `put_batch` stored for this batch."""
-        return self.table(name).where(f"batch_id = {int(batch_id)}").drop("batch_id")
+        return self.table(name).where(f"batch_id = {batch_id:d}").drop("batch_id")
 
     def has_batch(self, name: str, batch_id: int) -> bool:
         """Whether `put_batch` has finished for this batch, even if without rows."""
-        listing = f"SHOW PARTITIONS {self.qualified(name)} PARTITION (batch_id = {int(batch_id)})"
+        listing = f"SHOW PARTITIONS {self.qualified(name)} PARTITION (batch_id = {batch_id:d})"
         return self.exists(name) and not self.spark.sql(listing).isEmpty()
 
     def superseded_folders(self, name: str) -> list[str]:
         """The folders of a table's earlier versions, oldest first, for a retention policy."""
         details = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)}")
         location = details.where("col_name = 'Location'").first().data_type
-        versions = Folder(self.spark, f"{self._home}/{name}")
+        versions = Location(self.spark, f"{self._home}/{name}")
         current = location.rsplit("/", 1)[-1]
         return [f"{versions.uri}/{version}" for version in versions.names() if version < current]
 
     def _new_folder(self, name: str) -> OwnFolder:
-        version = f"{datetime.now(timezone.utc):%Y%m%d-%H%M%S-%f}-{uuid4().hex[:8]}"
-        return OwnFolder(self.spark, f"{self._home}/{plain_identifier(name)}/{version}")
+        return OwnFolder(self.spark, f"{self._home}/{plain_identifier(name)}/{_stamp()}")
+
+    def _alter(self, name: str, change: str, folder: Location) -> None:
+        statement = f"ALTER TABLE {self.qualified(name)} {change} LOCATION :path"
+        self.spark.sql(statement, args={"path": folder.uri})
 
     def _register(
-        self, name: str, schema: str | StructType, folder: Folder, layout: str = ""
+        self, name: str, schema: str | StructType, folder: Location, layout: str = ""
     ) -> None:
         ddl = schema if isinstance(schema, str) else schema.toNullable().toDDL()
         self.spark.sql(

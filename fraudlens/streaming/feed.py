@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.operators.enrichment import enrich
 from fraudlens.schema import FEED_DDL
+from fraudlens.sources.filesystem import Location
 
 
 def once_each(payments: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def with_arrivals(txns: DataFrame, feed: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Feed:
-    """The files at `path`, a folder or a glob.
+    """The files at `path`, a folder, a glob or a single file.
 
     A job on the feed looks for new files at the interval `every`, such as '30 seconds'. Without
     one it works off the files that are there and stops. `batch_bytes` limits a micro-batch.
@@ -44,7 +45,13 @@ class Feed:
         reader = self.spark.readStream.schema(FEED_DDL)
         # By default, a file that is dated a week before the newest one would be skipped.
         limits = {"maxBytesPerTrigger": self.batch_bytes, "maxFileAge": "36500d"}
-        return reader.options(**limits).parquet(self.path)
+        return reader.options(**limits).parquet(self._streamable_path())
+
+    def _streamable_path(self) -> str:
+        """Spark streams only from a folder or a glob, so a single file is named by a glob."""
+        location = Location(self.spark, self.path)
+        folder, _, name = location.uri.rpartition("/")
+        return f"{folder}/{{{name}}}" if location.is_file() else self.path
 
     def payments(self) -> DataFrame:
         """The stream with each payment once."""

@@ -40,12 +40,14 @@ def score_live(
     """Score each payment once into `live_scores`, or set it aside in `live_unscored`.
 
     The model is no part of the saved progress, so the job can be started again with another.
+    Scores that were written stand, even if their batch is then replayed.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        model_name = F.lit(model.name).alias("model_name")
-        scores = score(batch, model, threshold).select("txn_id", model_name, "proba", "pred")
-        warehouse.put_batch(SCORES, batch_id, scores)
+        if not warehouse.has_batch(SCORES, batch_id):
+            model_name = F.lit(model.name).alias("model_name")
+            scores = score(batch, model, threshold).select("txn_id", model_name, "proba", "pred")
+            warehouse.put_batch(SCORES, batch_id, scores)
         status = F.when(F.col("category").isNull(), "unknown_merchant").otherwise("unscorable")
         others = batch.where(~is_scorable().eqNullSafe(True))
         warehouse.put_batch(UNSCORED, batch_id, others.withColumn("status", status))

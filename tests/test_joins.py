@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fraudlens.operators import joins
-from fraudlens.operators.joins import fits_broadcast, lookup_join
+from fraudlens.operators.joins import fits_broadcast, lookup_join, new_rows
 from fraudlens.sources.scratch import materialise
-from tests.comparing import assert_same_rows, plan_of
+from tests.comparing import assert_same_rows, column, plan_of
 
 ROWS = 60_000
 
@@ -52,6 +52,14 @@ def test_compressed_text_is_measured_before_it_is_broadcast(spark, configure, mo
     assert not fits_broadcast(stored)
 
 
+def test_a_large_table_is_searched_only_in_the_range_of_the_arrivals(spark, monkeypatch):
+    monkeypatch.setattr(joins, "scans_in_one_wave", lambda _: False)
+    stored = materialise(spark.range(100), "keys")
+    new = new_rows(spark.range(97, 102), stored, "id")
+    assert column(new, "id") == [100, 101] and "GreaterThanOrEqual(id,97)" in plan_of(new)
+    assert new_rows(spark.range(0), stored, "id").isEmpty()
+
+
 def test_other_join_kinds_are_refused(spark, dimension):
     with pytest.raises(ValueError, match="'full'"):
         lookup_join(dimension, dimension, "key", "full")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fraudlens.sources import scratch
-from fraudlens.sources.filesystem import Folder, OwnFolder
+from fraudlens.sources.filesystem import Location, OwnFolder
 from fraudlens.sources.warehouse import VERSIONS_KEPT, Warehouse
 from tests.comparing import column
 
@@ -51,7 +51,7 @@ def test_only_versions_of_the_same_run_are_removed(spark, tmp_path):
     root = tmp_path / "it's a root"
     earlier_run = Warehouse(spark, "kept", str(root))
     earlier_run.replace({"numbers": spark.range(1)})
-    (earlier_version,) = (root / "kept.tables" / "numbers").iterdir()
+    (earlier_version,) = root.glob("kept-*/numbers/*")
 
     this_run = Warehouse(spark, "kept")
     assert this_run.checkpoint_path("feed") == earlier_run.checkpoint_path("feed")
@@ -62,6 +62,8 @@ def test_only_versions_of_the_same_run_are_removed(spark, tmp_path):
 
     this_run.recreate()
     assert not this_run.exists("numbers") and earlier_version.exists()
+    assert this_run.checkpoint_path("feed") != earlier_run.checkpoint_path("feed")
+    assert str(root) in this_run.checkpoint_path("feed")
 
 
 def test_an_existing_folder_cannot_be_owned(spark, tmp_path):
@@ -76,7 +78,7 @@ def test_unsafe_names_are_refused(spark, name):
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
-    shared = urlparse(Folder(spark, scratch.shared_folder(spark)).uri).path
+    shared = urlparse(Location(spark, scratch.shared_folder(spark)).uri).path
     with scratch.briefly_materialised(spark, spark.range(3)) as copy:
         files = [Path(urlparse(uri).path) for uri in copy.inputFiles()]
         assert copy.count() == 3 and all(file.is_relative_to(shared) for file in files)
