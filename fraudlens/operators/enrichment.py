@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.functions.numeric import is_finite
-from fraudlens.operators.joins import lookup_join
+from fraudlens.operators.joins import lookup_join, lookup_join_sql
 
 VIEW_NAME = "enriched_txns"
 
@@ -61,13 +61,16 @@ def enrich(
     return add_features(joined).select(*VIEW_COLUMNS, *keep)
 
 
-def joined_sql(txns: str, merchants: str) -> str:
-    """The view without its features over two named tables, in SQL that any database accepts."""
+def joined_sql(join: str) -> str:
+    """The view without its features, in SQL that any database accepts.
+
+    `join` is a FROM clause that joins transactions, as `facts`, to merchants, as `dimension`.
+    """
     return f"""
-        SELECT t.txn_id, t.txn_ts, t.vehicle_id, t.merchant_id, m.merchant_name, m.category,
-               t.channel, t.amount, t.latitude AS t_lat, t.longitude AS t_lon,
-               m.latitude AS m_lat, m.longitude AS m_lon, t.is_fraud
-        FROM {txns} t JOIN {merchants} m ON t.merchant_id = m.merchant_id
+        SELECT txn_id, txn_ts, vehicle_id, merchant_id, merchant_name, category, channel, amount,
+               facts.latitude AS t_lat, facts.longitude AS t_lon,
+               dimension.latitude AS m_lat, dimension.longitude AS m_lon, is_fraud
+        FROM {join}
     """
 
 
@@ -76,15 +79,13 @@ def define_view(
 ) -> None:
     """Register the view under `name` over two named tables, in place of an earlier one.
 
-    It stores no rows and is planned anew on every read, so rows added later show in it. That
-    also leaves the broadcast check and the splitting of hot merchants to adaptive execution.
+    It stores no rows and is planned anew on every read, so rows added later show in it.
     """
     features = [f"{sql} AS {feature}" for feature, sql in FEATURE_SQL.items()]
     columns = ", ".join([*JOINED_COLUMNS, *features, "is_fraud"])
+    joined = joined_sql(lookup_join_sql(spark, txns, merchants, "merchant_id"))
     kind = "TEMPORARY VIEW" if temporary else "VIEW"
-    spark.sql(
-        f"CREATE OR REPLACE {kind} {name} AS SELECT {columns} FROM ({joined_sql(txns, merchants)})"
-    )
+    spark.sql(f"CREATE OR REPLACE {kind} {name} AS SELECT {columns} FROM ({joined})")
 
 
 def is_scorable() -> Column:

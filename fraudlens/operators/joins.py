@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -16,6 +16,8 @@ from fraudlens.runtime import (
 )
 
 MAX_BROADCAST_BYTES = 256 * 2**20
+# A task hashes up to this much of a stored dimension, which spares it sorting its facts.
+_MAX_HASHED_BYTES = 10 * 2**20
 
 # Memory that a broadcast hash table spends on each row and on each field, besides text.
 _ROW_OVERHEAD = 64
@@ -24,6 +26,7 @@ _FIELD_OVERHEAD = 16
 # Hot keys are cut into pieces of at most a quarter of an average shuffle partition.
 _PIECES_PER_PARTITION = 4
 _PROFILED_SHARE = 0.01
+_HOT_KEYS_IN_A_VIEW = 200
 _PIECES = "_pieces"
 _SALT = "_salt"
 
@@ -46,17 +49,17 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 
 def _hot_keys(facts: DataFrame, key: str) -> DataFrame:
-    """The keys that are too frequent for one task, each with the number of pieces it needs.
+    """The keys that are too frequent for one task, hottest first, with the pieces they need.
 
     Every such key has more than one piece's share of the rows, so there are fewer of them than
     pieces, whatever the size of `facts`. The sample steers the balance and never the result.
     """
     spark = facts.sparkSession
     all_pieces = _PIECES_PER_PARTITION * shuffle_partitions(spark)
-    counts = facts.select(key).sample(_PROFILED_SHARE, seed=0).groupBy(key).count()
+    counts = facts.select(key).dropna().sample(_PROFILED_SHARE, seed=0).groupBy(key).count()
     pieces = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * all_pieces)
     hot = counts.select(key, pieces.alias(_PIECES)).where(F.col(_PIECES) > 1)
-    return small_frame(spark, hot.collect(), hot.schema)
+    return small_frame(spark, sorted(hot.collect(), key=lambda row: -row[_PIECES]), hot.schema)
 
 
 def lookup_join(
@@ -87,9 +90,35 @@ def lookup_join(
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
     salted = facts.join(hot, key, "left").withColumn(_SALT, salt).drop(_PIECES)
     copies = dimension.join(hot, key, "left").withColumn(_SALT, every_salt).drop(_PIECES)
+    if estimated_bytes(dimension) <= _MAX_HASHED_BYTES * shuffle_partitions(dimension.sparkSession):
+        copies = copies.hint("shuffle_hash")
     return salted.join(copies, [key, _SALT], how).drop(_SALT)
 
 
+def lookup_join_sql(spark: SparkSession, facts: str, dimension: str, key: str) -> str:
+    """The inner `lookup_join` of two named tables as a FROM clause, for a stored view.
+
+    The sides are called `facts` and `dimension`. The clause is right for any later rows, but it
+    splits the keys that are hottest now, and leaves others to adaptive execution.
+    """
+    fits = estimated_bytes(spark.table(dimension)) <= auto_broadcast_bytes(spark)
+    hot = [] if fits else _hot_keys(spark.table(facts), key).take(_HOT_KEYS_IN_A_VIEW)
+    if not hot:
+        return f"{facts} facts JOIN {dimension} dimension USING ({key})"
+    # Keys are data, so they enter the SQL as bytes rather than as text that needs quoting.
+    rows = ", ".join(f"(string(X'{value.encode().hex()}'), {count})" for value, count in hot)
+
+    def salted(table: str, salt: str) -> str:
+        return f"""(
+            SELECT /*+ BROADCAST(hot) */ side.*, {salt} AS {_SALT}
+            FROM {table} side LEFT JOIN (VALUES {rows}) hot ({key}, pieces) USING ({key})
+        )"""
+
+    spread = salted(facts, "pmod(xxhash64(txn_id), coalesce(pieces, 1))")
+    copies = salted(dimension, "explode(sequence(0, coalesce(pieces, 1) - 1))")
+    return f"{spread} facts JOIN {copies} dimension USING ({key}, {_SALT})"
+
+
 def mark_matches(
     rows: DataFrame,
     keys: DataFrame,

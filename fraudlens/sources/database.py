@@ -135,7 +135,8 @@ def create_tables(database: Database, rules: ColumnRules) -> None:
     txns, merchants, view = map(database.qualified, (TXNS.name, MERCHANTS.name, VIEW_NAME))
     needs = {table.name: [_table_definition(database, table, rules)] for table in STORED_TABLES}
     needs[TXNS.name].append(f"CREATE INDEX txns_by_vehicle ON {txns} (vehicle_id, txn_ts)")
-    needs[VIEW_NAME] = [f"CREATE VIEW {view} AS {joined_sql(txns, merchants)}"]
+    joined = joined_sql(f"{txns} facts JOIN {merchants} dimension USING (merchant_id)")
+    needs[VIEW_NAME] = [f"CREATE VIEW {view} AS {joined}"]
     statements = [] if database.has() else [f"CREATE SCHEMA {database.namespace}"]
     for name, definitions in needs.items():
         statements += [] if database.has(name) else definitions

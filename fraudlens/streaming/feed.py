@@ -5,8 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.operators.enrichment import enrich
+from fraudlens.operators.joins import new_rows
 from fraudlens.schema import FEED_DDL
 from fraudlens.sources.filesystem import Location
+from fraudlens.sources.scratch import materialise
 
 
 def once_each(payments: DataFrame) -> DataFrame:
@@ -20,7 +22,8 @@ def once_each(payments: DataFrame) -> DataFrame:
 
 def with_arrivals(txns: DataFrame, feed: DataFrame) -> DataFrame:
     """The stored transactions and, once each, the payments of the feed so far that they lack."""
-    return txns.unionByName(once_each(feed).join(txns, "txn_id", "left_anti").select(txns.columns))
+    arrivals = new_rows(once_each(feed), txns, "txn_id").select(txns.columns)
+    return txns.unionByName(materialise(arrivals, "arrivals"))
 
 
 @dataclass(frozen=True)

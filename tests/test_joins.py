@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fraudlens.operators import joins
-from fraudlens.operators.joins import fits_broadcast, lookup_join, new_rows
+from fraudlens.operators.joins import fits_broadcast, lookup_join, lookup_join_sql, new_rows
 from fraudlens.sources.scratch import materialise
 from tests.comparing import assert_same_rows, column, plan_of
 
@@ -38,6 +38,20 @@ def test_no_task_gets_the_whole_hot_key(spark, dimension, no_broadcast, configur
     assert max(task.rows for task in loads.collect()) < ROWS / 6
 
 
+def test_the_clause_for_views_splits_the_hot_key_too(spark, dimension, no_broadcast, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.shuffle.partitions", 16)
+    hot = "it's \\ é"
+    facts, places = facts_with_hot(spark, hot), dimension.replace("7", hot)
+    facts.createOrReplaceTempView("many")
+    places.createOrReplaceTempView("few")
+    clause = lookup_join_sql(spark, "many", "few", "key")
+    joined = spark.sql(f"SELECT key, txn_id, value FROM {clause}")
+    assert_same_rows(joined, facts.join(places, "key"))
+    assert column(joined.groupBy(F.spark_partition_id()).count(), "count")[-1] < ROWS / 6
+    assert plan_of(joined).count("hashpartitioning") == 2
+
+
 def test_a_small_dimension_is_broadcast(spark, dimension):
     plan = plan_of(lookup_join(facts_with_hot(spark, "7"), dimension, "key"))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
