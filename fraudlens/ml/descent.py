@@ -24,11 +24,14 @@ from fraudlens.ml.preprocessing import BIAS, Term, for_fitting
 logger = logging.getLogger(__name__)
 
 _MAX_FORECAST = 1000
+# The epochs of a forecast at which the curvature of the loss is measured too.
 _ANCHORS = 128
 # While a pass moves the forecast by more than this, measuring at its anchors is enough.
 _ROUGH = 1e-2
 # A measurement this close to an epoch's true weights counts, after a first-order correction.
 _SETTLED = 1e-7
+# This far from a measurement it tells nothing any more, and the forecast ends.
+_OUT_OF_SIGHT = 2.0
 _REPORT_EVERY = 100
 
 
@@ -106,7 +109,9 @@ class GradientDescent:
                 yield done
                 overlap = zip(forecast[len(done) :], corrected)
                 change = max((np.abs(new - old).max() for old, new in overlap), default=math.inf)
-                if moved < change < math.inf:
+                if len(done) == reach:
+                    reach = min(reach * 2, _MAX_FORECAST)
+                elif moved < change < math.inf:
                     # The forecast is getting worse, as when a large learning rate overshoots.
                     reach = max(reach // 2, 1)
                 progress, forecast, moved = done[-1], corrected, change
@@ -118,20 +123,17 @@ class GradientDescent:
     ) -> tuple[list[Progress], np.ndarray]:
         """The epochs that `measured` settles, at least one, and a forecast of those after them."""
         weights = np.array(progress.weights)
-        done, forecast, last_step = [], [], math.inf
+        done, forecast = [], []
         for ahead in range(min(reach, self.epochs - progress.epochs_run)):
             loss, gradient, distance = measured.at(ahead, weights)
             updated = weights - self.learning_rate * gradient
             if forecast or distance > _SETTLED:
                 forecast.append(weights)
-                if np.linalg.norm(gradient) > 1e3 * last_step:
-                    break
             else:
                 progress = self._complete_epoch(progress, updated, loss)
                 done.append(progress)
-                last_step = np.linalg.norm(gradient)
-                if progress.converged:
-                    break
+            if progress.converged or distance > _OUT_OF_SIGHT:
+                break
             weights = updated
         return done, np.array(forecast or [progress.weights])
 

@@ -138,13 +138,15 @@ def rows_named_by(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame
     """The rows of `stored` whose key occurs in `arrivals`.
 
     An outer or anti join from `arrivals` would always shuffle all of `stored`. This semi join
-    only scans it whenever Spark finds the arrivals' keys small enough to broadcast. Keys tend to
-    grow with time, so a large table is also told their range, and skips most of its row groups.
+    only scans it whenever the arrivals' keys are small enough to broadcast. Keys tend to grow
+    with time, so a large table is also told their range, and skips most of its row groups.
     """
+    keys = arrivals.select(key)
+    wanted = keys.distinct()
     if not scans_in_one_wave(stored):
-        lowest, highest = arrivals.agg(F.min(key), F.max(key)).first()
-        stored = stored.where(F.col(key).between(lowest, highest))
-    return stored.join(arrivals.select(key).distinct(), key, "left_semi")
+        stored = stored.where(F.col(key).between(*keys.agg(F.min(key), F.max(key)).first()))
+        wanted = F.broadcast(wanted) if fits_broadcast(keys) else wanted
+    return stored.join(wanted, key, "left_semi")
 
 
 def new_rows(arrivals: DataFrame, stored: DataFrame, key: str) -> DataFrame:

@@ -5,7 +5,7 @@ because JDBC would shift them by the time zone of the JVM.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
 from urllib.parse import urlparse
@@ -26,7 +26,7 @@ from fraudlens.operators.enrichment import (
 )
 from fraudlens.operators.slices import Request
 from fraudlens.runtime import is_local
-from fraudlens.schema import MERCHANTS, STORED_TABLES, TXNS, ColumnRules, Field, Table
+from fraudlens.schema import MERCHANTS, STORED_TABLES, TXNS, ColumnRules, Table
 from fraudlens.sources.scratch import scratch_path
 from fraudlens.sources.tables import Tables
 from fraudlens.sources.warehouse import plain_identifier
@@ -76,6 +76,7 @@ class Database:
         if not url:
             folder = urlparse(scratch_path(spark, "derby")).path
             spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}.log")
+            spark._jvm.System.setProperty("derby.storage.pageCacheSize", "8000")
             url = f"jdbc:derby:{folder};create=true"
         return cls(spark, url, f"fraudlens_scratch_{uuid4().hex[:12]}")
 
@@ -119,10 +120,14 @@ class Database:
                 raise
 
 
+def _named_checks(table: Table, rules: ColumnRules) -> dict[str, str]:
+    return {f"{table.name}_{c.column}_rule": f"CHECK ({c.condition})" for c in rules.checks(table)}
+
+
 def _table_definition(database: Database, table: Table, rules: ColumnRules) -> str:
     parts = [f"{f.name} {_COLUMN_TYPES[f.type]} NOT NULL" for f in table.fields]
     parts.append(f"PRIMARY KEY ({table.key})")
-    parts += [f"CHECK ({check.condition})" for check in rules.checks(table)]
+    parts += [f"CONSTRAINT {name} {check}" for name, check in _named_checks(table, rules).items()]
     parts += [
         f"FOREIGN KEY ({parent.key}) REFERENCES {database.qualified(parent.name)}"
         for parent in table.parents
@@ -151,6 +156,36 @@ def _emptying(database: Database) -> list[str]:
     return [f"DELETE FROM {name}" for name in children_first]
 
 
+def _refilling(database: Database, table: Table, staging: str, rules: ColumnRules) -> list[str]:
+    """Statements that renew a table's checks, which follow the load date, and then fill it."""
+    target = database.qualified(table.name)
+    renewals = [
+        f"ALTER TABLE {target} {change}"
+        for name, check in _named_checks(table, rules).items()
+        for change in (f"DROP CONSTRAINT {name}", f"ADD CONSTRAINT {name} {check}")
+    ]
+    columns = ", ".join(table.columns)
+    values = columns.replace("txn_ts", "CAST(txn_ts AS TIMESTAMP)")
+    # A task that is retried after its commit stages its rows twice, hence DISTINCT.
+    return [*renewals, f"INSERT INTO {target} ({columns}) SELECT DISTINCT {values} FROM {staging}"]
+
+
+@contextmanager
+def _staged(database: Database, table: Table, rows: DataFrame) -> Iterator[str]:
+    """The name of a new table without constraints that holds `rows`, and is dropped on leaving."""
+    staging = database.qualified(f"staged_{table.name}_{uuid4().hex[:12]}")
+    columns = ", ".join(f"{f.name} {_TRANSFER_TYPES[f.type]}" for f in table.fields)
+    times = [f.name for f in table.fields if f.type == schema.TIMESTAMP]
+    database.execute([f"CREATE TABLE {staging} ({columns})"])
+    try:
+        writer = rows.withColumns({name: F.col(name).cast("string") for name in times}).write
+        writer.options(numPartitions=database.connections, batchsize=10_000)
+        writer.jdbc(database.url, staging, "append", dict(database.properties))
+        yield staging
+    finally:
+        database.execute([f"DROP TABLE {staging}"])
+
+
 def publish(database: Database, stored: Tables, rules: ColumnRules) -> DataFrame:
     """Replace the rows of the database's three tables, all or nothing; return their row counts.
 
@@ -158,34 +193,12 @@ def publish(database: Database, stored: Tables, rules: ColumnRules) -> DataFrame
     inside the database then empties the real tables and refills them, parents first.
     """
     create_tables(database, rules)
-    run = uuid4().hex[:12]
-    staging = {table: database.qualified(f"staged_{table.name}_{run}") for table in STORED_TABLES}
-
-    def staging_definition(table: Table) -> str:
-        columns = ", ".join(f"{f.name} {_TRANSFER_TYPES[f.type]}" for f in table.fields)
-        return f"CREATE TABLE {staging[table]} ({columns})"
-
-    def from_staging(field: Field) -> str:
-        is_time = field.type == schema.TIMESTAMP
-        return f"CAST({field.name} AS TIMESTAMP)" if is_time else field.name
-
-    def refill(table: Table) -> str:
-        # A task that is retried after its commit stages its rows twice, hence DISTINCT.
-        return (
-            f"INSERT INTO {database.qualified(table.name)} ({', '.join(table.columns)}) "
-            f"SELECT DISTINCT {', '.join(map(from_staging, table.fields))} FROM {staging[table]}"
-        )
-
-    database.execute([staging_definition(table) for table in STORED_TABLES])
-    try:
+    with ExitStack() as staging_tables:
+        statements = _emptying(database)
         for table in STORED_TABLES:
-            times = [f.name for f in table.fields if f.type == schema.TIMESTAMP]
-            rows = stored[table].withColumns({name: F.col(name).cast("string") for name in times})
-            writer = rows.write.options(numPartitions=database.connections, batchsize=10_000)
-            writer.jdbc(database.url, staging[table], "append", dict(database.properties))
-        database.execute(_emptying(database) + [refill(table) for table in STORED_TABLES])
-    finally:
-        database.execute([f"DROP TABLE {name}" for name in staging.values()])
+            staging = staging_tables.enter_context(_staged(database, table, stored[table]))
+            statements += _refilling(database, table, staging, rules)
+        database.execute(statements)
     return row_counts(database)
 
 

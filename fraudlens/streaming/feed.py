@@ -1,7 +1,10 @@
 """The live feed: Parquet files of typed but unchecked payments that land in a folder."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.operators.enrichment import enrich
@@ -11,6 +14,21 @@ from fraudlens.sources.filesystem import Location
 from fraudlens.sources.scratch import materialise
 
 
+def _without_nearby_repeats(stream: DataFrame) -> DataFrame:
+    """`stream` with each `txn_id` once in every Arrow batch.
+
+    A streaming `dropDuplicates`, unlike a batch one, drops nothing before its shuffle, so a
+    sender that is stuck on one payment would flood one task. No built-in does this without state.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("txn_id")
+            yield batch.take(pc.index_in(ids.unique(), ids))
+
+    return stream.mapInArrow(first_copies, stream.schema)
+
+
 def once_each(payments: DataFrame) -> DataFrame:
     """Each payment of a table or a stream once, with a missing label read as not fraud.
 
@@ -44,11 +62,11 @@ class Feed:
         return {"processingTime": self.every} if self.every else {"availableNow": True}
 
     def deliveries(self) -> DataFrame:
-        """The stream as it arrives, repeats included."""
+        """The stream as it arrives. It keeps no state, so it still has repeats, but no floods."""
         reader = self.spark.readStream.schema(FEED_DDL)
         # By default, a file that is dated a week before the newest one would be skipped.
         limits = {"maxBytesPerTrigger": self.batch_bytes, "maxFileAge": "36500d"}
-        return reader.options(**limits).parquet(self._streamable_path())
+        return _without_nearby_repeats(reader.options(**limits).parquet(self._streamable_path()))
 
     def _streamable_path(self) -> str:
         """Spark streams only from a folder or a glob, so a single file is named by a glob."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fraudlens.operators.coercion import names_that_apply
-from fraudlens.operators.joins import mark_matches, new_rows, rows_named_by
+from fraudlens.operators.joins import new_rows, rows_named_by
 from fraudlens.operators.validation import look_up_parents, value_faults
 from fraudlens.schema import TXNS, ColumnRules
 from fraudlens.sources.tables import Tables
@@ -21,7 +21,7 @@ def _refused(batch: DataFrame, stored: Tables, rules: ColumnRules) -> DataFrame:
     parents = {parent: stored[parent] for parent in TXNS.parents}
     rows, unknown_parents = look_up_parents(batch, parents, ["txn_id"], source=batch)
     taken = rows_named_by(stored[TXNS].select("txn_id"), batch, "txn_id")
-    rows = mark_matches(rows, taken, "taken", profile=batch)
+    rows = rows.join(taken.withColumn("taken", F.lit(True)), "txn_id", "left")
     invalid = value_faults(TXNS, rules)
     outcome = (
         F.when(F.col("taken"), "already_stored")

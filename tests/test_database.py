@@ -1,5 +1,7 @@
 """Publishing to and reading from a relational database, here Derby inside the session's JVM."""
 
+from datetime import date
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from fraudlens.operators.enrichment import enrich
 from fraudlens.operators.slices import Request, latest
 from fraudlens.queries.loading import publish_to_database
-from fraudlens.schema import MERCHANTS, STORED_TABLES, TXNS, VEHICLES
+from fraudlens.schema import MERCHANTS, STORED_TABLES, TXNS, VEHICLES, ColumnRules
 from fraudlens.sources.database import Database, publish, read_latest, read_view, row_counts
 from fraudlens.sources.tables import DataFolder
 from tests import samples
@@ -64,6 +66,14 @@ def test_a_broken_constraint_leaves_the_database_as_it_was(database, stored, fau
     assert dict(row_counts(database).collect()) == COUNTS
 
 
+def test_the_year_check_follows_the_load_date(database, stored):
+    next_models = stored | {VEHICLES: stored[VEHICLES].withColumn("model_year", F.lit(2026))}
+    with pytest.raises(Py4JJavaError, match="(?i)model_year_rule"):
+        publish(database, next_models, samples.RULES)
+    a_year_later = ColumnRules(load_date=date(2025, 6, 1))
+    assert dict(publish(database, next_models, a_year_later).collect()) == COUNTS
+
+
 def test_the_trial_publishes_every_stored_row(spark, data_dir):
     stored = DataFolder(spark, data_dir).stored()
     expected = {table.name: rows.count() for table, rows in stored.items()}

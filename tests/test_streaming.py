@@ -2,6 +2,7 @@
 
 import os
 import random
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -105,6 +106,25 @@ def test_a_repeat_cannot_return_to_the_recent_list(spark, odd_dir, arrivals, war
     assert_same_rows(warehouse.table(monitors.RECENT), sql_result(first_ten, odd_dir))
 
 
+def test_a_flood_of_copies_is_thinned_before_the_state(spark, tmp_path, warehouse):
+    one_payment = samples.odd_tables()["txn_feed"][30]
+    pq.write_table(samples.arrow_table("txn_feed", [one_payment] * 30_000), tmp_path / "0.parquet")
+    job = monitors.track_vehicles(Feed(spark, str(tmp_path)), warehouse)
+    wait_for(job)
+    assert column(warehouse.table(monitors.VEHICLE_STATE), "row_count") == [1]
+    (seen_ids,) = [op for op in job.lastProgress.stateOperators if op.operatorName == "dedupe"]
+    assert seen_ids.customMetrics["numDroppedDuplicateRows"] < 10
+
+
+def test_late_payments_are_kept_aside(spark, odd_dir, arrivals, warehouse):
+    merchants, model = DataFolder(spark, odd_dir).table("merchants"), saved_model(spark, odd_dir)
+    arrivals.land(0, 1)
+    wait_for(*monitors.track_hourly_flags(arrivals.feed, merchants, warehouse, model))
+    late = warehouse.table(monitors.LATE_PAYMENTS).toPandas()
+    assert len(late) == sum(column(warehouse.table(monitors.HOURLY_FLAGS), "late_rows")) > 0
+    assert late.txn_id.is_unique and (late.received_at - late.txn_ts > timedelta(days=1)).all()
+
+
 def test_a_running_job_picks_up_files_and_leaves_the_session_alone(spark, arrivals, warehouse):
     settings = spark.conf.getAll
     job = monitors.track_vehicles(Feed(spark, arrivals.feed.path, every="1 second"), warehouse)
