@@ -4,9 +4,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any, ClassVar, Protocol
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fraudlens.ml.descent import GradientDescent
@@ -26,16 +26,24 @@ class Classifier(Protocol):
         """Fit on the features and the 0/1 `label` of `frame`, preprocessed by `terms`."""
 
 
-def _balanced_rows(frame: DataFrame, terms: Sequence[Term]) -> tuple[DataFrame, int]:
-    """`frame` as MLlib's `features`, `label` and class `weight`, and its number of rows."""
-    classes = {row.label: row for row in balanced_weights(frame).collect()}
+def _classes(frame: DataFrame) -> list[Row]:
+    """The `row_count` and balancing `weight` of ordinary payments and then of frauds."""
+    classes = sorted(balanced_weights(frame).collect())
     if len(classes) < 2:
         raise ValueError("Training needs both fraud and ordinary payments")
-    weight = F.when(F.col("label") == 1, classes[1].weight).otherwise(classes[0].weight)
-    rows = for_fitting(frame).select(
-        feature_vector(terms).alias("features"), "label", weight.alias("weight")
-    )
-    return rows, sum(row.row_count for row in classes.values())
+    return classes
+
+
+def _instances(frame: DataFrame, terms: Sequence[Term], classes: Sequence[Row]) -> DataFrame:
+    """`frame` as the `features`, `label` and `weight` that MLlib expects."""
+    ordinary, fraud = classes
+    weight = F.when(F.col("label") == 1, fraud.weight).otherwise(ordinary.weight)
+    return frame.select(feature_vector(terms).alias("features"), "label", weight.alias("weight"))
+
+
+def _fit_trees(name: str, trees: Estimator, frame: DataFrame, terms: Sequence[Term]) -> TreeModel:
+    rows = _instances(for_fitting(frame), terms, _classes(frame))
+    return TreeModel(name, tuple(terms), Pipeline(stages=[trees]).fit(rows))
 
 
 @dataclass(frozen=True)
@@ -54,15 +62,15 @@ class BalancedLogistic:
     tolerance: float = 1e-7
 
     def fit(self, frame: DataFrame, terms: Sequence[Term]) -> LogisticModel:
-        rows, row_count = _balanced_rows(frame, terms)
+        classes = _classes(frame)
         # MLlib averages the loss, and by default it rescales the penalty of each feature.
         fitted = LogisticRegression(
             weightCol="weight",
-            regParam=self.penalty / row_count,
+            regParam=self.penalty / sum(each.row_count for each in classes),
             standardization=False,
             maxIter=self.max_iterations,
             tol=self.tolerance,
-        ).fit(rows)
+        ).fit(_instances(frame, terms, classes))
         weights = (*fitted.coefficients.toArray().tolist(), fitted.intercept)
         return LogisticModel(self.name, (*terms, BIAS), weights)
 
@@ -78,7 +86,6 @@ class RandomForest:
     depth: int = 6
 
     def fit(self, frame: DataFrame, terms: Sequence[Term]) -> TreeModel:
-        rows, _ = _balanced_rows(frame, terms)
         forest = RandomForestClassifier(
             weightCol="weight",
             numTrees=self.trees,
@@ -86,7 +93,7 @@ class RandomForest:
             maxBins=_TREE_BINS,
             seed=self.seed,
         )
-        return TreeModel(self.name, tuple(terms), Pipeline(stages=[forest]).fit(rows))
+        return _fit_trees(self.name, forest, frame, terms)
 
 
 @dataclass(frozen=True)
@@ -101,7 +108,6 @@ class BoostedTrees:
     learning_rate: float = 0.2
 
     def fit(self, frame: DataFrame, terms: Sequence[Term]) -> TreeModel:
-        rows, _ = _balanced_rows(frame, terms)
         boosting = GBTClassifier(
             weightCol="weight",
             maxIter=self.trees,
@@ -110,7 +116,7 @@ class BoostedTrees:
             maxBins=_TREE_BINS,
             seed=self.seed,
         )
-        return TreeModel(self.name, tuple(terms), Pipeline(stages=[boosting]).fit(rows))
+        return _fit_trees(self.name, boosting, frame, terms)
 
 
 CLASSIFIERS = {

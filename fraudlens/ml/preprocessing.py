@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.operators.enrichment import scorable
-from fraudlens.runtime import scans_in_one_wave
+from fraudlens.runtime import scans_in_one_wave, together
 
 # The model inputs, in the order of the feature vector.
 NUMERIC_FEATURES = ("log_amount", "hour", "dow", "geo_delta")
@@ -125,7 +125,9 @@ def fit_levels(frame: DataFrame) -> dict[str, tuple[Term, ...]]:
 
 def fit_terms(frame: DataFrame) -> tuple[Term, ...]:
     """The whole preprocessing: scaled numbers, then indicators. There is no bias term."""
-    return sum(fit_levels(frame).values(), fit_scaling(frame))
+    spark = frame.sparkSession
+    scaling, levels = together(spark, lambda: fit_scaling(frame), lambda: fit_levels(frame))
+    return sum(levels.values(), scaling)
 
 
 def feature_array(terms: Sequence[Term]) -> Column:

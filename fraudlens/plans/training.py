@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.ml.classifiers import BalancedLogistic, make_classifier
+from fraudlens.ml.classifiers import BalancedLogistic, Classifier, make_classifier
 from fraudlens.ml.decisions import with_report
 from fraudlens.ml.descent import GradientDescent, Progress
 from fraudlens.ml.models import DEFAULT_THRESHOLD, FraudModel, LogisticModel, with_pred
@@ -17,7 +17,7 @@ from fraudlens.ml.ranking import evaluate
 from fraudlens.ml.split import TRAIN, VALIDATION, with_split
 from fraudlens.ml.store import read_model, save_model, terms_table
 from fraudlens.operators.risk import fraud_rates
-from fraudlens.runtime import small_frame, union_all
+from fraudlens.runtime import side_by_side, small_frame, together, union_all
 from fraudlens.sources.scratch import materialise
 from fraudlens.sources.warehouse import Warehouse
 
@@ -52,6 +52,16 @@ def _stored_inputs(view: DataFrame) -> DataFrame:
     return materialise(model_inputs(view), "model_inputs")
 
 
+def _part(rows: DataFrame, split: str) -> DataFrame:
+    return rows.where(F.col("split") == split)
+
+
+def _fit_each(classifiers: Sequence[Classifier], rows: DataFrame) -> dict[Classifier, FraudModel]:
+    """Fit the preprocessing once, and then each different classifier on it."""
+    terms = fit_terms(rows)
+    return side_by_side(rows.sparkSession, lambda each: each.fit(rows, terms), set(classifiers))
+
+
 def train(
     view: DataFrame,
     model: str = "logreg",
@@ -68,25 +78,25 @@ def train(
     a model folder. Gradient descent ignores how rare fraud is and so flags little at the usual
     threshold; with `refit_on_save`, a class-balanced fit on the same rows is saved in its place.
     """
-    classifier = make_classifier(model, seed=seed, **settings)
+    spark, classifier = view.sparkSession, make_classifier(model, seed=seed, **settings)
+    refit = save and refit_on_save and isinstance(classifier, GradientDescent)
+    to_save = BalancedLogistic() if refit else classifier
     rows = with_split(_stored_inputs(view), test_size, seed)
-    rates = dict(fraud_rates(rows, "split", label="label").select("split", "fraud_rate").collect())
-    logger.info("Fraud rate by split: %s", rates)
-
-    train_rows = rows.where(F.col("split") == TRAIN)
-    terms = fit_terms(train_rows)
-    fitted = classifier.fit(train_rows, terms)
-    held_out = fitted.with_proba(rows.where(F.col("split") == VALIDATION))
-    metrics = with_report(evaluate(held_out, threshold=threshold)).first()
+    fitted = _fit_each([classifier, to_save], _part(rows, TRAIN))
+
+    held_out = fitted[classifier].with_proba(_part(rows, VALIDATION))
+    rates, metrics = together(
+        spark,
+        fraud_rates(rows, "split", label="label").select("split", "fraud_rate").collect,
+        lambda: with_report(evaluate(held_out, threshold=threshold)).first(),
+    )
     quality = (metrics.roc_auc, metrics.average_precision, metrics.report)
+    logger.info("Fraud rate by split: %s", dict(rates))
     logger.info("%s on validation rows: ROC AUC %s, average precision %s\n%s", model, *quality)
-
     if save:
-        refit = refit_on_save and isinstance(classifier, GradientDescent)
-        saved = BalancedLogistic().fit(train_rows, terms) if refit else fitted
-        path = save_model(view.sparkSession, saved, save)
-        logger.info("Saved %s as %s", saved.name, path)
-    return TrainingRun(fitted, threshold, rows, rates, *quality)
+        path = save_model(spark, fitted[to_save], save)
+        logger.info("Saved %s as %s", to_save.name, path)
+    return TrainingRun(fitted[classifier], threshold, rows, dict(rates), *quality)
 
 
 def fit_on_all(view: DataFrame, model: str = "logreg", **settings: Any) -> FraudModel:
@@ -110,15 +120,12 @@ def compare(
     """
     classifiers = [make_classifier(model, seed=seed) for model in models]
     rows = with_split(_stored_inputs(view), test_size, seed)
-    train_rows, held_out = (rows.where(F.col("split") == name) for name in (TRAIN, VALIDATION))
-    terms = fit_terms(train_rows)
+    train_rows, held_out = _part(rows, TRAIN), _part(rows, VALIDATION)
     scores = union_all(
-        classifier.fit(train_rows, terms)
-        .with_proba(held_out)
-        .select(F.lit(classifier.name).alias("model_name"), "txn_id", "label", "proba")
-        for classifier in classifiers
+        fitted.with_proba(held_out).withColumn("model_name", F.lit(fitted.name))
+        for fitted in _fit_each(classifiers, train_rows).values()
     )
-    warehouse.replace({VALIDATION_SCORES: scores})
+    warehouse.replace({VALIDATION_SCORES: scores.select("model_name", "txn_id", "label", "proba")})
     return evaluate(warehouse.table(VALIDATION_SCORES), ["model_name"], threshold).select(
         "model_name",
         F.lit(train_rows.count()).cast("bigint").alias("train_rows"),

@@ -1,5 +1,6 @@
 """What the library needs to know about the running session, and small session helpers."""
 
+import operator
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -61,3 +62,8 @@ def side_by_side(
     with ThreadPoolExecutor() as pool:
         runs = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
         return {item: run.result() for item, run in runs.items()}
+
+
+def together(spark: SparkSession, *steps: Callable[[], object]) -> tuple:
+    """The results of different independent `steps`, run side by side."""
+    return tuple(side_by_side(spark, operator.call, steps).values())

@@ -113,6 +113,13 @@ class Check:
     column: str
     condition: str
 
+    @classmethod
+    def one_of(cls, column: str, values: tuple[str, ...]) -> "Check":
+        if any("'" in value or "\\" in value for value in values):
+            raise ValueError(f"SQL dialects disagree on quotes and backslashes, as in {values}")
+        listed = ", ".join(f"'{value}'" for value in values)
+        return cls("allowed_value", column, f"{column} IN ({listed})")
+
 
 @dataclass(frozen=True)
 class ColumnRules:
@@ -124,6 +131,8 @@ class ColumnRules:
     load_date: date = field(default_factory=date.today)
     parent_key_length: int = 10
     txn_key_length: int = 12
+    categories: tuple[str, ...] = CATEGORIES
+    channels: tuple[str, ...] = CHANNELS
 
     @property
     def key_lengths(self) -> dict[str, int]:
@@ -142,8 +151,8 @@ class ColumnRules:
         latest_year = self.load_date.year + 1
         checks += [
             Check("year_range", "model_year", f"model_year BETWEEN 1900 AND {latest_year}"),
-            Check("allowed_value", "category", f"category IN {CATEGORIES}"),
-            Check("allowed_value", "channel", f"channel IN {CHANNELS}"),
+            Check.one_of("category", self.categories),
+            Check.one_of("channel", self.channels),
             Check("positive_amount", "amount", "amount > 0"),
         ]
         return [check for check in checks if check.column in table.columns]

@@ -1,7 +1,8 @@
 """The stored tables and the enriched view in an outside relational database, through JDBC.
 
 The SQL is standard, and chosen to suit both PostgreSQL and Apache Derby. Times travel as text,
-because JDBC would shift them by the time zone of the JVM.
+because JDBC would shift them by the time zone of the JVM. Derby itself needs a JVM zone without
+daylight saving, such as UTC, or it moves times in the skipped hour.
 """
 
 from collections.abc import Iterator, Mapping, Sequence

@@ -4,6 +4,7 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from fraudlens.operators import slices
 from fraudlens.operators.enrichment import scorable
@@ -11,17 +12,19 @@ from fraudlens.operators.slices import Request
 from fraudlens.plans import dashboard
 from fraudlens.plans.spend_table import DAILY_SPEND, build_spend_table, refresh_spend_table
 from fraudlens.queries import all_queries, dashboard_sql
-from fraudlens.queries.dashboard import enriched_view, filtered_txns, latest_txns
-from fraudlens.queries.inputs import saved_model
+from fraudlens.queries.dashboard import enriched_view, filtered_txns
+from fraudlens.queries.inputs import saved_model, stored_view
 from fraudlens.sources.tables import DataFolder
 from fraudlens.streaming.feed import with_arrivals
-from tests.comparing import assert_same_rows, column, expected_sql, plan_of, sql_result
+from tests.comparing import assert_same_rows, column, expected_sql, sql_result
 
 
 @pytest.fixture
 def large_history(monkeypatch):
     """Make slices look for their rows as they do in a table that takes many waves to scan."""
     monkeypatch.setattr(slices, "scans_in_one_wave", lambda _: False)
+    # With this margin the last days suffice for some of the sample requests and not for others.
+    monkeypatch.setattr(slices, "_FILTER_MARGIN", 3)
 
 
 def refresh(spark, data_dir, warehouse, request, threshold=0.5):
@@ -52,9 +55,11 @@ def test_narrowing_by_time_changes_no_result(spark, data_dir, empty_dir, large_h
         assert_same_rows(all_queries()[name](spark, folder), expected)
 
 
-def test_a_large_history_is_narrowed_in_the_scan(spark, data_dir, large_history):
-    latest = latest_txns(spark, str(Path(data_dir).with_name("sf0.1")))
-    assert "GreaterThanOrEqual(txn_ts,2024-03" in plan_of(latest)
+def test_the_old_days_of_a_large_history_are_left_alone(spark, data_dir, large_history):
+    view, txns = stored_view(spark, data_dir), DataFolder(spark, data_dir).table("txns")
+    old = F.expr("txn_ts < timestamp_ntz'2024-03-01'")
+    guarded = view.withColumn("hour", F.when(old, F.raise_error("old row")).otherwise(view.hour))
+    assert len(slices.latest(guarded, Request(limit=20), txns).collect()) == 20
 
 
 @pytest.mark.parametrize("limit", [-1, 0, slices.MAX_LIMIT + 1])

@@ -1,5 +1,7 @@
 """Each constraint is found, and named, on made-up faulty rows."""
 
+import pytest
+
 from fraudlens.operators import validation
 from fraudlens.operators.validation import check_delivery, list_violations
 from fraudlens.queries import loading, loading_sql, quality, quality_sql
@@ -58,6 +60,15 @@ def test_key_lengths_are_settings(spark):
     assert violations(delivery, ColumnRules(parent_key_length=6)) == {}
 
 
+def test_allowed_values_are_settings(spark):
+    assert violations(samples.delivery(spark), ColumnRules(channels=("web",))) == {
+        ("T0", "allowed_value", "channel"): 1,
+        ("T2", "allowed_value", "channel"): 1,
+    }
+    with pytest.raises(ValueError, match="quotes"):
+        ColumnRules(channels=("it's",)).checks(TXNS)
+
+
 def test_large_deliveries_have_the_same_violations(spark, odd_dir, no_broadcast, monkeypatch):
     monkeypatch.setattr(validation, "scans_in_one_wave", lambda _: False)
     expected = sql_result(quality_sql.CONSTRAINT_VIOLATIONS, odd_dir)
