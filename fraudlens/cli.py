@@ -17,10 +17,10 @@ from fraudlens.ml.models import DEFAULT_THRESHOLD
 from fraudlens.ml.store import load_model
 from fraudlens.operators.enrichment import enrich
 from fraudlens.operators.slices import SLICE_ROWS, Request
-from fraudlens.plans import dashboard, incremental, reloading, scoring, training
+from fraudlens.plans import dashboard, incremental, reloading, scoring, spend_table, training
 from fraudlens.plans.full_run import run_from_delivery
 from fraudlens.queries import all_queries
-from fraudlens.schema import MERCHANTS, STORED_TABLES, TXNS, ColumnRules
+from fraudlens.schema import FEED_DDL, MERCHANTS, STORED_TABLES, TXNS, ColumnRules
 from fraudlens.sources.csv_files import read_csv_lines, read_delivery
 from fraudlens.sources.database import Database, publish
 from fraudlens.sources.warehouse import Warehouse
@@ -75,7 +75,7 @@ def _load(options: Namespace) -> int:
     else:
         for table in STORED_TABLES:
             incremental.merge_delivery(delivery[table], table, warehouse, rules)
-        reloading.log_contents(warehouse)
+        reloading.report_contents(warehouse)
     return 0
 
 
@@ -146,6 +146,17 @@ def _dashboard(options: Namespace) -> None:
     _show(warehouse.table(dashboard.FLAGGED).orderBy("place"))
 
 
+def _daily_spend(options: Namespace) -> None:
+    """Build the table of spend by day and category, or refresh the days that a feed touches."""
+    warehouse = _warehouse(options)
+    if not (options.feed and warehouse.exists(spend_table.DAILY_SPEND)):
+        spend_table.build_spend_table(*_payments(warehouse), warehouse)
+    if options.feed:
+        feed = warehouse.spark.read.schema(FEED_DDL).parquet(options.feed)
+        spend_table.refresh_spend_table(feed, *_payments(warehouse), warehouse)
+    _show(warehouse.table(spend_table.DAILY_SPEND).orderBy("date", ascending=False))
+
+
 def _run(options: Namespace) -> None:
     """Drop and recreate the namespace, load a CSV delivery, train, and refresh the dashboard."""
     warehouse = _warehouse(options)
@@ -252,6 +263,9 @@ def _parser() -> ArgumentParser:
     add("--channel")
     add("--limit", type=int, default=SLICE_ROWS)
 
+    add = command("daily-spend", _daily_spend, stored)
+    add("--feed", help="Parquet files of new and late payments")
+
     add = command("run", _run, stored, checked, deciding)
     add("folder")
     add("model_folder")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.functions.numeric import LOG_GUARD
+from fraudlens.runtime import with_few_partials
 
 # Rows times weight vectors in one matrix product, small enough to stay in a core's cache.
 _BLOCK_CELLS = 2**15
@@ -55,7 +56,7 @@ def measure_surface(design: DataFrame, probes: np.ndarray, anchors: np.ndarray)
                 hessians += (slopes.T @ (inputs[:, left] * inputs[:, right])).ravel()
         yield pa.record_batch({"slot": np.arange(len(sums)), "value": sums})
 
-    partials = design.mapInArrow(sum_partition, "slot bigint, value double")
+    partials = with_few_partials(design).mapInArrow(sum_partition, "slot bigint, value double")
     totals = partials.groupBy("slot").agg(F.sum("value").alias("value")).toArrow().sort_by("slot")
     sums = totals["value"].to_numpy()
     if not sums[:1].any():

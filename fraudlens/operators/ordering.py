@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from fraudlens.runtime import shuffle_partitions
+from fraudlens.runtime import shuffle_partitions, with_few_partials
 
 # Many small ranges balance well over the tasks and sort within a core's cache.
 _ROWS_PER_RANGE = 10_000
@@ -122,8 +122,9 @@ def with_rank(
 
 def first_rows(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
     """The first `limit` rows in `order`, found with one bounded heap in each task."""
+    first = with_few_partials(rows).orderBy(*order).limit(limit)
     # Without this barrier, later projections slide below the limit and turn it into a full sort.
-    return rows.orderBy(*order).limit(limit).coalesce(1)
+    return first.coalesce(1)
 
 
 def with_place(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.operators.slices import ALL
+from fraudlens.runtime import with_few_partials
 
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -15,7 +16,9 @@ _RANK_ACCURACY = 10_000
 
 def activity_summaries(view: DataFrame) -> DataFrame:
     """For each month and category: the row count and sketches of its vehicles and merchants."""
-    return view.groupBy(F.trunc(F.to_date("txn_ts"), "month").alias("month"), "category").agg(
+    month = F.trunc(F.to_date("txn_ts"), "month").alias("month")
+    groups = with_few_partials(view).groupBy(month, "category")
+    return groups.agg(
         F.count("*").alias("row_count"),
         F.hll_sketch_agg("vehicle_id", _REGISTER_BITS).alias("vehicles"),
         F.hll_sketch_agg("merchant_id", _REGISTER_BITS).alias("merchants"),
@@ -47,6 +50,7 @@ def percentiles(
 ) -> DataFrame:
     """For each group with rows and each `pct`: `row_count` and a value of `column` at that rank."""
     estimates = F.percentile_approx(column, [pct / 100 for pct in percents], _RANK_ACCURACY)
+    rows = with_few_partials(rows)
     groups = rows.groupBy(*by).agg(
         F.count("*").alias("row_count"),
         F.map_from_arrays(F.lit(list(percents)), estimates).alias("estimates"),

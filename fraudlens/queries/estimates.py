@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.operators import sketches
+from fraudlens.plans.activity import record_activity
 from fraudlens.queries.inputs import scored_view, stored_view
-from fraudlens.sources.scratch import materialise
+from fraudlens.sources.warehouse import Warehouse
 
 
 def approx_active_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct paying vehicles and active merchants by month and category, from stored sketches."""
-    summaries = sketches.activity_summaries(stored_view(spark, data_dir))
-    return sketches.active_counts(materialise(summaries, "activity_summaries"))
+    return record_activity(stored_view(spark, data_dir), Warehouse.scratch(spark))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ A stream keeps its progress in the warehouse under its name, and carries on from
 is started again.
 """
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -24,6 +25,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 @contextmanager
@@ -33,14 +35,15 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     if is_local(spark):
         # Each partition is a store of its own, and on one machine Spark's 200 outweigh the work.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
+    with _starting:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def _writer(rows: DataFrame, feed: Feed, warehouse: Warehouse, name: str) -> DataStreamWriter:

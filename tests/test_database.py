@@ -43,6 +43,7 @@ def test_the_view_reads_back_exactly_and_in_even_parts(database, stored):
     [
         Request(limit=50),
         Request("Fuel", "web", 7),
+        # A made-up injection attempt, which must match nothing.
         Request("Fuel' OR '1'='1"),
         Request(channel="web", limit=None),
     ],

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fraudlens.ml import decisions, ranking
-from fraudlens.operators import sketches
+from fraudlens.plans.activity import record_activity
 from fraudlens.queries import estimates, evaluation
 from fraudlens.queries.inputs_sql import SCORED, VIEW, scores_of
 from fraudlens.runtime import small_frame
@@ -115,14 +115,15 @@ def test_active_counts_of_the_stored_tables(spark, data_dir):
     assert list(rows.merchant_count) == pytest.approx(list(rows.merchants), rel=0.05, abs=2)
 
 
-def test_summaries_of_separate_loads_combine(spark):
-    def summaries(first, last):
+def test_summaries_of_separate_loads_combine(spark, warehouse):
+    def record(load_no, first, last):
         ids = spark.range(first, last).selectExpr("string(id) vehicle_id", "'M' merchant_id")
         rows = ids.selectExpr("*", "timestamp_ntz'2024-01-31 23:59:59' txn_ts", "'Fuel' category")
-        return sketches.activity_summaries(rows)
+        return record_activity(rows, warehouse, load_no)
 
-    both = summaries(0, 150_000).unionAll(summaries(100_000, 200_000))
-    counts = sketches.active_counts(both).where("period = '2024-01'").first()
+    record(1, 0, 150_000)
+    record(2, 100_000, 200_000)
+    counts = record(2, 100_000, 200_000).where("period = '2024-01'").first()
     assert (counts.row_count, counts.merchant_count) == (250_000, 1)
     assert counts.vehicle_count == pytest.approx(200_000, rel=0.05)
 

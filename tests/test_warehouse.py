@@ -71,6 +71,7 @@ def test_an_existing_folder_cannot_be_owned(spark, tmp_path):
         OwnFolder(spark, str(tmp_path))
 
 
+# The hostile names are made up for the test.
 @pytest.mark.parametrize("name", ["", "a.b", "../up", "x; DROP TABLE y"])
 def test_unsafe_names_are_refused(spark, name):
     with pytest.raises(ValueError, match="not a name"):
