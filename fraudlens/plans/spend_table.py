@@ -54,6 +54,7 @@ def refresh_spend_table(
     added = new_rows(warehouse.table(ARRIVALS).where(since), txns, "txn_id")
     stored = txns.where(since).withColumn("added", F.lit(False))
     payments = stored.unionByName(added.withColumn("added", F.lit(True)))
-    recounted = _totals(payments, merchants, profile=feed).join(touched, "date", "left_semi")
+    profile = stored.unionByName(feed, allowMissingColumns=True)
+    recounted = _totals(payments, merchants, profile).join(touched, "date", "left_semi")
     untouched = warehouse.table(DAILY_SPEND).join(touched, "date", "left_anti")
     warehouse.replace({DAILY_SPEND: untouched.unionByName(recounted)})

@@ -50,9 +50,9 @@ def _same(actual: object, expected: object) -> bool:
     return actual == expected
 
 
-def assert_same_rows(frame: DataFrame, expected: pa.Table | DataFrame) -> None:
+def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """Same columns, types and rows, in any row order; doubles may differ by rounding noise."""
-    actual = frame.toArrow()
+    actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
     expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
     assert actual.schema.names == expected.schema.names
     for got, wanted in zip(actual.schema, expected.schema):

@@ -1,12 +1,13 @@
 """Each constraint is found, and named, on made-up faulty rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from fraudlens.operators import validation
-from fraudlens.operators.validation import check_delivery, list_violations
+from fraudlens.operators.validation import check_delivery, check_rows, list_violations
 from fraudlens.queries import loading, loading_sql, quality, quality_sql
 from fraudlens.queries.inputs_sql import RAW
-from fraudlens.schema import TXNS, ColumnRules
+from fraudlens.schema import TXNS, VEHICLES, ColumnRules
 from tests import samples
 from tests.comparing import assert_same_rows, column, sql_result
 
@@ -75,6 +76,18 @@ def test_large_deliveries_have_the_same_violations(spark, odd_dir, no_broadcast,
     assert_same_rows(quality.constraint_violations(spark, odd_dir), expected)
 
 
+@pytest.mark.parametrize("placeholder", [None, "", "unknown"])
+def test_rows_with_a_placeholder_key_are_spread(spark, no_broadcast, configure, placeholder):
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.shuffle.partitions", 16)
+    text = F.col("id").cast("string")
+    key = F.when(F.col("id") % 2 == 0, placeholder).otherwise(text)
+    raw = spark.range(60_000).select(key, text, text, text).toDF(*VEHICLES.raw_columns)
+    checked = check_rows(raw, VEHICLES, samples.RULES, parents={})
+    loads = checked.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max("reasons"))
+    assert max(task.n for task in loads.collect()) < 10_000
+
+
 def test_every_distinct_row_is_either_loaded_or_quarantined(spark, odd_dir):
     quarantine = loading.quarantined_txns(spark, odd_dir)
     not_loaded = f"""
