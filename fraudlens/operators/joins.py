@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -27,6 +27,7 @@ _FIELD_OVERHEAD = 16
 _PIECES_PER_PARTITION = 4
 _PROFILED_SHARE = 0.01
 _HOT_KEYS_IN_A_VIEW = 200
+_LOOKUPS = ("inner", "left")
 _PIECES = "_pieces"
 _SALT = "_salt"
 
@@ -73,16 +74,30 @@ def lookup_join(
 ) -> DataFrame:
     """Join each row of `facts` to the one row of `dimension` with its `key` ('inner' or 'left').
 
-    A dimension that fits is broadcast. Otherwise both sides are shuffled, and the facts of each
-    hot key are spread over many tasks by a hash of `spread_by`; only the dimension rows of those
-    keys are copied. Hot keys are looked for in `profile`, by default `facts`. Pass a plain scan
-    with the same keys where `facts` is a stream or costly to compute.
+    A dimension that fits is broadcast; any other goes through `salted_join`.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"A lookup is an 'inner' or a 'left' join, not {how!r}")
-    if fits_broadcast(dimension):
+    if how in _LOOKUPS and fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
+    return salted_join(facts, dimension, key, how, spread_by=spread_by, profile=profile)
+
+
+def salted_join(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str | Column],
+    profile: DataFrame | None = None,
+) -> DataFrame:
+    """A `lookup_join` that shuffles both sides, for a dimension that grows with the facts.
 
+    The facts of each hot key are spread over many tasks by a hash of `spread_by`; only the
+    dimension rows of those keys are copied. Hot keys are looked for in `profile`, by default
+    `facts`. Pass a plain scan with the same keys where `facts` is a stream or costly to compute.
+    """
+    if how not in _LOOKUPS:
+        raise ValueError(f"A lookup is an 'inner' or a 'left' join, not {how!r}")
     hot = F.broadcast(_hot_keys(facts if profile is None else profile, key))
     pieces = F.coalesce(_PIECES, F.lit(1))
     spread = F.xxhash64(*spread_by)

@@ -53,6 +53,11 @@ def materialise(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark free the shuffle files of finished steps now, not at its half-hourly sweep."""
+    spark._jvm.System.gc()
+
+
 @contextmanager
 def briefly_materialised(spark: SparkSession, frame: DataFrame) -> Iterator[DataFrame]:
     """As `materialise`, but read through `spark` and removed on leaving, for work that repeats."""
