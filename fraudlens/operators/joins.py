@@ -13,6 +13,7 @@ from fraudlens.runtime import (
     scans_in_one_wave,
     shuffle_partitions,
     small_frame,
+    spare_name,
 )
 
 MAX_BROADCAST_BYTES = 256 * 2**20
@@ -98,16 +99,17 @@ def salted_join(
     """
     if how not in _LOOKUPS:
         raise ValueError(f"A lookup is an 'inner' or a 'left' join, not {how!r}")
-    hot = F.broadcast(_hot_keys(facts if profile is None else profile, key))
-    pieces = F.coalesce(_PIECES, F.lit(1))
+    pieces_name, salt_name = spare_name(facts, "pieces"), spare_name(facts, "salt")
+    hot = F.broadcast(_hot_keys(facts if profile is None else profile, key).toDF(key, pieces_name))
+    pieces = F.coalesce(pieces_name, F.lit(1))
     spread = F.xxhash64(*spread_by)
     salt = F.when(F.col(key).isNull(), spread).otherwise(F.pmod(spread, pieces))
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
-    salted = facts.join(hot, key, "left").withColumn(_SALT, salt).drop(_PIECES)
-    copies = dimension.join(hot, key, "left").withColumn(_SALT, every_salt).drop(_PIECES)
+    salted = facts.join(hot, key, "left").withColumn(salt_name, salt).drop(pieces_name)
+    copies = dimension.join(hot, key, "left").withColumn(salt_name, every_salt).drop(pieces_name)
     if estimated_bytes(dimension) <= _MAX_HASHED_BYTES * shuffle_partitions(dimension.sparkSession):
         copies = copies.hint("shuffle_hash")
-    return salted.join(copies, [key, _SALT], how).drop(_SALT)
+    return salted.join(copies, [key, salt_name], how).drop(salt_name)
 
 
 def lookup_join_sql(spark: SparkSession, facts: str, dimension: str, key: str) -> str:

@@ -61,6 +61,15 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str | Struct
     return spark.createDataFrame(pa.table(columns), schema)
 
 
+def spare_name(frame: DataFrame, stem: str) -> str:
+    """A name for a working column that clashes with none of `frame`."""
+    taken = {name.lower() for name in frame.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all `frames`, matching columns by name."""
     return reduce(lambda left, right: left.unionByName(right), frames)
