@@ -106,16 +106,13 @@ def format_conversations(
     row, with part 0, unless its turn numbers reach `turns_per_part`. It then continues in further
     rows, which different tasks make and which joined together equal the whole. Nothing is cut off.
 
-    Null roles and texts count as empty. Rows go by turn, null last, and ties by role and text;
+    Null roles and texts count as empty. Rows go by turn, null first, and ties by role and text;
     repeated rows all stay. Rows with a null id form one conversation. No rows give no rows.
     """
-    place = F.coalesce(F.col("turn").cast("long"), F.lit(np.iinfo(np.int64).max)).alias("place")
+    part = F.expr(f"greatest(turn, 0) DIV {turns_per_part:d}").alias("part")
     content = [valid_text(name).alias(name) for name in ("role", "text")]
-    conversations = (
-        turns.select("conv_id", F.struct(place, *content).alias("turn"))
-        .groupBy("conv_id", F.expr(f"turn.place DIV {turns_per_part:d}").alias("part"))
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    )
+    in_order = F.sort_array(F.collect_list(F.struct("turn", *content)))
+    conversations = turns.groupBy("conv_id", part).agg(in_order.alias("turns"))
     fields = (
         "formatted string, token_ids array<int>, loss_mask array<boolean>, "
         "turn_spans array<struct<role: string, start: int, end: int>>"

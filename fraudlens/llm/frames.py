@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fraudlens.llm import arrays
+from fraudlens.runtime import spare_name
 
 # Text that a task works on at a time. The arrays made from it are some tens of times as large.
 SLICE_BYTES = 2**20
@@ -28,15 +29,6 @@ def valid_text(text: str | Column) -> Column:
     return F.make_valid_utf8(text_or_empty(text))
 
 
-def spare_name(frame: DataFrame, stem: str) -> str:
-    """A name for a working column that clashes with none of `frame`."""
-    taken = {name.lower() for name in frame.columns}
-    name = f"_{stem}"
-    while name in taken:
-        name += "_"
-    return name
-
-
 def row_key(id_col: str, text_col: str) -> dict[str, Column]:
     """Two columns that tell documents apart even where ids are null or repeated.
 

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.llm.components import connected_components
-from fraudlens.llm.frames import spare_name, text_or_empty
+from fraudlens.llm.frames import text_or_empty
 from fraudlens.llm.shingles import distinct_sets, profiles, text_key
 from fraudlens.llm.tiles import Tile, compare_tiles, tiled
 from fraudlens.llm.words import WORD
 from fraudlens.operators.joins import salted_join
+from fraudlens.runtime import spare_name
 from fraudlens.sources.scratch import materialise
 
 _SUMMARY = "node long, root long, links long"

@@ -9,9 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.llm.frames import attach, named, row_key, spare_name, text_or_empty
+from fraudlens.llm.frames import attach, named, row_key, text_or_empty
 from fraudlens.llm.words import WORD, single_spaced, words_of
 from fraudlens.operators.joins import lookup_join, salted_join
+from fraudlens.runtime import spare_name
 from fraudlens.sources.scratch import materialise, release_shuffles
 
 _SYMBOL = "[#*$%&|<>]"

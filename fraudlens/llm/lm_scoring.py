@@ -24,9 +24,10 @@ from fraudlens.functions.numeric import random_bits, total
 from fraudlens.llm import arrays
 from fraudlens.llm.attention import Network, context_windows
 from fraudlens.llm.bpe import Tokenizer
-from fraudlens.llm.frames import per_row, slices, spare_name, text_or_empty
+from fraudlens.llm.frames import per_row, slices, text_or_empty
 from fraudlens.llm.lexicon import Lexicon, Reading, count_words, most_frequent
 from fraudlens.operators.joins import salted_join
+from fraudlens.runtime import spare_name
 from fraudlens.sources.scratch import materialise, release_shuffles
 
 # The shares of the corpus at which the shards' weights are averaged.

@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.functions.numeric import look_up, random_bits, total
-from fraudlens.llm.frames import named, spare_name
+from fraudlens.llm.frames import named
 from fraudlens.llm.words import word_count
 from fraudlens.operators.joins import lookup_join
 from fraudlens.operators.ordering import with_rank
-from fraudlens.runtime import union_all
+from fraudlens.runtime import spare_name, union_all
 from fraudlens.sources.scratch import materialise
 
 _DRAW_BITS = 60

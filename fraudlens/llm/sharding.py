@@ -14,7 +14,7 @@ from itertools import count, cycle, islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.llm.frames import spare_name
+from fraudlens.runtime import spare_name
 
 DEFAULT_SLOTS = 65_537
 # Keeps the broadcast table below some 200 MB, and suits up to about 40,000 shards.

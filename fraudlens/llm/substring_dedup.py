@@ -17,16 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.llm import arrays
-from fraudlens.llm.frames import (
-    attach,
-    flat_map,
-    named,
-    per_row,
-    row_key,
-    spare_name,
-    text_or_empty,
-)
+from fraudlens.llm.frames import attach, flat_map, named, per_row, row_key, text_or_empty
 from fraudlens.llm.words import Words, extended, window_hashes
+from fraudlens.runtime import spare_name
 from fraudlens.sources.scratch import materialise, release_shuffles
 
 # A stretch is the text of one document from its word number `start` on.

@@ -26,20 +26,27 @@ _STEM_BYTES = range(3, 13)
 _SEPARATES = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
 _OFFENDING = "array<struct<start: int, end: int, sentence: string, score: double>>"
 
+# Fitting starts from these log odds of a plain sentence, and tries each cue at these hazards.
+_FIRST_BIAS = -9.0
+_TRIAL_HAZARDS = (0.3, 0.7, 1.5, 3.0)
+_VIEWS = 6
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """How the classifier is fitted.
 
     It learns from a sample of at most `max_documents` labelled documents, drawn by a hash of their
-    ids, and from the `max_cues` cues that lean most towards the toxic ones. `sparsity` is the price
-    of using a cue, which favours few cues that explain many documents.
+    ids, and from the `max_cues` cues that lean most towards the toxic ones. A cue is used if it adds
+    `cue_price` to the log likelihood, which favours few cues that explain many documents. Hiding
+    the share `dropout` of the sentences lets it also learn cues that others make redundant.
     """
 
     max_documents: int = 20_000
-    max_cues: int = 2_000
-    sparsity: float = 1.0
-    steps: int = 400
+    max_cues: int = 500
+    cue_price: float = 2.5
+    dropout: float = 0.6
+    steps: int = 40
     learning_rate: float = 0.1
     seed: int = 0
 
@@ -85,7 +92,7 @@ class _Sentences:
         self.spelling = distinct.indices.to_numpy()
         at, letters = arrays.bytes_of(pc.utf8_lower(distinct.dictionary.cast(pa.large_string())))
         sizes = np.diff(at)
-        counts = 1 + np.clip(sizes - _STEM_BYTES.start + 1, 0, len(_STEM_BYTES))
+        counts = 1 + np.clip(sizes - _STEM_BYTES.start, 0, len(_STEM_BYTES))
         word, nth = arrays.owners(counts), arrays.ranges(0, counts)
         # A word's first cue is the whole word, which differs from the same letters as a beginning.
         taken = np.where(nth == 0, sizes[word], _STEM_BYTES.start + nth - 1)
@@ -139,33 +146,67 @@ def _bags(cues: pd.Index, texts: pa.Array) -> dict:
     }
 
 
+class _Likelihood:
+    """How well sentence scores, combined by noisy-or, explain the labels of some bags.
+
+    It works with hazards, -log(1 - score), because a bag's hazard is the sum of its sentences'.
+    Each bag is seen in several views, each of which hides a random share of its sentences.
+    """
+
+    def __init__(self, bags: pa.Table, dropout: float, seed: int):
+        self.toxic = np.tile(bags["label"].to_numpy() == 1, _VIEWS)
+        self.sentences = np.tile(bags["sentences"].to_numpy(), _VIEWS)
+        used_in = arrays.owners(pc.list_value_length(bags["cue"]).to_numpy())
+        within = pc.list_flatten(bags["sentence"]).to_numpy()
+        sentence, places = pd.factorize(used_in << 32 | within)
+        shown = np.random.default_rng(seed).random((_VIEWS, len(places))) >= dropout
+        view, use = np.nonzero(shown[:, sentence])
+        self.cue = pc.list_flatten(bags["cue"]).to_numpy()[use]
+        self.sentence, places = pd.factorize((view * len(bags) + used_in[use]) << 32 | within[use])
+        self.bag = places >> 32
+
+    def _losses(self, bags: np.ndarray, hazards: np.ndarray) -> np.ndarray:
+        return np.where(self.toxic[bags], -np.log(-np.expm1(-hazards)), hazards)
+
+    def choose_cues(self, count: int, price: float) -> np.ndarray:
+        """First weights: the cue that explains most is added, until none is worth its `price`."""
+        pairs, uses = np.unique(self.bag[self.sentence] << 32 | self.cue, return_counts=True)
+        bag, cue = pairs >> 32, pairs & 0xFFFFFFFF
+        weights, hazards = np.zeros(count), self.sentences * np.logaddexp(0, _FIRST_BIAS)
+        while len(cue):
+            now = self._losses(bag, hazards[bag])
+            gains = [now - self._losses(bag, hazards[bag] + h * uses) for h in _TRIAL_HAZARDS]
+            by_cue = np.array([np.bincount(cue, gain, count) for gain in gains])
+            if by_cue.max() <= price * _VIEWS:
+                break
+            trial, best = np.unravel_index(by_cue.argmax(), by_cue.shape)
+            weights[best] = np.log(np.expm1(_TRIAL_HAZARDS[trial])) - _FIRST_BIAS
+            hazards[bag[cue == best]] += _TRIAL_HAZARDS[trial] * uses[cue == best]
+            bag, cue, uses = (each[cue != best] for each in (bag, cue, uses))
+        return weights
+
+    def gradient(self, weights: np.ndarray, bias: float) -> np.ndarray:
+        """The slope of the negative log likelihood along each weight, and then along the bias."""
+        bags, cued = len(self.toxic), len(self.bag)
+        hazards = np.logaddexp(0, bias + np.bincount(self.sentence, weights[self.cue], cued))
+        plain, others = np.logaddexp(0, bias), self.sentences - np.bincount(self.bag, None, bags)
+        summed = np.bincount(self.bag, hazards, bags) + others * plain
+        slopes = np.where(self.toxic, -1 / np.expm1(summed.clip(1e-12, 50)), 1.0)
+        blame = slopes[self.bag] * -np.expm1(-hazards)
+        along_bias = blame.sum() - slopes @ others * np.expm1(-plain)
+        return np.append(np.bincount(self.cue, blame[self.sentence], len(weights)), along_bias)
+
+
 def _fit(bags: pa.Table, cues: pd.Index, settings: ToxicitySettings) -> ToxicityModel:
-    """Maximise the noisy-or likelihood of the labels by Adam, with weights that stay positive."""
-    toxic, cue = bags["label"].to_numpy() == 1, pc.list_flatten(bags["cue"]).to_numpy()
-    used_in = arrays.owners(pc.list_value_length(bags["cue"]).to_numpy())
-    sentence, places = pd.factorize(used_in << 32 | pc.list_flatten(bags["sentence"]).to_numpy())
-    bag = places >> 32
-    without_cues = bags["sentences"].to_numpy() - np.bincount(bag, minlength=len(bags))
-
-    weights = np.append(np.zeros(len(cues)), -6.0)
-    mean, square = np.zeros_like(weights), 0.0
-    for step in range(1, settings.steps + 1):
-        # A sentence's hazard is -log(1 - score); a bag's is the sum over its sentences.
-        hazard = np.logaddexp(0, weights[-1] + np.bincount(sentence, weights[cue], len(bag)))
-        plain = np.logaddexp(0, weights[-1])
-        summed = np.bincount(bag, hazard, len(bags)) + without_cues * plain
-        slope = np.where(toxic, -1 / np.expm1(summed.clip(1e-12, 50)), 1.0)
-        blame = slope[bag] * -np.expm1(-hazard)
-        gradient = np.append(
-            np.bincount(cue, blame[sentence], len(cues)) + settings.sparsity / (1 + weights[:-1]),
-            blame.sum() - slope @ without_cues * np.expm1(-plain),
-        )
-        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
-        scale = np.sqrt(square / (1 - 0.99**step)) + 1
-        weights -= settings.learning_rate * mean / (1 - 0.9**step) / scale
-        weights[:-1] = np.maximum(weights[:-1], 0)
-    used = weights[:-1] > 0
-    return ToxicityModel(cues[used], weights[:-1][used], float(weights[-1]))
+    """Choose a few cues greedily, then fit their weights and the bias together by AdaGrad."""
+    likelihood = _Likelihood(bags, settings.dropout, settings.seed)
+    weights = np.append(likelihood.choose_cues(len(cues), settings.cue_price), _FIRST_BIAS)
+    chosen, squares = weights != 0, np.ones_like(weights)
+    for _ in range(settings.steps):
+        gradient = likelihood.gradient(weights[:-1], weights[-1]) * chosen
+        squares += gradient**2
+        weights -= settings.learning_rate * gradient / np.sqrt(squares)
+    return ToxicityModel(cues[chosen[:-1]], weights[:-1][chosen[:-1]], float(weights[-1]))
 
 
 def train_toxicity(
