@@ -14,18 +14,20 @@ from fraudlens.functions.rules import FraudRules
 from fraudlens.ml.classifiers import CLASSIFIERS
 from fraudlens.ml.descent import GradientDescent
 from fraudlens.ml.models import DEFAULT_THRESHOLD
+from fraudlens.ml.preprocessing import Features
 from fraudlens.ml.store import load_model
-from fraudlens.operators.enrichment import enrich
+from fraudlens.operators.enrichment import enrich, with_vehicles
 from fraudlens.operators.slices import SLICE_ROWS, Request
 from fraudlens.plans import dashboard, incremental, reloading, scoring, spend_table, training
 from fraudlens.plans.full_run import run_from_delivery
+from fraudlens.plans.monthly_models import retrain_by_month
 from fraudlens.queries import all_queries
-from fraudlens.schema import FEED_DDL, MERCHANTS, STORED_TABLES, TXNS, ColumnRules
-from fraudlens.sources.csv_files import read_csv_lines, read_delivery
+from fraudlens.schema import FEED_DDL, MERCHANTS, STORED_TABLES, TXNS, VEHICLES, ColumnRules
+from fraudlens.sources.csv_files import WITH_FREE_TEXT, read_csv_lines, read_delivery
 from fraudlens.sources.database import Database, publish
 from fraudlens.sources.warehouse import Warehouse
 from fraudlens.streaming import monitors, payments
-from fraudlens.streaming.feed import Feed
+from fraudlens.streaming.feed import Feed, with_arrivals
 from fraudlens.streaming.ingest import ingest
 from fraudlens.streaming.sinks import wait_for
 
@@ -46,7 +48,20 @@ def _rules(options: Namespace) -> ColumnRules:
 
 
 def _payments(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-    return warehouse.table(TXNS.name), warehouse.table(MERCHANTS.name)
+    return warehouse.history.rows(), warehouse.table(MERCHANTS.name)
+
+
+def _training_view(options: Namespace, warehouse: Warehouse) -> tuple[DataFrame, Features]:
+    """The view, with the vehicles' columns if the chosen features need them."""
+    txns, merchants = _payments(warehouse)
+    view, features = enrich(txns, merchants), Features(options.numeric, options.categorical)
+    if not set(features.columns) <= set(view.columns):
+        view = with_vehicles(view, warehouse.table(VEHICLES.name), profile=txns)
+    return view, features
+
+
+def _landed(warehouse: Warehouse, feed: str) -> DataFrame:
+    return warehouse.spark.read.schema(FEED_DDL).parquet(feed)
 
 
 def _show(result: DataFrame, rows: int = 20) -> None:
@@ -61,13 +76,14 @@ def _create_schema(options: Namespace) -> None:
 def _load(options: Namespace) -> int:
     """Load a folder with vehicles.csv, merchants.csv and transactions.csv."""
     warehouse, rules = _warehouse(options), _rules(options)
+    multi_line = STORED_TABLES if options.multi_line else WITH_FREE_TEXT
     if options.mode == "strict":
-        report = reloading.reload_strictly(options.folder, warehouse, rules)
+        report = reloading.reload_strictly(options.folder, warehouse, rules, multi_line)
         _show(report)
         return 0 if report.first().accepted else 1
 
     reloading.create_schema(warehouse)
-    delivery = read_delivery(warehouse.spark, options.folder)
+    delivery = read_delivery(warehouse.spark, options.folder, multi_line)
     if options.mode == "quarantine":
         reloading.reload_with_quarantine(delivery, warehouse, rules)
     elif options.mode == "append":
@@ -103,7 +119,7 @@ def _publish(options: Namespace) -> None:
 
 def _train(options: Namespace) -> None:
     """Train a model, evaluate it on held-out rows and optionally save it."""
-    view = enrich(*_payments(_warehouse(options)))
+    view, features = _training_view(options, _warehouse(options))
     settings = {"verbose": options.verbose} if options.model == GradientDescent.name else {}
     training.train(
         view,
@@ -112,6 +128,7 @@ def _train(options: Namespace) -> None:
         options.threshold,
         options.seed,
         options.save,
+        features=features,
         **settings,
     )
 
@@ -120,16 +137,29 @@ def _compare(options: Namespace) -> None:
     """Train several models on one split and show their held-out metrics."""
     warehouse = _warehouse(options)
     split = {"test_size": options.test_size, "threshold": options.threshold, "seed": options.seed}
-    _show(training.compare(enrich(*_payments(warehouse)), options.models, warehouse, **split))
+    view, features = _training_view(options, warehouse)
+    _show(training.compare(view, options.models, warehouse, features=features, **split))
+
+
+def _retrain_monthly(options: Namespace) -> None:
+    """Fit and save a model for each month on all earlier months, and show how each one did."""
+    view, features = _training_view(options, _warehouse(options))
+    run = retrain_by_month(view, options.model_folder, features, options.threshold)
+    _show(run.metrics.drop("report").orderBy("month", ascending=False))
 
 
 def _score(options: Namespace) -> None:
     """Score the transactions that have no score yet."""
     warehouse = _warehouse(options)
     model = load_model(warehouse.spark, options.model_folder)
-    arguments = (*_payments(warehouse), model, warehouse, options.threshold)
+    txns, merchants = warehouse.table(TXNS.name), warehouse.table(MERCHANTS.name)
+    if options.feed:
+        txns = with_arrivals(txns, _landed(warehouse, options.feed))
+    arguments = (txns, merchants, model, warehouse, options.threshold)
     if options.replace:
         _show(scoring.rescore(*arguments).groupBy("change").count())
+    elif options.corrected:
+        _show(scoring.refresh_scores(*arguments).groupBy("action").count())
     else:
         scoring.score_new(*arguments)
         runs = warehouse.table(scoring.SCORES).groupBy("run_no", "model_name").count()
@@ -152,7 +182,7 @@ def _daily_spend(options: Namespace) -> None:
     if not (options.feed and warehouse.exists(spend_table.DAILY_SPEND)):
         spend_table.build_spend_table(*_payments(warehouse), warehouse)
     if options.feed:
-        feed = warehouse.spark.read.schema(FEED_DDL).parquet(options.feed)
+        feed = _landed(warehouse, options.feed)
         spend_table.refresh_spend_table(feed, *_payments(warehouse), warehouse)
     _show(warehouse.table(spend_table.DAILY_SPEND).orderBy("date", ascending=False))
 
@@ -172,7 +202,7 @@ def _stream(options: Namespace) -> None:
     if options.job in _SCORING_STREAMS and not options.model_folder:
         raise SystemExit(f"The job {options.job} needs --model-folder")
     warehouse = _warehouse(options)
-    feed = Feed(warehouse.spark, options.feed, options.every)
+    feed = Feed(warehouse.spark, options.feed, options.every, history=warehouse.table(TXNS.name))
     inputs = (feed, warehouse.table(MERCHANTS.name), warehouse)
     model = load_model(warehouse.spark, options.model_folder) if options.model_folder else None
     jobs = {
@@ -209,7 +239,8 @@ def _list_queries(_: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
-    stored, checked, deciding, splitting = (ArgumentParser(add_help=False) for _ in range(4))
+    shared = (ArgumentParser(add_help=False) for _ in range(5))
+    stored, checked, deciding, splitting, learning = shared
     stored.add_argument("--namespace", default="payments", help="the catalog namespace")
     stored.add_argument("--root", help="the folder for its tables (default: Spark's warehouse)")
     checked.add_argument("--load-date", type=date.fromisoformat, default=date.today())
@@ -218,6 +249,8 @@ def _parser() -> ArgumentParser:
     deciding.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD)
     splitting.add_argument("--test-size", type=float, default=0.25)
     splitting.add_argument("--seed", type=int, default=123)
+    learning.add_argument("--numeric", nargs="*", default=Features.numeric, metavar="NAME")
+    learning.add_argument("--categorical", nargs="*", default=Features.categorical, metavar="NAME")
 
     parser = ArgumentParser(prog="fraudlens", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -233,6 +266,7 @@ def _parser() -> ArgumentParser:
     add = command("load", _load, stored, checked)
     add("folder")
     add("--mode", choices=["strict", "quarantine", "append", "merge"], default="strict")
+    add("--multi-line", action="store_true", help="allow line breaks inside transactions' fields")
 
     add = command("append-files", _append_files, stored, checked)
     add("folder", help="CSV files whose names sort in order of arrival")
@@ -245,17 +279,22 @@ def _parser() -> ArgumentParser:
     add("--schema", default=Database.namespace, help="the schema in that database")
     add("--user", help=f"its password is taken from {PASSWORD_VARIABLE}")
 
-    add = command("train", _train, stored, splitting, deciding)
+    add = command("train", _train, stored, splitting, deciding, learning)
     add("--model", choices=CLASSIFIERS, default="logreg")
     add("--save", metavar="MODEL_FOLDER")
     add("--verbose", action="store_true", help="log the loss of gradient descent as it runs")
 
-    add = command("compare", _compare, stored, splitting, deciding)
+    add = command("compare", _compare, stored, splitting, deciding, learning)
     add("models", nargs="+", choices=CLASSIFIERS)
 
+    add = command("retrain-monthly", _retrain_monthly, stored, deciding, learning)
+    add("model_folder")
+
     add = command("score", _score, stored, deciding)
     add("model_folder")
     add("--replace", action="store_true", help="score everything anew and count changed decisions")
+    add("--corrected", action="store_true", help="also score anew what a merge has changed")
+    add("--feed", help="Parquet files of further payments to score, which are not stored")
 
     add = command("dashboard", _dashboard, stored, deciding)
     add("model_folder")

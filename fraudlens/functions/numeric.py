@@ -33,7 +33,7 @@ def total_money(amounts: Column | str) -> Column:
     return total(amounts).cast(MONEY_TOTAL)
 
 
-def look_up(numbers: Mapping[str, float], column: str) -> Column:
+def look_up(numbers: Mapping[str, float], column: Column | str) -> Column:
     """The number for the text in `column`; null for any other text."""
     if not numbers:
         return F.lit(None)

@@ -6,12 +6,12 @@ from typing import Any, ClassVar, Protocol
 
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.ml.descent import GradientDescent
 from fraudlens.ml.models import FraudModel, LogisticModel, TreeModel
-from fraudlens.ml.preprocessing import BIAS, Term, balanced_weights, feature_vector, for_fitting
+from fraudlens.ml.preprocessing import BIAS, ClassSizes, Term, feature_vector, for_fitting
 
 # Fraud sits in the tails of amount and distance, which MLlib's default of 32 bins would blur.
 _TREE_BINS = 128
@@ -22,28 +22,28 @@ class Classifier(Protocol):
 
     name: ClassVar[str]
 
-    def fit(self, frame: DataFrame, terms: Sequence[Term]) -> FraudModel:
-        """Fit on the features and the 0/1 `label` of `frame`, preprocessed by `terms`."""
+    def fit(self, frame: DataFrame, terms: Sequence[Term], sizes: ClassSizes) -> FraudModel:
+        """Fit on the features and 0/1 `label` of `frame`, given its `fit_preprocessing`."""
 
 
-def _classes(frame: DataFrame) -> list[Row]:
-    """The `row_count` and balancing `weight` of ordinary payments and then of frauds."""
-    classes = sorted(balanced_weights(frame).collect())
-    if len(classes) < 2:
+def _instances(frame: DataFrame, terms: Sequence[Term], sizes: ClassSizes) -> DataFrame:
+    """`frame` as the `features`, `label` and class-balancing `weight` that MLlib expects."""
+    if len(sizes) < 2:
         raise ValueError("Training needs both fraud and ordinary payments")
-    return classes
-
-
-def _instances(frame: DataFrame, terms: Sequence[Term], classes: Sequence[Row]) -> DataFrame:
-    """`frame` as the `features`, `label` and `weight` that MLlib expects."""
-    ordinary, fraud = classes
-    weight = F.when(F.col("label") == 1, fraud.weight).otherwise(ordinary.weight)
+    even_share = sum(sizes.values()) / 2
+    weight = F.when(F.col("label") == 1, even_share / sizes[1]).otherwise(even_share / sizes[0])
     return frame.select(feature_vector(terms).alias("features"), "label", weight.alias("weight"))
 
 
-def _fit_trees(name: str, trees: Estimator, frame: DataFrame, terms: Sequence[Term]) -> TreeModel:
-    rows = _instances(for_fitting(frame), terms, _classes(frame))
-    return TreeModel(name, tuple(terms), Pipeline(stages=[trees]).fit(rows))
+def _fit_trees(
+    kind: "RandomForest | BoostedTrees",
+    trees: Estimator,
+    frame: DataFrame,
+    terms: Sequence[Term],
+    sizes: ClassSizes,
+) -> TreeModel:
+    rows = _instances(for_fitting(frame, sum(sizes.values()), kind.partitions), terms, sizes)
+    return TreeModel(kind.name, tuple(terms), Pipeline(stages=[trees]).fit(rows))
 
 
 @dataclass(frozen=True)
@@ -61,31 +61,32 @@ class BalancedLogistic:
     max_iterations: int = 1000
     tolerance: float = 1e-7
 
-    def fit(self, frame: DataFrame, terms: Sequence[Term]) -> LogisticModel:
-        classes = _classes(frame)
+    def fit(self, frame: DataFrame, terms: Sequence[Term], sizes: ClassSizes) -> LogisticModel:
+        instances = _instances(frame, terms, sizes)
         # MLlib averages the loss, and by default it rescales the penalty of each feature.
         fitted = LogisticRegression(
             weightCol="weight",
-            regParam=self.penalty / sum(each.row_count for each in classes),
+            regParam=self.penalty / sum(sizes.values()),
             standardization=False,
             maxIter=self.max_iterations,
             tol=self.tolerance,
-        ).fit(_instances(frame, terms, classes))
+        ).fit(instances)
         weights = (*fitted.coefficients.toArray().tolist(), fitted.intercept)
         return LogisticModel(self.name, (*terms, BIAS), weights)
 
 
 @dataclass(frozen=True)
 class RandomForest:
-    """A random forest with balanced class weights."""
+    """A random forest with balanced class weights. `partitions` is as in `for_fitting`."""
 
     name: ClassVar[str] = "random_forest"
 
     seed: int = 123
     trees: int = 30
     depth: int = 6
+    partitions: int | None = None
 
-    def fit(self, frame: DataFrame, terms: Sequence[Term]) -> TreeModel:
+    def fit(self, frame: DataFrame, terms: Sequence[Term], sizes: ClassSizes) -> TreeModel:
         forest = RandomForestClassifier(
             weightCol="weight",
             numTrees=self.trees,
@@ -93,12 +94,12 @@ class RandomForest:
             maxBins=_TREE_BINS,
             seed=self.seed,
         )
-        return _fit_trees(self.name, forest, frame, terms)
+        return _fit_trees(self, forest, frame, terms, sizes)
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Gradient-boosted trees with balanced class weights."""
+    """Gradient-boosted trees with balanced class weights. `partitions` is as in `for_fitting`."""
 
     name: ClassVar[str] = "boosted_trees"
 
@@ -106,8 +107,9 @@ class BoostedTrees:
     trees: int = 12
     depth: int = 4
     learning_rate: float = 0.2
+    partitions: int | None = None
 
-    def fit(self, frame: DataFrame, terms: Sequence[Term]) -> TreeModel:
+    def fit(self, frame: DataFrame, terms: Sequence[Term], sizes: ClassSizes) -> TreeModel:
         boosting = GBTClassifier(
             weightCol="weight",
             maxIter=self.trees,
@@ -116,7 +118,7 @@ class BoostedTrees:
             maxBins=_TREE_BINS,
             seed=self.seed,
         )
-        return _fit_trees(self.name, boosting, frame, terms)
+        return _fit_trees(self, boosting, frame, terms, sizes)
 
 
 CLASSIFIERS = {

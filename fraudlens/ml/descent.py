@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.ml.loss_surface import measure_surface
 from fraudlens.ml.models import LogisticModel
-from fraudlens.ml.preprocessing import BIAS, Term, for_fitting
+from fraudlens.ml.preprocessing import BIAS, ClassSizes, Term, for_fitting
 
 logger = logging.getLogger(__name__)
 
@@ -82,12 +82,12 @@ class GradientDescent:
     tolerance: float = 1e-6
     verbose: bool = False
 
-    def fit(self, frame: DataFrame, terms: Sequence[Term]) -> LogisticModel:
+    def fit(self, frame: DataFrame, terms: Sequence[Term], sizes: ClassSizes) -> LogisticModel:
         """Descend from small random weights."""
         inputs = (*terms, BIAS)
         draws = np.random.default_rng(self.seed).normal(0.0, 0.01, len(inputs))
         progress = Progress(tuple(draws.tolist()))
-        for epochs in self.passes(frame, inputs, progress):
+        for epochs in self.passes(frame, inputs, progress, sum(sizes.values())):
             progress = epochs[-1]
         return LogisticModel(self.name, inputs, progress.weights)
 
@@ -95,11 +95,11 @@ class GradientDescent:
         return progress.converged or progress.epochs_run >= self.epochs
 
     def passes(
-        self, frame: DataFrame, inputs: Sequence[Term], progress: Progress
+        self, frame: DataFrame, inputs: Sequence[Term], progress: Progress, row_count: int = 0
     ) -> Iterator[list[Progress]]:
         """Carry on from `progress`, yielding after each pass the epochs that it completed."""
         values = [term.value().alias(f"x{i}") for i, term in enumerate(inputs)]
-        rows = for_fitting(frame).persist()
+        rows = for_fitting(frame, row_count or frame.count()).persist()
         design = rows.select(*values, F.col("label").cast("double"))
         forecast, reach, moved = np.array([progress.weights]), _MAX_FORECAST, math.inf
         try:

@@ -1,6 +1,7 @@
 """Fitted models, each together with its preprocessing, and scoring with them."""
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.functions.numeric import look_up, sigmoid
-from fraudlens.ml.preprocessing import CATEGORICAL_FEATURES, Term, feature_vector
+from fraudlens.ml.preprocessing import Term, feature_vector, usable
 from fraudlens.operators.enrichment import scorable
 
 DEFAULT_THRESHOLD = 0.5
@@ -31,13 +32,14 @@ class LogisticModel:
         """
         pairs = sorted(zip(self.terms, self.weights, strict=True), key=lambda pair: pair[0].name)
         log_odds = F.lit(math.fsum(w * t.resting_value for t, w in pairs if not t.is_numeric))
+        effects = defaultdict(dict)
         for term, weight in pairs:
             if term.is_numeric:
                 log_odds += term.value() * weight
-        for feature in CATEGORICAL_FEATURES:
-            effects = {term.level_of(feature): weight / term.scale for term, weight in pairs}
-            effects.pop(None, None)
-            log_odds += F.coalesce(look_up(effects, feature), F.lit(0.0))
+            elif term.feature:
+                effects[term.feature][term.level] = weight / term.scale
+        for feature, by_level in effects.items():
+            log_odds += F.coalesce(look_up(by_level, F.col(feature).cast("string")), F.lit(0.0))
         return sigmoid(log_odds)
 
     def with_proba(self, rows: DataFrame) -> DataFrame:
@@ -67,7 +69,8 @@ def with_pred(scored: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFr
 
 def score(view: DataFrame, model: FraudModel, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The scorable rows of a view, batch or streaming, with `proba` and `pred`."""
-    return with_pred(model.with_proba(scorable(view)), threshold)
+    rows = usable(view, [term.feature for term in model.terms if term.is_numeric])
+    return with_pred(model.with_proba(rows), threshold)
 
 
 def score_with_each(view: DataFrame, models: Sequence[LogisticModel]) -> DataFrame:

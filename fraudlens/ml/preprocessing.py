@@ -4,46 +4,79 @@ Fitted preprocessing is a tuple of `Term`s. Each is a plain column expression, s
 needs no vectors, no UDF and no shuffle, in batch or on a stream.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 from typing import TypeVar
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fraudlens.functions.numeric import is_finite
 from fraudlens.operators.enrichment import scorable
-from fraudlens.runtime import scans_in_one_wave, together
 
-# The model inputs, in the order of the feature vector.
-NUMERIC_FEATURES = ("log_amount", "hour", "dow", "geo_delta")
-CATEGORICAL_FEATURES = ("channel", "category")
-
-MAX_LEVEL_COMBINATIONS = 10_000
+_FEWEST_PARTITIONS = 8
+_ROWS_PER_PARTITION = 1_000_000
 
 Number = TypeVar("Number", float, Column)
 
+# The number of rows of each label that occurs.
+ClassSizes = dict[int, int]
+
+
+@dataclass(frozen=True)
+class Features:
+    """The columns that a model reads, in the order of its feature vector.
+
+    Every level becomes a term of the model. `max_levels` bounds their number over all columns, so
+    that a key chosen by mistake is refused and not collected.
+    """
+
+    numeric: Sequence[str] = ("log_amount", "hour", "dow", "geo_delta")
+    categorical: Sequence[str] = ("channel", "category")
+    max_levels: int = 100_000
+
+    def __post_init__(self) -> None:
+        names = [*self.columns, "txn_id", "label", "is_fraud", "bias"]
+        if not self.columns or len(set(names)) < len(names):
+            raise ValueError(f"Features must be distinct, and not key or label: {self.columns}")
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return (*self.numeric, *self.categorical)
+
+
+STANDARD_FEATURES = Features()
+
 
 @dataclass(frozen=True)
 class Term:
     """One input of a model, scaled as `(x - mean) / scale`.
 
-    `name` is a numeric feature, 'channel=LEVEL' or 'category=LEVEL' (x is 1 on an exact match,
-    else 0) or 'bias' (x is 1). For any other name x is 0.
+    `name` is the numeric `feature` itself, 'FEATURE=LEVEL' (x is 1 on an exact match, else 0) or
+    'bias' (x is 1). The standard features need not be given; for any other name without one x is 0.
     """
 
     name: str
     mean: float = 0.0
     scale: float = 1.0
+    feature: str | None = None
+
+    def __post_init__(self) -> None:
+        column, has_level, _ = self.name.partition("=")
+        standard = STANDARD_FEATURES.categorical if has_level else STANDARD_FEATURES.numeric
+        if self.feature is None and column in standard:
+            object.__setattr__(self, "feature", column)
 
     @property
     def is_numeric(self) -> bool:
-        return self.name in NUMERIC_FEATURES
+        return self.name == self.feature
 
-    def level_of(self, feature: str) -> str | None:
-        """The level of `feature` that this term indicates, if any."""
-        prefix = f"{feature}="
-        return self.name.removeprefix(prefix) if self.name.startswith(prefix) else None
+    @property
+    def level(self) -> str | None:
+        """The level of its feature that this term indicates, if any."""
+        return self.name[len(self.feature) + 1 :] if self.feature and not self.is_numeric else None
 
     def scaled(self, x: Number) -> Number:
         return (x - self.mean) / self.scale
@@ -56,12 +89,11 @@ class Term:
     def value(self) -> Column:
         """The scaled input."""
         if self.is_numeric:
-            return self.scaled(F.col(self.name))
-        for feature in CATEGORICAL_FEATURES:
-            if (level := self.level_of(feature)) is not None:
-                has_level = F.col(feature) == level
-                return F.when(has_level, self.scaled(1.0)).otherwise(self.resting_value)
-        return F.lit(self.resting_value)
+            return self.scaled(F.col(self.feature))
+        if self.level is None:
+            return F.lit(self.resting_value)
+        has_level = F.col(self.feature).cast("string") == self.level
+        return F.when(has_level, self.scaled(1.0)).otherwise(self.resting_value)
 
 
 BIAS = Term("bias")
@@ -72,62 +104,96 @@ def with_label(view: DataFrame) -> DataFrame:
     return view.withColumn("label", F.col("is_fraud").cast("int"))
 
 
-def model_inputs(view: DataFrame) -> DataFrame:
-    """The key, the six features and the label of every scorable row of the view."""
-    features = (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
-    return with_label(scorable(view)).select("txn_id", *features, "label")
+def usable(view: DataFrame, numeric: Iterable[str]) -> DataFrame:
+    """The scorable rows of the view in which any further `numeric` features are finite too."""
+    rows = scorable(view)
+    for feature in numeric:
+        if feature not in STANDARD_FEATURES.numeric:
+            rows = rows.where(is_finite(F.col(feature)))
+    return rows
 
 
-def for_fitting(frame: DataFrame) -> DataFrame:
-    """Features and label alone, on every core even if they come from a few small files."""
-    rows = frame.select(*NUMERIC_FEATURES, *CATEGORICAL_FEATURES, "label")
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if scans_in_one_wave(rows) else rows
+def model_inputs(
+    view: DataFrame, features: Features = STANDARD_FEATURES, *keep: Column
+) -> DataFrame:
+    """The key, the features and the label of every usable row of the view."""
+    rows = with_label(usable(view, features.numeric))
+    return rows.select("txn_id", *features.columns, "label", *keep)
 
 
-def scaling_statistics(frame: DataFrame) -> DataFrame:
-    """Each numeric feature's mean and population deviation, which is 1 for a constant feature."""
+def for_fitting(frame: DataFrame, rows: int, partitions: int | None = None) -> DataFrame:
+    """The `rows` rows of `frame` in a layout that follows from their keys alone.
+
+    Random draws follow the layout, so a seed then fixes the model however the input is stored and
+    whatever the cluster. By default there is a partition for each million rows, and at least 8.
+    """
+    partitions = partitions or max(math.ceil(rows / _ROWS_PER_PARTITION), _FEWEST_PARTITIONS)
+    return frame.repartition(partitions, "txn_id").sortWithinPartitions("txn_id").drop("txn_id")
+
+
+def _statistics(numeric: Sequence[str]) -> Column:
+    """Aggregate: each feature's mean and population deviation, which is 1 for a constant one."""
     statistics = [
         F.struct(
             F.lit(feature).alias("feature"),
             F.count("*").alias("row_count"),
-            F.avg(feature).alias("mean"),
+            F.avg(F.col(feature).cast("double")).alias("mean"),
             # Merging partial deviations can leave a tiny residue, so constancy is tested exactly.
             F.when(F.min(feature) == F.max(feature), 1.0)
             .otherwise(F.stddev_pop(feature))
             .alias("scale"),
         )
-        for feature in NUMERIC_FEATURES
+        for feature in numeric
     ]
-    fitted = frame.agg(F.array(*statistics).alias("statistics"))
+    fields = "feature string, row_count bigint, mean double, scale double"
+    return F.array(*statistics).cast(f"array<struct<{fields}>>").alias("statistics")
+
+
+def scaling_statistics(frame: DataFrame, features: Features = STANDARD_FEATURES) -> DataFrame:
+    """The `row_count`, `mean` and `scale` of each numeric `feature`."""
+    fitted = frame.agg(_statistics(features.numeric))
     return fitted.select(F.inline("statistics")).where("row_count > 0")
 
 
-def fit_scaling(frame: DataFrame) -> tuple[Term, ...]:
-    """One standardised term for each numeric feature."""
-    fitted = {row.feature: (row.mean, row.scale) for row in scaling_statistics(frame).collect()}
-    return tuple(Term(feature, *fitted.get(feature, ())) for feature in NUMERIC_FEATURES)
+def fit_preprocessing(
+    frame: DataFrame, features: Features = STANDARD_FEATURES
+) -> tuple[tuple[Term, ...], ClassSizes]:
+    """In one scan: the terms, scaled numbers and then sorted indicators, and the class sizes."""
+    levels = {f"_level{i}": F.col(c).cast("string") for i, c in enumerate(features.categorical)}
+    keys = ["label", *levels]
+    groups = frame.withColumns(levels).groupingSets([[], *([key] for key in keys)], *keys)
+    whole = (F.grouping_id() == 2 ** len(keys) - 1).alias("whole")
+    totals = groups.agg(whole, F.count("*").alias("size"), _statistics(features.numeric))
+    # Each column may also have a group of nulls, beside the two classes and the whole.
+    found = totals.limit(features.max_levels + len(keys) + 4).toArrow().to_pylist()
+    indicators = [
+        Term(f"{feature}={level}", feature=feature)
+        for feature, key in zip(features.categorical, levels)
+        for level in sorted({row[key] for row in found} - {None})
+    ]
+    if len(indicators) > features.max_levels:
+        raise ValueError(f"The levels of {features.categorical} exceed max_levels")
+    overall = [each for row in found if row["whole"] for each in row["statistics"]]
+    scaling = {each["feature"]: (each["mean"], each["scale"]) for each in overall}
+    numbers = [Term(name, *scaling.get(name, ()), feature=name) for name in features.numeric]
+    sizes = {row["label"]: row["size"] for row in found if row["label"] is not None}
+    return (*numbers, *indicators), sizes
 
 
-def fit_levels(frame: DataFrame) -> dict[str, tuple[Term, ...]]:
-    """For each categorical feature, one indicator for every level seen, in sorted order."""
-    combinations = frame.select(*CATEGORICAL_FEATURES).distinct().take(MAX_LEVEL_COMBINATIONS + 1)
-    if len(combinations) > MAX_LEVEL_COMBINATIONS:
-        raise ValueError(f"{CATEGORICAL_FEATURES} have too many levels to encode as indicators")
-    return {
-        feature: tuple(
-            Term(f"{feature}={level}")
-            for level in sorted({row[feature] for row in combinations} - {None})
-        )
-        for feature in CATEGORICAL_FEATURES
-    }
+def fit_terms(frame: DataFrame, features: Features = STANDARD_FEATURES) -> tuple[Term, ...]:
+    """The terms of `fit_preprocessing` alone, which need no label. There is no bias term."""
+    return fit_preprocessing(frame.withColumn("label", F.lit(0)), features)[0]
 
 
-def fit_terms(frame: DataFrame) -> tuple[Term, ...]:
-    """The whole preprocessing: scaled numbers, then indicators. There is no bias term."""
-    spark = frame.sparkSession
-    scaling, levels = together(spark, lambda: fit_scaling(frame), lambda: fit_levels(frame))
-    return sum(levels.values(), scaling)
+def fit_scaling(frame: DataFrame, features: Features = STANDARD_FEATURES) -> tuple[Term, ...]:
+    """One standardised term for each numeric feature."""
+    return fit_terms(frame, replace(features, categorical=()))
+
+
+def fit_levels(frame: DataFrame, features: Features = STANDARD_FEATURES) -> dict[str, list[Term]]:
+    """For each categorical feature, one indicator for every level seen, in sorted order."""
+    terms = fit_terms(frame, replace(features, numeric=()))
+    return {name: [term for term in terms if term.feature == name] for name in features.categorical}
 
 
 def feature_array(terms: Sequence[Term]) -> Column:

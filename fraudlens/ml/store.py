@@ -1,7 +1,8 @@
 """Saved models: tables of terms, and folders that hold one model in successive versions.
 
 A logistic model is nothing but its rows in a table of terms (`model_name`, `term`, `mean`,
-`scale`, `weight`), so any SQL engine can apply it. A tree model adds MLlib's own files.
+`scale`, `weight`), so any SQL engine can apply it. Terms of other than the standard features also
+name their `feature`. A tree model adds MLlib's own files.
 """
 
 from itertools import groupby
@@ -17,13 +18,11 @@ from fraudlens.schema import MODEL_TERMS_DDL
 from fraudlens.sources.filesystem import Location
 from fraudlens.sources.versions import current_version, new_version
 
-MAX_TERMS = 100_000
-
-_SAVED_DDL = f"{MODEL_TERMS_DDL}, position int"
+_SAVED_DDL = f"{MODEL_TERMS_DDL}, feature string, position int"
 
 
 def _terms_of(rows: list[Row]) -> tuple[Term, ...]:
-    return tuple(Term(row.term, row.mean, row.scale) for row in rows)
+    return tuple(Term(row.term, row.mean, row.scale, row.asDict().get("feature")) for row in rows)
 
 
 def _logistic_model(rows: list[Row]) -> LogisticModel:
@@ -31,10 +30,9 @@ def _logistic_model(rows: list[Row]) -> LogisticModel:
 
 
 def read_models(terms: DataFrame) -> list[LogisticModel]:
-    """Every model in a table of terms, ordered by name."""
-    rows = terms.select("model_name", "term", "mean", "scale", "weight").take(MAX_TERMS + 1)
-    if len(rows) > MAX_TERMS:
-        raise ValueError(f"More than {MAX_TERMS} model terms; select the models to load")
+    """Every model in a table of terms, ordered by name. Filter the table to load only some."""
+    named = [name for name in terms.columns if name == "feature"]
+    rows = terms.select("model_name", "term", "mean", "scale", "weight", *named).collect()
     by_model = groupby(sorted(set(rows)), key=lambda row: row.model_name)
     return [_logistic_model(list(model_rows)) for _, model_rows in by_model]
 
@@ -51,7 +49,7 @@ def terms_table(spark: SparkSession, model: FraudModel) -> DataFrame:
     """A model as a table of terms, with each one's `position`. Tree models have no weights."""
     weights = model.weights if isinstance(model, LogisticModel) else [None] * len(model.terms)
     rows = [
-        (model.name, term.name, term.mean, term.scale, weight, position)
+        (model.name, term.name, term.mean, term.scale, weight, term.feature, position)
         for position, (term, weight) in enumerate(zip(model.terms, weights))
     ]
     return small_frame(spark, rows, _SAVED_DDL).coalesce(1)

@@ -83,9 +83,14 @@ def check_records(records: DataFrame, stored: Tables, rules: ColumnRules) -> Dat
 
 
 def judge_files(lines: DataFrame, checked: DataFrame) -> DataFrame:
-    """One row for each file. It is accepted if none of its `checked` records has a fault."""
-    every_file = lines.select("file_id").unionByName(checked, allowMissingColumns=True)
+    """One row for each file. It is accepted if none of its `checked` records has a fault.
+
+    `file_key` adds a digest of the content to the id, and so tells apart files of the same name.
+    """
+    digests = lines.select("file_id", F.xxhash64("line_no", "line").alias("digest"))
+    every_file = digests.unionByName(checked, allowMissingColumns=True)
     files = every_file.groupBy("file_id").agg(
+        F.concat_ws("#", "file_id", F.hex(F.bit_xor("digest"))).alias("file_key"),
         F.count("line_no").alias("records"),
         F.count_if(~is_sound()).alias("bad_records"),
         F.min(F.when(~is_sound(), F.col("line_no"))).alias("first_bad_line"),

@@ -38,11 +38,31 @@ DISPLAY_COLUMNS = (*JOINED_COLUMNS, *FEATURE_SQL)
 VIEW_COLUMNS = (*DISPLAY_COLUMNS, "is_fraud")
 
 
+def add_basic_features(rows: DataFrame) -> DataFrame:
+    """Add, or compute anew, `log_amount` and `geo_delta`, which need no time. No row is dropped."""
+    names = ("log_amount", "geo_delta")
+    return rows.withColumns({name: F.expr(FEATURE_SQL[name]) for name in names})
+
+
 def add_features(rows: DataFrame) -> DataFrame:
     """Add, or compute anew, the four features from time, amount and both pairs of coordinates."""
     return rows.withColumns({name: F.expr(sql) for name, sql in FEATURE_SQL.items()})
 
 
+def with_merchants(
+    txns: DataFrame, merchants: DataFrame, how: str = "inner", profile: DataFrame | None = None
+) -> DataFrame:
+    """`txns` joined to their merchants, with the two pairs of coordinates named apart."""
+    paid = txns.withColumnsRenamed({"latitude": "t_lat", "longitude": "t_lon"})
+    places = merchants.withColumnsRenamed({"latitude": "m_lat", "longitude": "m_lon"})
+    return lookup_join(paid, places, "merchant_id", how, profile=profile)
+
+
+def with_vehicles(view: DataFrame, vehicles: DataFrame, profile: DataFrame) -> DataFrame:
+    """The view with each row's `make`, `model` and `model_year`, as further features."""
+    return lookup_join(view, vehicles, "vehicle_id", profile=profile)
+
+
 def enrich(
     txns: DataFrame,
     merchants: DataFrame,
@@ -55,10 +75,7 @@ def enrich(
 
     Rows without a merchant drop out, unless `how` is 'left'. `profile` is as in `lookup_join`.
     """
-    paid = txns.withColumnsRenamed({"latitude": "t_lat", "longitude": "t_lon"})
-    places = merchants.withColumnsRenamed({"latitude": "m_lat", "longitude": "m_lon"})
-    joined = lookup_join(paid, places, "merchant_id", how, profile=profile)
-    return add_features(joined).select(*VIEW_COLUMNS, *keep)
+    return add_features(with_merchants(txns, merchants, how, profile)).select(*VIEW_COLUMNS, *keep)
 
 
 def joined_sql(join: str) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fraudlens.functions.numeric import total
 from fraudlens.functions.parsing import is_missing, parse_as, parse_text
 from fraudlens.operators.coercion import with_types
+from fraudlens.operators.ordering import first_rows, with_place
 from fraudlens.operators.validation import distinct_rows
 from fraudlens.runtime import small_frame, union_all
 from fraudlens.schema import MERCHANTS, TEXT, TXNS, VEHICLES, Table
@@ -136,3 +137,20 @@ def sanity_report(stored: Tables) -> DataFrame:
 def preview(rows: DataFrame, table: Table, count: int = 3) -> DataFrame:
     """The rows with the smallest keys, which are the same on every run."""
     return rows.orderBy(table.key).limit(count)
+
+
+def preview_delivery(delivery: Delivery, count: int = 3) -> DataFrame:
+    """The first rows of each delivered table as they were read, one row for each field.
+
+    Rows go by all their fields as text, missing ones last, so they are the same on every run.
+    """
+
+    def first_of(table: Table) -> DataFrame:
+        names = table.raw_columns
+        texts = delivery[table].select(*[parse_text(F.col(name)).alias(name) for name in names])
+        order = [F.asc_nulls_last(name) for name in names]
+        first = with_place(first_rows(texts, order, count), order)
+        fields = first.unpivot("place", names, "column_name", "raw_value")
+        return fields.select(F.lit(table.name).alias("table_name"), "*")
+
+    return union_all(map(first_of, delivery))

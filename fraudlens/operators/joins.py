@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from fraudlens.functions.numeric import total
 from fraudlens.runtime import (
@@ -27,9 +27,7 @@ _FIELD_OVERHEAD = 16
 # Hot keys are cut into pieces of at most a quarter of an average shuffle partition.
 _PIECES_PER_PARTITION = 4
 _PROFILED_SHARE = 0.01
-_HOT_KEYS_IN_A_VIEW = 200
 _LOOKUPS = ("inner", "left")
-_PIECES = "_pieces"
 _SALT = "_salt"
 
 
@@ -50,8 +48,8 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return frame.agg(total(row_bytes)).first()[0] <= MAX_BROADCAST_BYTES
 
 
-def _hot_keys(facts: DataFrame, key: str) -> DataFrame:
-    """The keys that are too frequent for one task, hottest first, with the pieces they need.
+def _hot_keys(facts: DataFrame, key: str) -> list[Row]:
+    """The keys that are too frequent for one task, with the pieces they need.
 
     Every such key has more than one piece's share of the rows, so there are fewer of them than
     pieces, whatever the size of `facts`. The sample steers the balance and never the result.
@@ -60,8 +58,7 @@ def _hot_keys(facts: DataFrame, key: str) -> DataFrame:
     all_pieces = _PIECES_PER_PARTITION * shuffle_partitions(spark)
     counts = facts.select(key).dropna().sample(_PROFILED_SHARE, seed=0).groupBy(key).count()
     pieces = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * all_pieces)
-    hot = counts.select(key, pieces.alias(_PIECES)).where(F.col(_PIECES) > 1)
-    return small_frame(spark, sorted(hot.collect(), key=lambda row: -row[_PIECES]), hot.schema)
+    return counts.select(key, pieces.alias("pieces")).where("pieces > 1").collect()
 
 
 def lookup_join(
@@ -99,15 +96,20 @@ def salted_join(
     """
     if how not in _LOOKUPS:
         raise ValueError(f"A lookup is an 'inner' or a 'left' join, not {how!r}")
+    spark = dimension.sparkSession
     pieces_name, salt_name = spare_name(facts, "pieces"), spare_name(facts, "salt")
-    hot = F.broadcast(_hot_keys(facts if profile is None else profile, key).toDF(key, pieces_name))
-    pieces = F.coalesce(pieces_name, F.lit(1))
-    spread = F.xxhash64(*spread_by)
+    spread, pieces = F.xxhash64(*spread_by), F.lit(1)
+    hashable = estimated_bytes(dimension) <= _MAX_HASHED_BYTES * shuffle_partitions(spark)
+    if found := _hot_keys(facts if profile is None else profile, key):
+        schema = StructType([facts.schema[key]]).add(pieces_name, "long")
+        hot = F.broadcast(small_frame(spark, found, schema))
+        pieces = F.coalesce(pieces_name, pieces)
+        facts, dimension = facts.join(hot, key, "left"), dimension.join(hot, key, "left")
     salt = F.when(F.col(key).isNull(), spread).otherwise(F.pmod(spread, pieces))
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
-    salted = facts.join(hot, key, "left").withColumn(salt_name, salt).drop(pieces_name)
-    copies = dimension.join(hot, key, "left").withColumn(salt_name, every_salt).drop(pieces_name)
-    if estimated_bytes(dimension) <= _MAX_HASHED_BYTES * shuffle_partitions(dimension.sparkSession):
+    salted = facts.withColumn(salt_name, salt).drop(pieces_name)
+    copies = dimension.withColumn(salt_name, every_salt).drop(pieces_name)
+    if hashable:
         copies = copies.hint("shuffle_hash")
     return salted.join(copies, [key, salt_name], how).drop(salt_name)
 
@@ -116,10 +118,12 @@ def lookup_join_sql(spark: SparkSession, facts: str, dimension: str, key: str) -
     """The inner `lookup_join` of two named tables as a FROM clause, for a stored view.
 
     The sides are called `facts` and `dimension`. The clause is right for any later rows, but it
-    splits the keys that are hottest now, and leaves others to adaptive execution.
+    follows the sizes and hot keys of now, so renew it after a load.
     """
-    fits = estimated_bytes(spark.table(dimension)) <= auto_broadcast_bytes(spark)
-    hot = [] if fits else _hot_keys(spark.table(facts), key).take(_HOT_KEYS_IN_A_VIEW)
+    if fits_broadcast(spark.table(dimension)):
+        whole = f"(SELECT /*+ BROADCAST(side) */ * FROM {dimension} side)"
+        return f"{facts} facts JOIN {whole} dimension USING ({key})"
+    hot = _hot_keys(spark.table(facts), key)
     if not hot:
         return f"{facts} facts JOIN {dimension} dimension USING ({key})"
     # Keys are data, so they enter the SQL as bytes rather than as text that needs quoting.

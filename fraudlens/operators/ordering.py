@@ -1,12 +1,13 @@
 """Exact ranks, running totals and top-k lists that never put a whole group into one task."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from fraudlens.runtime import shuffle_partitions, with_few_partials
+from fraudlens.runtime import shuffle_partitions
 
 # Many small ranges balance well over the tasks and sort within a core's cache.
 _ROWS_PER_RANGE = 10_000
@@ -14,6 +15,8 @@ _MIN_RANGES_PER_PARTITION = 4
 _MAX_RANGES = 50_000
 _SAMPLES_PER_RANGE = 20
 _MAX_HEATS = 1024
+_MERGE_FAN_IN = 256
+_IDS_PER_TASK = 2**33
 
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
@@ -121,10 +124,17 @@ def with_rank(
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
-    """The first `limit` rows in `order`, found with one bounded heap in each task."""
-    first = with_few_partials(rows).orderBy(*order).limit(limit)
+    """The first `limit` rows in `order`, in one partition.
+
+    Every task keeps its own first rows. On a large cluster these lists are merged in a tree, so
+    that the work of no task grows with the number of files.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    while (tasks := math.ceil(tasks / _MERGE_FAN_IN)) > 1:
+        place_in_task = F.monotonically_increasing_id() % _IDS_PER_TASK
+        rows = rows.sortWithinPartitions(*order).where(place_in_task < limit).repartition(tasks)
     # Without this barrier, later projections slide below the limit and turn it into a full sort.
-    return first.coalesce(1)
+    return rows.orderBy(*order).limit(limit).coalesce(1)
 
 
 def with_place(

@@ -1,28 +1,37 @@
 """Estimates from summaries of bounded size. Only the summaries are shuffled, never the rows."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from fraudlens.operators.slices import ALL
-from fraudlens.runtime import with_few_partials
+from fraudlens.runtime import shuffle_partitions
 
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
-# A percentile's rank is off by at most one part in this many.
-_RANK_ACCURACY = 10_000
+# With this many items in a KLL sketch, a percentile's rank is off by about 0.02% at most.
+_RANK_SKETCH_SIZE = 16_384
+
+
+def _in_teams(rows: DataFrame, *by: Column | str) -> GroupedData:
+    """Group by `by` within teams of tasks, whose sketches then merge in a second, small step."""
+    teams = math.isqrt(shuffle_partitions(rows.sparkSession))
+    return rows.withColumn("team", F.spark_partition_id() % teams).groupBy(*by, "team")
 
 
 def activity_summaries(view: DataFrame) -> DataFrame:
     """For each month and category: the row count and sketches of its vehicles and merchants."""
     month = F.trunc(F.to_date("txn_ts"), "month").alias("month")
-    groups = with_few_partials(view).groupBy(month, "category")
-    return groups.agg(
+    parts = _in_teams(view, month, "category").agg(
         F.count("*").alias("row_count"),
         F.hll_sketch_agg("vehicle_id", _REGISTER_BITS).alias("vehicles"),
         F.hll_sketch_agg("merchant_id", _REGISTER_BITS).alias("merchants"),
     )
+    merged = [F.hll_union_agg(name).alias(name) for name in ("vehicles", "merchants")]
+    return parts.groupBy("month", "category").agg(F.sum("row_count").alias("row_count"), *merged)
 
 
 def active_counts(summaries: DataFrame) -> DataFrame:
@@ -49,12 +58,18 @@ def percentiles(
     rows: DataFrame, column: str, percents: Sequence[int], by: Sequence[str] = ()
 ) -> DataFrame:
     """For each group with rows and each `pct`: `row_count` and a value of `column` at that rank."""
-    estimates = F.percentile_approx(column, [pct / 100 for pct in percents], _RANK_ACCURACY)
-    rows = with_few_partials(rows)
-    groups = rows.groupBy(*by).agg(
-        F.count("*").alias("row_count"),
-        F.map_from_arrays(F.lit(list(percents)), estimates).alias("estimates"),
+    sketch = F.kll_sketch_agg_double(F.col(column).cast("double"), _RANK_SKETCH_SIZE)
+    parts = _in_teams(rows.dropna(subset=column), *by).agg(
+        F.count("*").alias("row_count"), sketch.alias("sketch")
+    )
+    merged = parts.groupBy(*by).agg(
+        F.sum("row_count").alias("row_count"),
+        F.kll_merge_agg_double("sketch", _RANK_SKETCH_SIZE).alias("sketch"),
     )
+    values = F.kll_sketch_get_quantile_double("sketch", F.lit([pct / 100 for pct in percents]))
+    typed = values.cast(ArrayType(rows.schema[column].dataType))
+    estimates = F.map_from_arrays(F.lit(list(percents)), typed)
+    groups = merged.withColumn("estimates", F.when(F.col("row_count") > 0, estimates))
     exploded = groups.select(*by, "row_count", F.explode("estimates").alias("pct", column))
     return exploded.select(*by, "pct", "row_count", column)
 

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from fraudlens.functions.numeric import total_money
 from fraudlens.operators.slices import CHOICE, FILTERS, under_each_choice
 
+IS_COUNTABLE = "txn_ts IS NOT NULL AND amount > 0"
+
 
 def countable(view: DataFrame) -> DataFrame:
     """The unchecked rows that count as spend: those with a time and a positive amount."""
-    return view.where("txn_ts IS NOT NULL AND amount > 0")
+    return view.where(IS_COUNTABLE)
 
 
 def daily_spend(rows: DataFrame, *by: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The dashboard job: the four small tables that a fraud-monitoring page displays."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fraudlens.ml.models import DEFAULT_THRESHOLD, FraudModel, score
 from fraudlens.operators.enrichment import enrich, scorable
@@ -13,6 +14,8 @@ from fraudlens.operators.slices import (
     slice_kpis,
 )
 from fraudlens.operators.spend import daily_spend
+from fraudlens.runtime import small_frame
+from fraudlens.schema import PERIOD, VERSION
 from fraudlens.sources.scratch import materialise
 from fraudlens.sources.warehouse import Warehouse
 
@@ -20,6 +23,7 @@ OPTIONS = "dashboard_options"
 KPIS = "dashboard_kpis"
 SPEND = "dashboard_spend"
 FLAGGED = "dashboard_flagged"
+CHANNELS_IN_USE = "dashboard_channels_in_use"
 
 DEFAULT_REQUEST = Request(limit=SLICE_ROWS)
 
@@ -48,6 +52,26 @@ def write_page(
     return warehouse.table(KPIS)
 
 
+def _channels_in_use(txns: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The pairs of merchant and channel that occur, kept by period and looked up anew on change.
+
+    A period has changed if its version has or if rows were added, which file footers tell.
+    """
+    state = [PERIOD, VERSION, "count"]
+    states = txns.groupBy(PERIOD, VERSION).count()
+    current = states.collect()
+    states = small_frame(warehouse.spark, current, states.schema)
+    pairs = txns.select(PERIOD, "merchant_id", "channel").distinct().join(states, PERIOD)
+    warehouse.create(CHANNELS_IN_USE, pairs.schema)
+    known = warehouse.table(CHANNELS_IN_USE)
+    seen = set(known.select(state).distinct().collect())
+    if seen != set(current):
+        changed = F.col(PERIOD).cast("string").isin([str(row[0]) for row in set(current) - seen])
+        kept = known.join(states, state, "left_semi")
+        warehouse.replace({CHANNELS_IN_USE: pairs.where(changed).unionByName(kept)})
+    return warehouse.table(CHANNELS_IN_USE).select("merchant_id", "channel").distinct()
+
+
 def refresh_dashboard(
     txns: DataFrame,
     merchants: DataFrame,
@@ -56,6 +80,14 @@ def refresh_dashboard(
     request: Request = DEFAULT_REQUEST,
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
-    """Write the page for the latest scorable rows that match `request`, and return its KPIs."""
-    view = enrich(txns, merchants)
-    return write_page(latest(scorable(view), request, txns), view, model, warehouse, threshold)
+    """Write the page for the latest scorable rows that match `request`, and return its KPIs.
+
+    Given `warehouse.history.rows()` as `txns`, it reads only the last days and those that have
+    changed since the previous refresh.
+    """
+    if PERIOD in txns.columns:
+        view, used = enrich(txns, merchants, keep=[PERIOD]), _channels_in_use(txns, warehouse)
+        pairs = used.join(merchants, "merchant_id")
+    else:
+        view = pairs = enrich(txns, merchants)
+    return write_page(latest(scorable(view), request, txns), pairs, model, warehouse, threshold)

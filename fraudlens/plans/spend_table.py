@@ -1,5 +1,7 @@
 """Keep the `daily_spend` table, by day and category, current as payments arrive, late ones too."""
 
+from bisect import bisect
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +9,7 @@ from fraudlens.functions.numeric import total, total_money
 from fraudlens.operators.enrichment import enrich
 from fraudlens.operators.joins import new_rows
 from fraudlens.operators.spend import countable, daily_spend
-from fraudlens.schema import TIMESTAMP, TXNS
-from fraudlens.sources.scratch import materialise
+from fraudlens.schema import PERIOD, TXNS
 from fraudlens.sources.warehouse import Warehouse
 
 DAILY_SPEND = "daily_spend"
@@ -32,7 +33,7 @@ def _totals(payments: DataFrame, merchants: DataFrame, profile: DataFrame) -> Da
 def build_spend_table(txns: DataFrame, merchants: DataFrame, warehouse: Warehouse) -> None:
     """Start the table afresh from the stored transactions."""
     totals = _totals(txns.withColumn("added", F.lit(False)), merchants, profile=txns)
-    warehouse.replace({ARRIVALS: txns.limit(0), DAILY_SPEND: totals})
+    warehouse.replace({ARRIVALS: txns.select(TXNS.columns).limit(0), DAILY_SPEND: totals})
 
 
 def refresh_spend_table(
@@ -42,19 +43,21 @@ def refresh_spend_table(
 
     A day's rows are its stored transactions plus the arrivals, from this feed or an earlier one,
     that are not stored; `rows_added` counts the latter. Counting anew, unlike adding to the old
-    totals, is safe to repeat.
+    totals, is safe to repeat. Of `warehouse.history.rows()`, other days give only their keys.
     """
     arrived = countable(feed).select(TXNS.columns).dropDuplicates(["txn_id"])
     warehouse.append(ARRIVALS, arrived.join(warehouse.table(ARRIVALS), "txn_id", "left_anti"))
 
-    day = F.to_date("txn_ts")
-    touched = materialise(countable(feed).select(day.alias("date")).distinct(), "touched_days")
-    (first_day,) = touched.agg(F.min("date").cast("string")).first()
-    since = F.col("txn_ts") >= F.lit(first_day).cast(TIMESTAMP)
-    added = new_rows(warehouse.table(ARRIVALS).where(since), txns, "txn_id")
-    stored = txns.where(since).withColumn("added", F.lit(False))
+    day = F.to_date("txn_ts").cast("string")
+    touched = [date for (date,) in countable(feed).select(day).distinct().collect()]
+    added = new_rows(warehouse.table(ARRIVALS).where(day.isin(touched)), txns, "txn_id")
+    stored = txns.where(day.isin(touched))
+    if PERIOD in txns.columns:
+        period = F.col(PERIOD).cast("string")
+        starts = ["", *sorted(row[0] for row in txns.select(period).dropna().distinct().collect())]
+        stored = stored.where(period.isin([starts[bisect(starts, date) - 1] for date in touched]))
+    stored = stored.select(*TXNS.columns, F.lit(False).alias("added"))
     payments = stored.unionByName(added.withColumn("added", F.lit(True)))
-    profile = stored.unionByName(feed, allowMissingColumns=True)
-    recounted = _totals(payments, merchants, profile).join(touched, "date", "left_semi")
-    untouched = warehouse.table(DAILY_SPEND).join(touched, "date", "left_anti")
+    recounted = _totals(payments, merchants, stored.unionByName(feed, allowMissingColumns=True))
+    untouched = warehouse.table(DAILY_SPEND).where(~F.col("date").cast("string").isin(touched))
     warehouse.replace({DAILY_SPEND: untouched.unionByName(recounted)})

@@ -12,12 +12,19 @@ from fraudlens.ml.classifiers import BalancedLogistic, Classifier, make_classifi
 from fraudlens.ml.decisions import with_report
 from fraudlens.ml.descent import GradientDescent, Progress
 from fraudlens.ml.models import DEFAULT_THRESHOLD, FraudModel, LogisticModel, with_pred
-from fraudlens.ml.preprocessing import BIAS, fit_terms, model_inputs
+from fraudlens.ml.preprocessing import (
+    BIAS,
+    STANDARD_FEATURES,
+    ClassSizes,
+    Features,
+    fit_preprocessing,
+    fit_terms,
+    model_inputs,
+)
 from fraudlens.ml.ranking import evaluate
 from fraudlens.ml.split import TRAIN, VALIDATION, with_split
 from fraudlens.ml.store import read_model, save_model, terms_table
-from fraudlens.operators.risk import fraud_rates
-from fraudlens.runtime import side_by_side, small_frame, together, union_all
+from fraudlens.runtime import side_by_side, small_frame, union_all
 from fraudlens.sources.scratch import materialise
 from fraudlens.sources.warehouse import Warehouse
 
@@ -47,19 +54,22 @@ class TrainingRun:
         return scored.select("txn_id", "label", "split", "proba", "pred")
 
 
-def _stored_inputs(view: DataFrame) -> DataFrame:
+def _stored_inputs(view: DataFrame, features: Features = STANDARD_FEATURES) -> DataFrame:
     """Training reads its inputs many times, so the join behind them runs once, up front."""
-    return materialise(model_inputs(view), "model_inputs")
+    return materialise(model_inputs(view, features), "model_inputs")
 
 
 def _part(rows: DataFrame, split: str) -> DataFrame:
     return rows.where(F.col("split") == split)
 
 
-def _fit_each(classifiers: Sequence[Classifier], rows: DataFrame) -> dict[Classifier, FraudModel]:
+def _fit_each(
+    classifiers: Sequence[Classifier], rows: DataFrame, features: Features
+) -> tuple[dict[Classifier, FraudModel], ClassSizes]:
     """Fit the preprocessing once, and then each different classifier on it."""
-    terms = fit_terms(rows)
-    return side_by_side(rows.sparkSession, lambda each: each.fit(rows, terms), set(classifiers))
+    terms, sizes = fit_preprocessing(rows, features)
+    spark, different = rows.sparkSession, set(classifiers)
+    return side_by_side(spark, lambda each: each.fit(rows, terms, sizes), different), sizes
 
 
 def train(
@@ -70,6 +80,7 @@ def train(
     seed: int = 123,
     save: str | None = None,
     refit_on_save: bool = True,
+    features: Features = STANDARD_FEATURES,
     **settings: Any,
 ) -> TrainingRun:
     """Train the classifier called `model` on a stratified split of the view and evaluate it.
@@ -77,33 +88,34 @@ def train(
     Only train rows shape preprocessing and model. `settings` go to the classifier, and `save` is
     a model folder. Gradient descent ignores how rare fraud is and so flags little at the usual
     threshold; with `refit_on_save`, a class-balanced fit on the same rows is saved in its place.
+    `features` may name any columns of `view`; the model remembers them, also when it is saved.
     """
     spark, classifier = view.sparkSession, make_classifier(model, seed=seed, **settings)
     refit = save and refit_on_save and isinstance(classifier, GradientDescent)
     to_save = BalancedLogistic() if refit else classifier
-    rows = with_split(_stored_inputs(view), test_size, seed)
-    fitted = _fit_each([classifier, to_save], _part(rows, TRAIN))
+    rows = with_split(_stored_inputs(view, features), test_size, seed)
+    fitted, sizes = _fit_each([classifier, to_save], _part(rows, TRAIN), features)
 
     held_out = fitted[classifier].with_proba(_part(rows, VALIDATION))
-    rates, metrics = together(
-        spark,
-        fraud_rates(rows, "split", label="label").select("split", "fraud_rate").collect,
-        lambda: with_report(evaluate(held_out, threshold=threshold)).first(),
-    )
+    metrics = with_report(evaluate(held_out, threshold=threshold)).first()
+    train_rate = sizes.get(1, 0) / sum(sizes.values())
+    rates = {TRAIN: train_rate, VALIDATION: metrics.frauds / metrics.row_count}
     quality = (metrics.roc_auc, metrics.average_precision, metrics.report)
-    logger.info("Fraud rate by split: %s", dict(rates))
+    logger.info("Fraud rate by split: %s", rates)
     logger.info("%s on validation rows: ROC AUC %s, average precision %s\n%s", model, *quality)
     if save:
         path = save_model(spark, fitted[to_save], save)
         logger.info("Saved %s as %s", to_save.name, path)
-    return TrainingRun(fitted[classifier], threshold, rows, dict(rates), *quality)
+    return TrainingRun(fitted[classifier], threshold, rows, rates, *quality)
 
 
-def fit_on_all(view: DataFrame, model: str = "logreg", **settings: Any) -> FraudModel:
+def fit_on_all(
+    view: DataFrame, model: str = "logreg", features: Features = STANDARD_FEATURES, **settings: Any
+) -> FraudModel:
     """Fit the classifier called `model` on every scorable row, holding nothing out."""
     classifier = make_classifier(model, **settings)
-    rows = _stored_inputs(view)
-    return classifier.fit(rows, fit_terms(rows))
+    rows = _stored_inputs(view, features)
+    return classifier.fit(rows, *fit_preprocessing(rows, features))
 
 
 def compare(
@@ -113,22 +125,23 @@ def compare(
     test_size: float = 0.25,
     threshold: float = DEFAULT_THRESHOLD,
     seed: int = 123,
+    features: Features = STANDARD_FEATURES,
 ) -> DataFrame:
     """Train `models` on one split and one preprocessing, and give each a row of held-out metrics.
 
     The metrics are computed from the table `validation_scores`, which the job writes.
     """
     classifiers = [make_classifier(model, seed=seed) for model in models]
-    rows = with_split(_stored_inputs(view), test_size, seed)
-    train_rows, held_out = _part(rows, TRAIN), _part(rows, VALIDATION)
+    rows = with_split(_stored_inputs(view, features), test_size, seed)
+    fitted, sizes = _fit_each(classifiers, _part(rows, TRAIN), features)
     scores = union_all(
-        fitted.with_proba(held_out).withColumn("model_name", F.lit(fitted.name))
-        for fitted in _fit_each(classifiers, train_rows).values()
+        each.with_proba(_part(rows, VALIDATION)).withColumn("model_name", F.lit(each.name))
+        for each in fitted.values()
     )
     warehouse.replace({VALIDATION_SCORES: scores.select("model_name", "txn_id", "label", "proba")})
     return evaluate(warehouse.table(VALIDATION_SCORES), ["model_name"], threshold).select(
         "model_name",
-        F.lit(train_rows.count()).cast("bigint").alias("train_rows"),
+        F.lit(sum(sizes.values())).cast("bigint").alias("train_rows"),
         F.col("row_count").alias("validation_rows"),
         F.col("frauds").alias("validation_frauds"),
         "roc_auc",

@@ -60,12 +60,9 @@ def filtered_txns(
     spark: SparkSession, data_dir: str, requests: Sequence[Request] = SAMPLE_REQUESTS
 ) -> DataFrame:
     """The answers to dashboard requests, numbered from 1, with filters and limit bound to SQL."""
-    view, history = "requested_txns", _history(spark, data_dir)
-    stored_view(spark, data_dir).createOrReplaceTempView(view)
-    return union_all(
-        slices.query_view(spark, view, request, history).select(F.lit(no).alias("request_no"), "*")
-        for no, request in enumerate(requests, start=1)
-    )
+    stored_view(spark, data_dir).createOrReplaceTempView("requested_txns")
+    answers = enumerate(slices.query_view(spark, "requested_txns", requests), start=1)
+    return union_all(rows.select(F.lit(no).alias("request_no"), "*") for no, rows in answers)
 
 
 def slice_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +88,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpis_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPIs of every filter choice, each over its own 6,000 latest rows."""
-    return slices.kpis_per_choice(scored_view(spark, data_dir), _history(spark, data_dir))
+    return slices.kpis_per_choice(scored_view(spark, data_dir))
 
 
 def daily_spend_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:

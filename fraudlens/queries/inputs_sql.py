@@ -1,7 +1,7 @@
 """Building blocks of the SQL for DuckDB that states the queries' expected results."""
 
 
-def view_of(txns: str) -> str:
+def view_of(txns: str, merchants: str = "merchants") -> str:
     """A subquery: the enriched view of the relation `txns`, with a `scorable` column."""
     return f"""(
         SELECT t.* EXCLUDE (latitude, longitude), m.merchant_name, m.category,
@@ -12,7 +12,7 @@ def view_of(txns: str) -> str:
                sqrt((t_lat - m_lat) * (t_lat - m_lat) + (t_lon - m_lon) * (t_lon - m_lon))
                    AS geo_delta,
                coalesce(isfinite(hour + log_amount + geo_delta), false) AS scorable
-        FROM {txns} t JOIN merchants m ON t.merchant_id = m.merchant_id
+        FROM {txns} t JOIN {merchants} m ON t.merchant_id = m.merchant_id
     )"""
 
 

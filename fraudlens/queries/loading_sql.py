@@ -27,7 +27,8 @@ def _keys_after_append(table: str) -> str:
     return f"(SELECT {KEYS[table]} FROM {table} UNION SELECT {KEYS[table]} FROM {_sound(table)})"
 
 
-def _merged(table: str, condition: str = "true") -> str:
+def merged(table: str, condition: str = "true") -> str:
+    """A query: `table` with the sound delivered rows that meet `condition`, and each `action`."""
     key = KEYS[table]
     return f"""
         WITH changes AS (SELECT * FROM {_sound(table)} WHERE {condition} EXCEPT FROM {table})
@@ -94,6 +95,6 @@ APPEND_CSV_FILES = f"""
     GROUP BY file_id
 """
 
-UPSERT_MERCHANTS = _merged("merchants")
+UPSERT_MERCHANTS = merged("merchants")
 
-UPSERT_TXNS = _merged("txns", has_parents())
+UPSERT_TXNS = merged("txns", has_parents())

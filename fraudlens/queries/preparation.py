@@ -4,9 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.ml import preprocessing
 from fraudlens.ml.split import with_split
+from fraudlens.operators.enrichment import add_basic_features, with_merchants
 from fraudlens.operators.risk import fraud_rates
 from fraudlens.queries.inputs import feed_view, stored_view
 from fraudlens.sources.scratch import materialise
+from fraudlens.sources.tables import DataFolder
+
+
+def basic_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the feed with the two features that need no time: log amount and distance."""
+    data = DataFolder(spark, data_dir)
+    joined = with_merchants(data.table("txn_feed"), data.table("merchants"), "left")
+    return add_basic_features(joined.select("txn_id", "amount", "t_lat", "t_lon", "m_lat", "m_lon"))
 
 
 def training_frame(spark: SparkSession, data_dir: str) -> DataFrame:

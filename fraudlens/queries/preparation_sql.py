@@ -76,3 +76,11 @@ CLASS_WEIGHTS = f"""
     SELECT *, sum(row_count) OVER () / (count(*) OVER () * row_count) AS weight
     FROM (SELECT is_fraud::INT AS label, count(*) AS row_count FROM {SCORABLE} GROUP BY ALL)
 """
+
+BASIC_FEATURES = """
+    SELECT txn_id, amount, t.latitude AS t_lat, t.longitude AS t_lon,
+           m.latitude AS m_lat, m.longitude AS m_lon,
+           ln(CASE WHEN amount > -1 THEN 1 + amount END) AS log_amount,
+           sqrt((t_lat - m_lat) * (t_lat - m_lat) + (t_lon - m_lon) * (t_lon - m_lon)) AS geo_delta
+    FROM txn_feed t LEFT JOIN merchants m USING (merchant_id)
+"""

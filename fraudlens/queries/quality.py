@@ -45,3 +45,8 @@ def load_sanity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three vehicles with the smallest keys."""
     return inspection.preview(DataFolder(spark, data_dir).table("vehicles"), VEHICLES)
+
+
+def delivery_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three rows of each delivered table as they were read, field by field."""
+    return inspection.preview_delivery(DataFolder(spark, data_dir).delivery())

@@ -103,3 +103,13 @@ LOAD_SANITY_REPORT = """
 """
 
 TABLE_PREVIEW = "SELECT * FROM vehicles ORDER BY vehicle_id LIMIT 3"
+
+DELIVERY_PREVIEW = for_each_table(
+    """
+    SELECT '{table}' AS table_name, place, column_name, raw_value
+    FROM (SELECT *, row_number() OVER (ORDER BY {names})::INT AS place FROM {raw})
+    UNPIVOT INCLUDE NULLS (raw_value FOR column_name IN ({names}))
+    WHERE place <= 3
+    """,
+    names={table.name: ", ".join(table.raw_columns) for table in STORED_TABLES},
+)

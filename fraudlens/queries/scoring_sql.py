@@ -6,8 +6,11 @@ from fraudlens.queries.inputs_sql import (
     SCORED,
     SCORED_FEED,
     VIEW,
+    has_parents,
     scores_of,
+    view_of,
 )
+from fraudlens.queries.loading_sql import merged
 
 SCORE_TXNS = f"SELECT {DISPLAYED}, proba, pred FROM {SCORED}"
 
@@ -24,6 +27,19 @@ RESCORE_NEW_VERSION = f"""
     WHERE earlier.pred != later.pred
 """
 
+_INPUTS = "(txn_ts, amount, channel, category, t_lat, t_lon, m_lat, m_lon)"
+
+RESCORE_CORRECTIONS = f"""
+    WITH places AS MATERIALIZED ({merged("merchants")}),
+    paid AS MATERIALIZED ({merged("txns", has_parents(merchants="places"))}),
+    earlier AS (SELECT txn_id, proba AS old_proba, {_INPUTS} AS inputs FROM {SCORED})
+    SELECT txn_id,
+           CASE WHEN old_proba IS NULL THEN 'new' WHEN inputs = {_INPUTS} THEN 'kept'
+                ELSE 'rescored' END AS action,
+           old_proba, proba, pred
+    FROM {scores_of(view_of("paid", "places"))} LEFT JOIN earlier USING (txn_id)
+"""
+
 MERCHANT_RISK = f"""
     SELECT *, row_number() OVER (PARTITION BY category ORDER BY flagged DESC, merchant_id) AS place
     FROM (

@@ -16,7 +16,8 @@ from fraudlens.streaming.sinks import wait_for
 
 
 def _feed(spark: SparkSession, data_dir: str) -> Feed:
-    return Feed(spark, DataFolder(spark, data_dir).path("txn_feed"))
+    data = DataFolder(spark, data_dir)
+    return Feed(spark, data.path("txn_feed"), history=data.table("txns"))
 
 
 def _trial(spark: SparkSession, data_dir: str) -> tuple[Feed, DataFrame, Warehouse]:

@@ -1,19 +1,27 @@
 """Trial runs of the training jobs."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.ml.descent import GradientDescent, one_step
 from fraudlens.ml.models import score
-from fraudlens.ml.preprocessing import model_inputs
+from fraudlens.ml.preprocessing import STANDARD_FEATURES, Features, model_inputs
 from fraudlens.ml.store import load_model, save_model, terms_table
+from fraudlens.operators.enrichment import with_vehicles
 from fraudlens.plans import training
 from fraudlens.plans.full_run import run_from_delivery
+from fraudlens.plans.monthly_models import retrain_by_month
 from fraudlens.queries.inputs import COLUMN_RULES, feed_view, saved_model, stored_view
 from fraudlens.sources.scratch import scratch_path
 from fraudlens.sources.tables import DataFolder
 from fraudlens.sources.warehouse import Warehouse
 
+WITH_VEHICLE = Features(
+    (*STANDARD_FEATURES.numeric, "model_year"), (*STANDARD_FEATURES.categorical, "make")
+)
+
 
 def _train(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     view = stored_view(spark, data_dir)
@@ -40,6 +48,21 @@ def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train(spark, data_dir, "boosted_trees")
 
 
+def train_chosen_features(
+    spark: SparkSession, data_dir: str, features: Features = WITH_VEHICLE
+) -> DataFrame:
+    """Each payment's split and score from a saved model that also knows its vehicle."""
+    data, folder = DataFolder(spark, data_dir), scratch_path(spark, "model")
+    view = with_vehicles(stored_view(spark, data_dir), data.table("vehicles"), data.table("txns"))
+    run = training.train(view, features=features, save=folder)
+    return replace(run, model=load_model(spark, folder)).scores()
+
+
+def retrain_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payment's score from a model that was fitted on all months before its own."""
+    return retrain_by_month(stored_view(spark, data_dir), scratch_path(spark, "models")).scores
+
+
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out metrics of both logistic models, trained on one split."""
     view = stored_view(spark, data_dir)

@@ -11,8 +11,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-MAX_PARTIALS = 4096
-
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -44,15 +42,6 @@ def scans_in_one_wave(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= wave
 
 
-def with_few_partials(frame: DataFrame) -> DataFrame:
-    """All rows of `frame` in at most `MAX_PARTIALS` tasks, without a shuffle.
-
-    For steps in which every task hands a heap or a sketch to one merging task, whose work would
-    otherwise grow with the number of files.
-    """
-    return frame.coalesce(MAX_PARTIALS)
-
-
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few rows whose size the optimiser knows and that needs no Python worker."""
     if isinstance(schema, str):

@@ -100,6 +100,10 @@ TXNS = Table(
 # Parents come first, which is the order in which the tables are filled.
 STORED_TABLES = (VEHICLES, MERCHANTS, TXNS)
 
+# A warehouse partitions the transactions by the first day of their period, and then by version.
+PERIOD = "txn_period"
+VERSION = "txn_version"
+
 FEED_DDL = f"{TXNS.ddl}, received_at {TIMESTAMP}"
 CSV_LINES_DDL = "file_id bigint, line_no bigint, line string"
 MODEL_TERMS_DDL = "model_name string, term string, mean double, scale double, weight double"

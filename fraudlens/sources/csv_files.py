@@ -1,10 +1,14 @@
 """Deliveries as CSV: `vehicles.csv`, `merchants.csv` and `transactions.csv` in one folder.
 
-Each of the three is a file with a header, or a folder of files that share one header. Quoted
-fields may hold line breaks, so a single file is read by a single task: deliver large tables as
-many files, as `write_delivery` does.
+Each of the three is a file with a header, or a folder of files that share one header.
+
+Transactions are read line by line: many tasks share one large file, and a stray quote spoils only
+its own record. The free text of vehicles and merchants may hold line breaks inside quotes, so each
+of their files is read by one task. `multi_line` names the tables that are read that way.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,7 @@ from fraudlens.sources.tables import Delivery, Tables
 from fraudlens.sources.versions import current_version, new_version
 
 FILE_NAMES = {VEHICLES: "vehicles.csv", MERCHANTS: "merchants.csv", TXNS: "transactions.csv"}
+WITH_FREE_TEXT = (VEHICLES, MERCHANTS)
 
 # Standard CSV: a quote is escaped by a quote, and backslashes and spaces are ordinary text.
 _DIALECT = {
@@ -27,13 +32,15 @@ _DIALECT = {
 _UNEVEN_RECORD = "_uneven_record"
 
 
-def read_table_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def read_table_csv(
+    spark: SparkSession, path: str, table: Table, multi_line: Collection[Table] = WITH_FREE_TEXT
+) -> DataFrame:
     """The delivered columns of `table` as text, found by name, and a `malformed` flag.
 
     Fields that a record or the header lacks are null. A record with more fields than the header
     is malformed. A file whose header differs from that of the others is an error.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True)
+    reader = spark.read.options(**_DIALECT, multiLine=table in multi_line)
     header = reader.csv(path).schema
     names = header.fieldNames()
     records = reader.csv(
@@ -53,7 +60,9 @@ def read_table_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     )
 
 
-def read_delivery(spark: SparkSession, folder: str) -> Delivery:
+def read_delivery(
+    spark: SparkSession, folder: str, multi_line: Collection[Table] = WITH_FREE_TEXT
+) -> Delivery:
     """Read the three inputs in `folder`, or its current version if `write_delivery` filled it.
 
     The text is parsed once, however often it is checked afterwards.
@@ -62,7 +71,7 @@ def read_delivery(spark: SparkSession, folder: str) -> Delivery:
 
     def read(table: Table) -> DataFrame:
         path = f"{source}/{FILE_NAMES[table]}"
-        return materialise(read_table_csv(spark, path, table), table.raw_name)
+        return materialise(read_table_csv(spark, path, table, multi_line), table.raw_name)
 
     return side_by_side(spark, read, STORED_TABLES)
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from fraudlens import schema
 from fraudlens.operators.enrichment import (
     DISPLAY_COLUMNS,
+    FEATURE_SQL,
     JOINED_COLUMNS,
     VIEW_COLUMNS,
     VIEW_NAME,
@@ -46,6 +47,15 @@ _COLUMN_TYPES = {
 }
 _TRANSFER_TYPES = _COLUMN_TYPES | {schema.TIMESTAMP: "VARCHAR(32)"}
 
+# The view's features for those who read it inside the database. 7 January 1900 was a Sunday.
+_FEATURES = {
+    "log_amount": "LN(CAST(1 + amount AS DOUBLE PRECISION))",
+    "geo_delta": FEATURE_SQL["geo_delta"],
+}
+_POSTGRES_TIME = {part: f"CAST(EXTRACT({part} FROM txn_ts) AS INTEGER)" for part in ("hour", "dow")}
+_DERBY_DAYS = "{fn TIMESTAMPDIFF(SQL_TSI_DAY, DATE('1900-01-07'), DATE(txn_ts))}"
+_DERBY_TIME = {"hour": "HOUR(txn_ts)", "dow": f"CAST(MOD(MOD({_DERBY_DAYS}, 7) + 7, 7) AS INTEGER)"}
+
 
 def _literal(text: str) -> str:
     """`text` as a standard SQL string. Spark's JDBC reader cannot bind parameters."""
@@ -81,6 +91,10 @@ class Database:
             url = f"jdbc:derby:{folder};create=true"
         return cls(spark, url, f"fraudlens_scratch_{uuid4().hex[:12]}")
 
+    @property
+    def is_postgres(self) -> bool:
+        return self.url.startswith("jdbc:postgresql:")
+
     def qualified(self, name: str) -> str:
         return f"{plain_identifier(self.namespace)}.{plain_identifier(name)}"
 
@@ -142,7 +156,11 @@ def create_tables(database: Database, rules: ColumnRules) -> None:
     needs = {table.name: [_table_definition(database, table, rules)] for table in STORED_TABLES}
     needs[TXNS.name].append(f"CREATE INDEX txns_by_vehicle ON {txns} (vehicle_id, txn_ts)")
     joined = joined_sql(f"{txns} facts JOIN {merchants} dimension USING (merchant_id)")
-    needs[VIEW_NAME] = [f"CREATE VIEW {view} AS {joined}"]
+    features = _FEATURES | (_POSTGRES_TIME if database.is_postgres else _DERBY_TIME)
+    # HOUR is a reserved word, so the features' names are quoted.
+    columns = [*JOINED_COLUMNS, *(f'{features[name]} AS "{name}"' for name in FEATURE_SQL)]
+    selection = f"SELECT {', '.join(columns)}, is_fraud FROM ({joined}) joined"
+    needs[VIEW_NAME] = [f"CREATE VIEW {view} AS {selection}"]
     statements = [] if database.has() else [f"CREATE SCHEMA {database.namespace}"]
     for name, definitions in needs.items():
         statements += [] if database.has(name) else definitions
@@ -152,7 +170,7 @@ def create_tables(database: Database, rules: ColumnRules) -> None:
 def _emptying(database: Database) -> list[str]:
     """Statements that empty the tables. Only PostgreSQL is trusted to roll back a TRUNCATE."""
     children_first = [database.qualified(table.name) for table in reversed(STORED_TABLES)]
-    if database.url.startswith("jdbc:postgresql:"):
+    if database.is_postgres:
         return [f"TRUNCATE {', '.join(children_first)}"]
     return [f"DELETE FROM {name}" for name in children_first]
 
@@ -191,8 +209,12 @@ def publish(database: Database, stored: Tables, rules: ColumnRules) -> DataFrame
     """Replace the rows of the database's three tables, all or nothing; return their row counts.
 
     Tasks cannot share a transaction, so they fill staging tables in parallel. One transaction
-    inside the database then empties the real tables and refills them, parents first.
+    inside the database then empties the real tables and refills them, parents first. A repeated
+    key is refused up front, because the database cannot tell it from a retried task's rows.
     """
+    for table, rows in stored.items():
+        if repeated := rows.groupBy(table.key).count().where("count > 1").first():
+            raise ValueError(f"{table.name} breaks its key constraint: {repeated[0]!r} repeats")
     create_tables(database, rules)
     with ExitStack() as staging_tables:
         statements = _emptying(database)
@@ -227,12 +249,13 @@ def _with_features(fetched: DataFrame) -> DataFrame:
     return add_features(joined.withColumn("txn_ts", F.col("txn_ts").cast(schema.TIMESTAMP)))
 
 
-def _key_ranges(database: Database, view: str) -> list[str] | None:
+def _key_ranges(database: Database) -> list[str] | None:
     """Conditions that cut the view into one part for each connection.
 
     The key is unique, so the parts are equal however times, vehicles and merchants are skewed.
+    The bounds come from the index of the transactions' key, without joining anything.
     """
-    source = database.qualified(view)
+    source = database.qualified(TXNS.name)
     (rows,) = database.read(f"SELECT COUNT(*) AS row_count FROM {source}").first()
     numbered = (
         "SELECT txn_id, ROW_NUMBER() OVER () AS place "
@@ -249,7 +272,7 @@ def _key_ranges(database: Database, view: str) -> list[str] | None:
 
 def read_view(database: Database, view: str = VIEW_NAME) -> DataFrame:
     """The whole enriched view, read in parallel, for training."""
-    fetched = database.read(_view_query(database, view), _key_ranges(database, view))
+    fetched = database.read(_view_query(database, view), _key_ranges(database))
     return _with_features(fetched).select(*VIEW_COLUMNS)
 
 
@@ -257,8 +280,11 @@ def read_latest(database: Database, request: Request, view: str = VIEW_NAME) ->
     """The latest rows that match a dashboard request. The database filters, sorts and limits."""
     if request.limit is None:
         return request.matching(read_view(database, view)).select(*DISPLAY_COLUMNS)
-    conditions = [f"{column} = {_literal(value)}" for column, value in request.filters.items()]
+    filters = request.filters.items()
+    # Derby ignores trailing spaces when it compares, so both sides get a mark at their end.
+    conditions = [f"{name} || '.' = {_literal(f'{text}.')}" for name, text in filters]
     where = f"WHERE {' AND '.join(conditions)}" if conditions else ""
-    newest = f"ORDER BY txn_ts DESC, txn_id DESC FETCH FIRST {request.limit:d} ROWS ONLY"
+    key = 'txn_id COLLATE "C"' if database.is_postgres else "txn_id"
+    newest = f"ORDER BY txn_ts DESC, {key} DESC FETCH FIRST {request.limit:d} ROWS ONLY"
     fetched = database.read(f"{_view_query(database, view)} {where} {newest}")
     return _with_features(fetched).select(*DISPLAY_COLUMNS)

@@ -1,8 +1,16 @@
 """A path on whichever Hadoop file system the session can reach (HDFS, object stores, local)."""
 
+from datetime import datetime, timezone
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
+def new_name() -> str:
+    """A new folder name. Names sort in the order in which they were made."""
+    return f"{datetime.now(timezone.utc):%Y%m%d-%H%M%S-%f}-{uuid4().hex[:4]}"
+
+
 class Location:
     """A file or folder, with the few operations that the DataFrame API lacks."""
 

@@ -2,14 +2,14 @@
 
 A table is never overwritten in place. Its new rows go to a new folder and the catalog is then
 pointed there, so readers see either all old or all new rows and a failed job loses nothing.
-One job writes to a table at a time.
+One job writes to a table at a time. The transactions can also be replaced day by day; see
+`history_table`.
 """
 
 import re
 from collections import defaultdict, deque
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime, timezone
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fraudlens.runtime import side_by_side
-from fraudlens.schema import STORED_TABLES
-from fraudlens.sources.filesystem import Location, OwnFolder
+from fraudlens.schema import STORED_TABLES, TXNS
+from fraudlens.sources.filesystem import Location, OwnFolder, new_name
+from fraudlens.sources.history_table import HistoryTable, StagedPeriods
 from fraudlens.sources.scratch import scratch_path
 from fraudlens.sources.tables import Tables
 
@@ -33,11 +34,6 @@ def plain_identifier(name: str) -> str:
     return name
 
 
-def _stamp() -> str:
-    """A new folder name. Names sort in the order in which they were made."""
-    return f"{datetime.now(timezone.utc):%Y%m%d-%H%M%S-%f}-{uuid4().hex[:4]}"
-
-
 @dataclass(frozen=True)
 class Staged:
     """The next version of table `name`: written and readable as `rows`, but not published."""
@@ -51,11 +47,15 @@ class Warehouse:
     """The tables of `namespace`.
 
     A new namespace is kept below `root`, by default `spark.sql.warehouse.dir`. An existing one
-    stays where the catalog says that it is.
+    stays where the catalog says that it is. A new table of transactions is partitioned by
+    `period`: 'day', or 'month' where days would make tiny files.
     """
 
-    def __init__(self, spark: SparkSession, namespace: str, root: str | None = None):
+    def __init__(
+        self, spark: SparkSession, namespace: str, root: str | None = None, period: str = "day"
+    ):
         self.spark = spark
+        self._period = period
         self.namespace = plain_identifier(namespace)
         self._published: dict[str, deque[OwnFolder]] = defaultdict(deque)
         if spark.catalog.databaseExists(namespace):
@@ -65,13 +65,14 @@ class Warehouse:
             self._create_namespace(root or spark.conf.get("spark.sql.warehouse.dir"))
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
+    def scratch(cls, spark: SparkSession, period: str = "month") -> "Warehouse":
         """A new, empty warehouse in scratch space, for trial runs that leave real tables alone."""
-        return cls(spark, f"fraudlens_scratch_{uuid4().hex[:12]}", scratch_path(spark, "warehouse"))
+        namespace = f"fraudlens_scratch_{uuid4().hex[:12]}"
+        return cls(spark, namespace, scratch_path(spark, "warehouse"), period)
 
     def _create_namespace(self, root: str) -> None:
         # All files lie beside the namespace's own folder, which Spark removes when it is dropped.
-        self._home = Location(self.spark, f"{root}/{self.namespace}-{_stamp()}").uri
+        self._home = Location(self.spark, f"{root}/{self.namespace}-{new_name()}").uri
         self.spark.sql(
             f"CREATE DATABASE {self.namespace} LOCATION :path", args={"path": f"{self._home}.db"}
         )
@@ -96,35 +97,53 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """The current rows of a table or view, including those that other sessions wrote."""
+        if name == TXNS.name:
+            return self.history.rows().select(TXNS.columns)
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
+    @property
+    def history(self) -> HistoryTable:
+        """The transactions, for jobs that read or replace only some of their days."""
+        return HistoryTable(self.spark, self.namespace, f"{self._home}/{TXNS.name}")
+
     def stored(self) -> Tables:
         """Vehicles, merchants and transactions."""
         return {table: self.table(table.name) for table in STORED_TABLES}
 
     def create(self, name: str, schema: str | StructType, by_batch: bool = False) -> None:
         """Create an empty table unless it exists; with `by_batch`, one for `put_batch`."""
-        if not self.exists(name):
+        if name == TXNS.name:
+            self.history.create(self._period)
+        elif not self.exists(name):
             layout = "PARTITIONED BY (batch_id bigint)" if by_batch else ""
             self._register(name, schema, self._new_folder(name), layout)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add `rows` to a table by column name, creating the table if need be."""
         self.create(name, rows.schema)
-        rows.select(self.table(name).columns).write.insertInto(self.qualified(name))
+        if name == TXNS.name:
+            self.history.append(rows)
+        else:
+            rows.select(self.table(name).columns).write.insertInto(self.qualified(name))
 
-    def stage(self, name: str, rows: DataFrame) -> Staged:
+    def stage(self, name: str, rows: DataFrame) -> Staged | StagedPeriods:
         """Write the next version of a table. `rows` may be derived from the current one."""
         if self.exists(name) and dict(rows.dtypes) != dict(self.table(name).dtypes):
             raise ValueError(f"The new rows do not have the columns of {self.qualified(name)}")
+        if name == TXNS.name:
+            self.create(name, rows.schema)
+            return self.history.stage(rows)
         folder = self._new_folder(name)
         rows.write.parquet(folder.uri, mode="append")
         return Staged(name, folder, self.spark.read.schema(rows.schema).parquet(folder.uri))
 
-    def publish(self, *versions: Staged) -> None:
+    def publish(self, *versions: Staged | StagedPeriods) -> None:
         """Point each table at its staged version, in the order given."""
         for version in versions:
+            if isinstance(version, StagedPeriods):
+                self.history.publish(version)
+                continue
             if self.exists(version.name):
                 self._alter(version.name, "SET", version.folder)
             else:
@@ -142,7 +161,7 @@ class Warehouse:
     def put_batch(self, name: str, batch_id: int, rows: DataFrame) -> None:
         """Store the `rows` of a numbered batch. A repeated batch replaces its earlier attempt."""
         self.create(name, rows.schema, by_batch=True)
-        folder = OwnFolder(self.spark, f"{self._home}/{name}.batches/{_stamp()}")
+        folder = OwnFolder(self.spark, f"{self._home}/{name}.batches/{new_name()}")
         rows.write.parquet(folder.uri, mode="append")
         partition = f"PARTITION (batch_id = {batch_id:d})"
         change = f"{partition} SET" if self.has_batch(name, batch_id) else f"ADD {partition}"
@@ -159,6 +178,8 @@ class Warehouse:
 
     def superseded_folders(self, name: str) -> list[str]:
         """The folders of a table's earlier versions, oldest first, for a retention policy."""
+        if name == TXNS.name:
+            return self.history.superseded_folders()
         details = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)}")
         location = details.where("col_name = 'Location'").first().data_type
         versions = Location(self.spark, f"{self._home}/{name}")
@@ -166,7 +187,7 @@ class Warehouse:
         return [f"{versions.uri}/{version}" for version in versions.names() if version < current]
 
     def _new_folder(self, name: str) -> OwnFolder:
-        return OwnFolder(self.spark, f"{self._home}/{plain_identifier(name)}/{_stamp()}")
+        return OwnFolder(self.spark, f"{self._home}/{plain_identifier(name)}/{new_name()}")
 
     def _alter(self, name: str, change: str, folder: Location) -> None:
         statement = f"ALTER TABLE {self.qualified(name)} {change} LOCATION :path"

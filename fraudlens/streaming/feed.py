@@ -5,14 +5,23 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from fraudlens.operators.enrichment import enrich
 from fraudlens.operators.joins import new_rows
+from fraudlens.runtime import is_local
 from fraudlens.schema import FEED_DDL
 from fraudlens.sources.filesystem import Location
 from fraudlens.sources.scratch import materialise
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# The ids seen so far outgrow the heap, so state lives on disk and only its changes are uploaded.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def _without_nearby_repeats(stream: DataFrame) -> DataFrame:
     """`stream` with each `txn_id` once in every Arrow batch.
@@ -44,29 +53,51 @@ def with_arrivals(txns: DataFrame, feed: DataFrame) -> DataFrame:
     return txns.unionByName(materialise(arrivals, "arrivals"))
 
 
+def _stream_session(spark: SparkSession) -> SparkSession:
+    """A session of its own for a stream: the caller's settings, and defaults for unset ones."""
+    defaults = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # Each partition is a store of its own, and on one machine Spark's 200 outweigh the work.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in (defaults | spark.conf.getAll).items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
 @dataclass(frozen=True)
 class Feed:
     """The files at `path`, a folder, a glob or a single file.
 
     A job on the feed looks for new files at the interval `every`, such as '30 seconds'. Without
     one it works off the files that are there and stops. `batch_bytes` limits a micro-batch.
+    `history`, earlier payments, tells which merchants are hot even while the feed is still empty.
     """
 
     spark: SparkSession
     path: str
     every: str | None = None
     batch_bytes: int = 16 * 2**30
+    history: DataFrame | None = None
 
     @property
     def trigger(self) -> dict[str, str | bool]:
         return {"processingTime": self.every} if self.every else {"availableNow": True}
 
-    def deliveries(self) -> DataFrame:
-        """The stream as it arrives. It keeps no state, so it still has repeats, but no floods."""
-        reader = self.spark.readStream.schema(FEED_DDL)
+    def deliveries(self, *needed: str, where: Column | str = "true") -> DataFrame:
+        """The stream as it arrives. It keeps no state, so it still has repeats, but no floods.
+
+        Only rows that meet `where` are read. If columns are named as `needed`, all others but the
+        key stay unread and come out as null.
+        """
+        reader = _stream_session(self.spark).readStream.schema(FEED_DDL)
         # By default, a file that is dated a week before the newest one would be skipped.
         limits = {"maxBytesPerTrigger": self.batch_bytes, "maxFileAge": "36500d"}
-        return _without_nearby_repeats(reader.options(**limits).parquet(self._streamable_path()))
+        files = reader.options(**limits).parquet(self._streamable_path())
+        narrow = files.where(where).select(["txn_id", *needed] if needed else files.columns)
+        return _without_nearby_repeats(narrow).to(files.schema)
 
     def _streamable_path(self) -> str:
         """Spark streams only from a folder or a glob, so a single file is named by a glob."""
@@ -74,18 +105,20 @@ class Feed:
         folder, _, name = location.uri.rpartition("/")
         return f"{folder}/{{{name}}}" if location.is_file() else self.path
 
-    def payments(self) -> DataFrame:
-        """The stream with each payment once."""
-        return once_each(self.deliveries())
+    def payments(self, *needed: str, where: Column | str = "true") -> DataFrame:
+        """The `deliveries` with each payment once."""
+        return once_each(self.deliveries(*needed, where=where))
 
     def enriched(self, payments: DataFrame, merchants: DataFrame, how: str = "inner") -> DataFrame:
         """The view of a stream from this feed, followed by `received_at`.
 
-        If the merchants are too many to broadcast, the files so far tell which of them are hot.
+        If the merchants are too many to broadcast, the payments so far tell which of them are hot.
         """
-        landed = self.spark.read.schema(FEED_DDL).parquet(self.path)
-        return enrich(payments, merchants, how, keep=["received_at"], profile=landed)
-
-    def view(self, merchants: DataFrame) -> DataFrame:
-        """The streaming view: each payment with a known merchant once."""
-        return self.enriched(self.payments(), merchants)
+        seen = self.spark.read.schema(FEED_DDL).parquet(self.path).select("merchant_id")
+        if self.history is not None:
+            seen = seen.union(self.history.select("merchant_id"))
+        return enrich(payments, merchants, how, keep=["received_at"], profile=seen)
+
+    def view(self, merchants: DataFrame, *needed: str, where: Column | str = "true") -> DataFrame:
+        """The streaming view: each of the `payments` with a known merchant."""
+        return self.enriched(self.payments(*needed, where=where), merchants)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fraudlens.operators.coercion import names_that_apply
 from fraudlens.operators.joins import new_rows, rows_named_by
 from fraudlens.operators.validation import look_up_parents, value_faults
+from fraudlens.plans.reloading import keep_view_current
 from fraudlens.schema import TXNS, ColumnRules
 from fraudlens.sources.tables import Tables
 from fraudlens.sources.warehouse import Warehouse
@@ -15,6 +16,8 @@ from fraudlens.streaming.sinks import for_each_batch, rereadable
 
 QUARANTINE = "feed_quarantine"
 
+_RENEW_VIEW_EVERY = 1000
+
 
 def _refused(batch: DataFrame, stored: Tables, rules: ColumnRules) -> DataFrame:
     """The payments that cannot be appended, with the first `outcome` that applies and why."""
@@ -47,5 +50,7 @@ def ingest(feed: Feed, warehouse: Warehouse, rules: ColumnRules) -> StreamingQue
             warehouse.put_batch(QUARANTINE, batch_id, _refused(batch, stored, rules))
         sound = batch.join(warehouse.batch(QUARANTINE, batch_id), "txn_id", "left_anti")
         warehouse.append(TXNS.name, new_rows(sound, stored[TXNS], "txn_id") if is_replay else sound)
+        if batch_id % _RENEW_VIEW_EVERY == 0:
+            keep_view_current(warehouse)
 
     return for_each_batch(feed.payments(), feed, warehouse, "ingest", rereadable(feed.spark, write))

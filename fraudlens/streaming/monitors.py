@@ -11,13 +11,13 @@ from fraudlens.ml.models import DEFAULT_THRESHOLD, FraudModel, score
 from fraudlens.ml.preprocessing import with_label
 from fraudlens.operators.enrichment import scorable
 from fraudlens.operators.history import vehicle_totals
-from fraudlens.operators.merging import apply_changes
 from fraudlens.operators.ordering import first_rows, with_place
 from fraudlens.operators.slices import SLICE_ROWS, newest_first
-from fraudlens.operators.spend import countable, daily_spend
+from fraudlens.operators.spend import IS_COUNTABLE, daily_spend
+from fraudlens.schema import TIMESTAMP
 from fraudlens.sources.warehouse import Warehouse
-from fraudlens.streaming.feed import Feed, once_each
-from fraudlens.streaming.sinks import append_to, for_each_batch, keep_summary, rereadable
+from fraudlens.streaming.feed import Feed
+from fraudlens.streaming.sinks import append_to, for_each_batch, keep_summary
 
 DAILY_SPEND = "live_daily_spend"
 HOURLY_FLAGS = "live_hourly_flags"
@@ -25,7 +25,9 @@ LATE_PAYMENTS = "live_late_payments"
 METRICS = "live_metrics"
 RECENT = "live_recent"
 VEHICLE_STATE = "live_vehicle_state"
+VEHICLE_CHANGES = "live_vehicle_changes"
 
+_SCORED_FROM = ("merchant_id", "txn_ts", "amount", "latitude", "longitude", "channel")
 _RECENT_COLUMNS = (
     "txn_id",
     "txn_ts",
@@ -40,8 +42,8 @@ _RECENT_COLUMNS = (
 
 def track_daily_spend(feed: Feed, merchants: DataFrame, warehouse: Warehouse) -> StreamingQuery:
     """Keep `live_daily_spend` by day and category. A late payment counts on the day it was made."""
-    totals = daily_spend(countable(feed.view(merchants)), "category")
-    return keep_summary(totals, feed, warehouse, DAILY_SPEND)
+    view = feed.view(merchants, "merchant_id", "txn_ts", "amount", where=IS_COUNTABLE)
+    return keep_summary(daily_spend(view, "category"), feed, warehouse, DAILY_SPEND)
 
 
 def track_hourly_flags(
@@ -58,7 +60,8 @@ def track_hourly_flags(
     make other payments late.
     """
     late = F.col("received_at") - F.col("txn_ts") > allowed_delay
-    hours = score(feed.view(merchants), model, threshold).groupBy(F.window("txn_ts", "1 hour"))
+    view = feed.view(merchants, *_SCORED_FROM, "received_at")
+    hours = score(view, model, threshold).groupBy(F.window("txn_ts", "1 hour"))
     counts = hours.agg(
         F.count_if(~late).alias("row_count"),
         F.count_if(~late & (F.col("pred") == 1)).alias("flagged"),
@@ -71,7 +74,7 @@ def track_hourly_flags(
         F.try_divide(100 * F.col("flagged"), "row_count").alias("flag_rate_pct"),
         "late_rows",
     )
-    late_rows = scorable(feed.enriched(once_each(feed.deliveries().where(late)), merchants))
+    late_rows = scorable(feed.view(merchants, where=late))
     return (
         keep_summary(hourly, feed, warehouse, HOURLY_FLAGS),
         append_to(late_rows, feed, warehouse, LATE_PAYMENTS),
@@ -82,7 +85,8 @@ def track_metrics(
     feed: Feed, merchants: DataFrame, warehouse: Warehouse, model: FraudModel
 ) -> StreamingQuery:
     """Keep `live_metrics`: what each position of the threshold slider catches and misses."""
-    counts = slider_counts(with_label(score(feed.view(merchants), model)))
+    view = feed.view(merchants, *_SCORED_FROM, "is_fraud")
+    counts = slider_counts(with_label(score(view, model)))
     return keep_summary(counts, feed, warehouse, METRICS, finish=slider_table)
 
 
@@ -97,27 +101,44 @@ def track_recent(
     """Keep the `limit` latest scored payments in `live_recent`, with their `place`.
 
     This needs no memory of past ids: a repeat either meets itself in the table or is too old.
+    Once the list is full, payments behind its last entry are dropped before anything is shuffled.
     """
 
     def write(batch: DataFrame, _: int) -> None:
-        kept = warehouse.table(RECENT).drop("place")
-        rows = batch.unionByName(kept).dropDuplicates(["txn_id"])
+        kept = warehouse.table(RECENT)
+        if last := kept.where(F.col("place") == limit).selectExpr("string(txn_ts)").first():
+            batch = batch.where(F.col("txn_ts") >= F.lit(last[0]).cast(TIMESTAMP))
+        rows = batch.unionByName(kept.drop("place")).dropDuplicates(["txn_id"])
         newest = first_rows(rows, newest_first(), limit)
         warehouse.replace({RECENT: with_place(newest, newest_first())})
 
-    scored = score(feed.enriched(feed.deliveries(), merchants), model, threshold)
+    scored = score(feed.enriched(feed.deliveries(*_SCORED_FROM), merchants), model, threshold)
     shown = scored.select(*_RECENT_COLUMNS)
     warehouse.create(RECENT, shown.withColumn("place", F.lit(1)).schema)
     return for_each_batch(shown, feed, warehouse, RECENT, write)
 
 
-def track_vehicles(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
-    """Keep one row for each vehicle in `live_vehicle_state`: its totals and latest payment."""
+def track_vehicles(feed: Feed, warehouse: Warehouse, compact_every: int = 100) -> StreamingQuery:
+    """Keep one row for each vehicle in `live_vehicle_state`: its totals and latest payment.
 
-    def write(changed: DataFrame, _: int) -> None:
-        current = apply_changes(warehouse.table(VEHICLE_STATE), changed, "vehicle_id")
-        warehouse.replace({VEHICLE_STATE: current})
+    A batch only appends its vehicles to `live_vehicle_changes`. The state is a view of the row with
+    the most payments, so a replayed batch does no harm. Outdated rows are dropped once in
+    `compact_every` batches.
+    """
 
-    totals, merge = vehicle_totals(feed.payments()), rereadable(feed.spark, write)
-    warehouse.create(VEHICLE_STATE, totals.schema)
-    return for_each_batch(totals, feed, warehouse, VEHICLE_STATE, merge, mode="update")
+    def write(changed: DataFrame, batch_id: int) -> None:
+        warehouse.append(VEHICLE_CHANGES, changed)
+        warehouse.spark.catalog.refreshTable(changes)
+        if (batch_id + 1) % compact_every == 0:
+            warehouse.replace({VEHICLE_CHANGES: warehouse.table(VEHICLE_STATE)})
+
+    totals = vehicle_totals(feed.payments("vehicle_id", "merchant_id", "txn_ts", "amount"))
+    changes, state = map(warehouse.qualified, (VEHICLE_CHANGES, VEHICLE_STATE))
+    warehouse.create(VEHICLE_CHANGES, totals.schema)
+    warehouse.spark.sql(
+        f"""
+        CREATE VIEW IF NOT EXISTS {state} AS SELECT newest.*
+        FROM (SELECT max_by(struct(*), row_count) AS newest FROM {changes} GROUP BY vehicle_id)
+        """
+    )
+    return for_each_batch(totals, feed, warehouse, VEHICLE_STATE, write, mode="update")

@@ -4,47 +4,18 @@ A stream keeps its progress in the warehouse under its name, and carries on from
 is started again.
 """
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fraudlens.runtime import is_local, small_frame
+from fraudlens.runtime import small_frame
 from fraudlens.sources.scratch import briefly_materialised
 from fraudlens.sources.warehouse import Warehouse
 from fraudlens.streaming.feed import Feed
 
 BatchWriter = Callable[[DataFrame, int], None]
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-# The ids seen so far outgrow the heap, so state lives on disk and only its changes are uploaded.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-_starting = threading.Lock()
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in unset state settings while a stream starts, which is when it copies them."""
-    defaults = dict(_STATE_DEFAULTS)
-    if is_local(spark):
-        # Each partition is a store of its own, and on one machine Spark's 200 outweigh the work.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _starting:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, defaults[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
-
 
 def _writer(rows: DataFrame, feed: Feed, warehouse: Warehouse, name: str) -> DataStreamWriter:
     writer = rows.writeStream.queryName(warehouse.qualified(name)).trigger(**feed.trigger)
@@ -54,9 +25,7 @@ def _writer(rows: DataFrame, feed: Feed, warehouse: Warehouse, name: str) -> Dat
 def append_to(rows: DataFrame, feed: Feed, warehouse: Warehouse, name: str) -> StreamingQuery:
     """Append `rows` to table `name`. The file sink's own log hides files of failed attempts."""
     warehouse.create(name, rows.schema)
-    with _state_defaults(feed.spark):
-        writer = _writer(rows, feed, warehouse, name).format("parquet")
-        return writer.toTable(warehouse.qualified(name))
+    return _writer(rows, feed, warehouse, name).format("parquet").toTable(warehouse.qualified(name))
 
 
 def for_each_batch(
@@ -68,8 +37,7 @@ def for_each_batch(
     mode: str = "append",
 ) -> StreamingQuery:
     """Hand each micro-batch to `write`, which must read it exactly once and be safe to repeat."""
-    with _state_defaults(feed.spark):
-        return _writer(rows, feed, warehouse, name).outputMode(mode).foreachBatch(write).start()
+    return _writer(rows, feed, warehouse, name).outputMode(mode).foreachBatch(write).start()
 
 
 def rereadable(spark: SparkSession, write: BatchWriter) -> BatchWriter:

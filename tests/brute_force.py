@@ -7,21 +7,24 @@ from fraudlens.queries.preparation_sql import TRAINING_FRAME
 from tests.comparing import sql_frame
 
 NUMERIC = ["log_amount", "hour", "dow", "geo_delta"]
+CATEGORICAL = ["channel", "category"]
 
 
 def training_rows(data_dir: str) -> pd.DataFrame:
     return sql_frame(TRAINING_FRAME, data_dir)
 
 
-def design_matrix(rows: pd.DataFrame, fitted_on: pd.DataFrame) -> np.ndarray:
+def design_matrix(
+    rows: pd.DataFrame, fitted_on: pd.DataFrame, numeric=NUMERIC, categorical=CATEGORICAL
+) -> np.ndarray:
     """Scaled numbers, indicators and a constant, with statistics and levels from `fitted_on`."""
-    deviations = fitted_on[NUMERIC].std(ddof=0).replace(0, 1)
+    deviations = fitted_on[numeric].std(ddof=0).replace(0, 1)
     indicators = [
         rows[feature] == level
-        for feature in ("channel", "category")
+        for feature in categorical
         for level in sorted(set(fitted_on[feature]))
     ]
-    scaled = (rows[NUMERIC] - fitted_on[NUMERIC].mean()) / deviations
+    scaled = (rows[numeric] - fitted_on[numeric].mean()) / deviations
     return np.column_stack([scaled, *indicators, np.ones(len(rows))])
 
 

@@ -4,10 +4,11 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from fraudlens.operators.csv_records import parse_records
 from fraudlens.plans.reloading import export_csv, reload_strictly
-from fraudlens.schema import STORED_TABLES, VEHICLES
+from fraudlens.schema import STORED_TABLES, TXNS, VEHICLES
 from fraudlens.sources.csv_files import read_csv_lines, read_table_csv
 from tests import samples
 from tests.comparing import assert_same_rows, column
@@ -51,6 +52,18 @@ def test_columns_are_found_by_name_and_long_records_are_malformed(spark, tmp_pat
     ]
 
 
+def test_many_tasks_read_one_file_and_a_stray_quote_costs_one_record(spark, tmp_path, configure):
+    records = [f"T{n},V0,M0,2024-01-07,5,37.5,-122,web,0" for n in range(1000)]
+    records[1] = records[1].replace("V0", '"V0')
+    path = tmp_path / "transactions.csv"
+    path.write_text("\n".join([",".join(TXNS.columns), *records]))
+    configure("spark.sql.files.maxPartitionBytes", 5000)
+    read = read_table_csv(spark, str(path), TXNS).withColumn("task", F.spark_partition_id())
+    rows = read.collect()
+    assert len(rows) == 1000 and len({row.task for row in rows}) > 5
+    assert [row.txn_id for row in rows if row.malformed] == ["T1"]
+
+
 def test_files_of_one_table_must_share_their_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("vehicle_id,make,model,year\nV0,Kia,EV,2020\n")
     (tmp_path / "b.csv").write_text("vehicle_id,model,make,year\nV1,EV,Kia,2020\n")

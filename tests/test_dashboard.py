@@ -16,14 +16,14 @@ from fraudlens.queries.dashboard import enriched_view, filtered_txns
 from fraudlens.queries.inputs import saved_model, stored_view
 from fraudlens.sources.tables import DataFolder
 from fraudlens.streaming.feed import with_arrivals
-from tests.comparing import assert_same_rows, column, expected_sql, sql_result
+from tests.comparing import assert_same_rows, column, expected_sql, plan_of, sql_result
+
+NARROWED = ["filtered_txns", "flagged_txns", "kpis_by_filter", "slice_daily_spend"]
 
 
 @pytest.fixture
 def large_history(monkeypatch):
-    """Make slices look for their rows as they do in a table that takes many waves to scan."""
-    monkeypatch.setattr(slices, "scans_in_one_wave", lambda _: False)
-    # With this margin the last days suffice for some of the sample requests and not for others.
+    """Make the last days of a small table seem enough for a slice, as those of a large one are."""
     monkeypatch.setattr(slices, "_FILTER_MARGIN", 3)
 
 
@@ -48,7 +48,7 @@ def test_all_tables_come_from_one_slice(spark, odd_dir, warehouse):
     assert_same_rows(warehouse.table(dashboard.OPTIONS), options)
 
 
-@pytest.mark.parametrize("name", ["filtered_txns", "flagged_txns", "kpis_by_filter"])
+@pytest.mark.parametrize("name", NARROWED)
 def test_narrowing_by_time_changes_no_result(spark, data_dir, empty_dir, large_history, name):
     for folder in (str(Path(data_dir).with_name("sf0.1")), empty_dir):
         expected = sql_result(expected_sql()[name], folder)
@@ -62,7 +62,24 @@ def test_the_old_days_of_a_large_history_are_left_alone(spark, data_dir, large_h
     assert len(slices.latest(guarded, Request(limit=20), txns).collect()) == 20
 
 
-@pytest.mark.parametrize("limit", [-1, 0, slices.MAX_LIMIT + 1])
+def test_each_pair_is_cut_at_its_own_time_before_any_shuffle(spark):
+    rows = spark.range(1000).selectExpr(
+        "id AS txn_id",
+        "timestamp_ntz'2024-01-01' + id * INTERVAL 1 MINUTE AS txn_ts",
+        "'Fuel' AS category",
+        "if(id < 3, 'rare', 'web') AS channel",
+    )
+    cut = slices.latest_of_each_pair(rows, 5)
+    assert "hashpartitioning" not in plan_of(cut)
+    assert column(cut, "txn_id") == [0, 1, 2, *range(995, 1000)]
+
+
+def test_requests_of_any_limit_share_one_reading_of_the_transactions(spark, odd_dir):
+    answers = filtered_txns(spark, odd_dir, [Request(limit=200_000), Request("Fuel", limit=3)])
+    assert "txns.parquet" not in plan_of(answers) and answers.count() == 361 + 3
+
+
+@pytest.mark.parametrize("limit", [-1, 0])
 def test_an_unusable_limit_is_refused(limit):
     with pytest.raises(ValueError, match="row limit"):
         Request(limit=limit)

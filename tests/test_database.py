@@ -4,9 +4,10 @@ from datetime import date
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from fraudlens.operators.enrichment import enrich
+from fraudlens.operators.enrichment import VIEW_NAME, enrich
 from fraudlens.operators.slices import Request, latest
 from fraudlens.queries.loading import publish_to_database
 from fraudlens.schema import MERCHANTS, STORED_TABLES, TXNS, VEHICLES, ColumnRules
@@ -43,6 +44,7 @@ def test_the_view_reads_back_exactly_and_in_even_parts(database, stored):
     [
         Request(limit=50),
         Request("Fuel", "web", 7),
+        Request("Fuel "),
         # A made-up injection attempt, which must match nothing.
         Request("Fuel' OR '1'='1"),
         Request(channel="web", limit=None),
@@ -53,12 +55,27 @@ def test_the_database_answers_dashboard_requests(database, stored, request_):
     assert_same_rows(read_latest(database, request_), expected)
 
 
-def test_rows_that_a_retried_task_staged_twice_are_published_once(database, stored):
-    doubled = {table: rows.unionAll(rows) for table, rows in stored.items()}
-    assert dict(publish(database, doubled, samples.RULES).collect()) == COUNTS
+def test_the_view_has_its_features_inside_the_database(database, stored):
+    names = ["hour", "dow", "log_amount", "geo_delta"]
+    quoted = ", ".join(f'"{name}"' for name in names)
+    inside = database.read(f"SELECT txn_id, {quoted} FROM {database.qualified(VIEW_NAME)}")
+    expected = enrich(stored[TXNS], stored[MERCHANTS]).select("txn_id", *names)
+    assert_same_rows(inside.toDF(*expected.columns), expected)
 
 
-@pytest.mark.parametrize("fault", [{"amount": 0}, {"merchant_id": "M9"}, {"txn_id": "T0"}])
+def test_rows_that_a_retried_task_staged_twice_are_published_once(database, stored, monkeypatch):
+    write = DataFrameWriter.jdbc
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda *given: [write(*given), write(*given)])
+    assert dict(publish(database, stored, samples.RULES).collect()) == COUNTS
+
+
+def test_a_repeated_key_is_refused_even_on_identical_rows(database, stored):
+    with pytest.raises(ValueError, match="key constraint"):
+        publish(database, stored | {TXNS: stored[TXNS].union(stored[TXNS])}, samples.RULES)
+    assert dict(row_counts(database).collect()) == COUNTS
+
+
+@pytest.mark.parametrize("fault", [{"amount": 0}, {"merchant_id": "M9"}])
 def test_a_broken_constraint_leaves_the_database_as_it_was(database, stored, fault):
     broken = stored[TXNS].withColumns({name: F.lit(value) for name, value in fault.items()})
     fewer_vehicles = stored[VEHICLES].join(stored[TXNS], "vehicle_id", "left_semi")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from fraudlens.ml.descent import GradientDescent, Progress
-from fraudlens.ml.preprocessing import BIAS, fit_terms
+from fraudlens.ml.preprocessing import BIAS, fit_preprocessing, fit_terms
 from fraudlens.ml.store import load_model
 from fraudlens.plans.training import DESCENT_PROGRESS, continue_descent
 from fraudlens.queries.inputs import saved_model, stored_view
@@ -63,13 +63,13 @@ def test_weights_and_last_epoch_are_those_of_plain_descent(
 def test_the_loss_is_logged_on_request(spark, odd_dir, caplog):
     frame = training_frame(spark, odd_dir)
     with caplog.at_level(logging.INFO, logger="fraudlens"):
-        GradientDescent(epochs=150, verbose=True).fit(frame, fit_terms(frame))
+        GradientDescent(epochs=150, verbose=True).fit(frame, *fit_preprocessing(frame))
     assert [record.args[0] for record in caplog.records] == [0, 100, 149]
 
 
 def test_descent_needs_rows(spark, empty_dir):
     with pytest.raises(ValueError, match="no rows"):
-        GradientDescent().fit(training_frame(spark, empty_dir), [])
+        GradientDescent().fit(training_frame(spark, empty_dir), [], {})
 
 
 def test_two_runs_equal_one(spark, odd_dir, rows):

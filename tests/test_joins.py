@@ -52,6 +52,13 @@ def test_the_clause_for_views_splits_the_hot_key_too(spark, dimension, no_broadc
     assert plan_of(joined).count("hashpartitioning") == 2
 
 
+def test_the_clause_for_views_splits_every_hot_key(spark, dimension, no_broadcast, configure):
+    configure("spark.sql.shuffle.partitions", 500)
+    spark.range(900_000).selectExpr("string(id % 300) AS key").createOrReplaceTempView("many")
+    dimension.createOrReplaceTempView("few")
+    assert lookup_join_sql(spark, "many", "few", "key").count("X'") == 2 * 300
+
+
 def test_a_small_dimension_is_broadcast(spark, dimension):
     plan = plan_of(lookup_join(facts_with_hot(spark, "7"), dimension, "key"))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

@@ -48,3 +48,10 @@ def test_first_rows_stay_a_top_k_under_later_projections(spark):
     derived = top.withColumn("root", F.cbrt("amount")).withColumn("square", F.expr("root * root"))
     assert "TakeOrderedAndProject" in plan_of(derived)
     assert "rangepartitioning" not in plan_of(derived)
+
+
+def test_first_rows_that_are_merged_in_a_tree(spark, configure):
+    rows, order = skewed(spark, 3000), [F.desc("amount"), F.asc("id")]
+    expected = rows.orderBy(*order).take(40)
+    configure("spark.sql.shuffle.partitions", 1000)
+    assert first_rows(rows, order, 40).collect() == expected

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fraudlens.functions.rules import FraudRules
 from fraudlens.ml.models import LogisticModel, score
 from fraudlens.ml.preprocessing import Term
-from fraudlens.plans.scoring import DECISION_CHANGES, SCORES, rescore, score_new
+from fraudlens.plans.scoring import DECISION_CHANGES, SCORES, refresh_scores, rescore, score_new
 from fraudlens.queries import rules, rules_sql, scoring, scoring_sql
 from fraudlens.queries.inputs import saved_model, stored_view
 from fraudlens.sources.tables import DataFolder
@@ -56,6 +56,27 @@ def test_a_stopped_rollout_is_completed_by_a_rerun(spark, odd_dir, payments, war
     assert_same_rows(changes, sql_result(scoring_sql.RESCORE_NEW_VERSION, odd_dir))
 
 
+def test_a_rollout_that_would_drop_scores_is_refused(spark, odd_dir, payments, warehouse):
+    txns, merchants = payments
+    score_new(txns, merchants, saved_model(spark, odd_dir, "logreg_prev"), warehouse)
+    with pytest.raises(ValueError, match="T0007"):
+        rescore(txns.where("txn_id != 'T0007'"), merchants, saved_model(spark, odd_dir), warehouse)
+    assert column(warehouse.table(SCORES), "model_name") == ["logreg_prev"] * 360
+
+
+def test_only_changed_inputs_are_rescored(spark, odd_dir, payments, warehouse, stop_at):
+    (txns, merchants), model = payments, saved_model(spark, odd_dir)
+    score_new(txns, merchants, model, warehouse)
+    moved = merchants.withColumn("latitude", F.expr("latitude + int(merchant_id = 'M1')"))
+    corrected = txns.withColumn("is_fraud", ~F.col("is_fraud")), moved, model, warehouse
+    stop_at("publish")
+    with pytest.raises(InterruptedError):
+        refresh_scores(*corrected)
+    affected = column(txns.where("merchant_id = 'M1' AND NOT isnan(latitude)"), "txn_id")
+    assert column(refresh_scores(*corrected), "txn_id") == affected
+    assert refresh_scores(*corrected).isEmpty() and warehouse.table(SCORES).count() == 360
+
+
 def test_the_web_sample_covers_the_exposed_payments(spark, odd_dir):
     sample = rules.rule_web_sample(spark, odd_dir).toPandas()
     exposed = sql_frame(f"SELECT txn_id FROM ({rules_sql.RULE_LABELS}) WHERE risky_web", odd_dir)

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -17,7 +18,7 @@ from fraudlens.streaming import monitors, payments
 from fraudlens.streaming.feed import Feed
 from fraudlens.streaming.sinks import wait_for
 from tests import samples
-from tests.comparing import assert_same_rows, column, expected_sql, sql_result
+from tests.comparing import assert_same_rows, column, expected_sql, plan_of, sql_result
 
 QUERIES = queries_in(streams)
 
@@ -72,7 +73,7 @@ def test_odd_rows_over_batches_and_a_restart(spark, odd_dir, arrivals, name):
         ("stream_scorer", "put_batch", payments.UNSCORED, False),
         ("stream_daily_spend", "publish", None, True),
         ("stream_recent_scored", "publish", None, True),
-        ("stream_vehicle_state", "publish", None, True),
+        ("stream_vehicle_state", "append", None, True),
     ],
 )
 def test_a_batch_that_failed_midway_is_replayed(
@@ -116,6 +117,30 @@ def test_a_flood_of_copies_is_thinned_before_the_state(spark, tmp_path, warehous
     assert seen_ids.customMetrics["numDroppedDuplicateRows"] < 10
 
 
+def test_a_batch_writes_only_its_own_vehicles_until_they_are_compacted(spark, tmp_path, warehouse):
+    payment, stored_rows = samples.odd_tables()["txn_feed"][30], []
+    for number, vehicles in enumerate(["ABC", "A", "B"]):
+        rows = [(f"T{number}{vehicle}", vehicle, *payment[2:]) for vehicle in vehicles]
+        pq.write_table(samples.arrow_table("txn_feed", rows), tmp_path / f"{number}.parquet")
+        wait_for(monitors.track_vehicles(Feed(spark, str(tmp_path)), warehouse, compact_every=3))
+        stored_rows.append(warehouse.table(monitors.VEHICLE_CHANGES).count())
+    assert stored_rows == [3, 4, 3]
+    assert column(warehouse.table(monitors.VEHICLE_STATE), "row_count") == [1, 2, 2]
+
+
+def test_a_stream_reads_only_what_it_needs_in_a_session_of_its_own(spark, arrivals):
+    stream = arrivals.feed.deliveries("amount", where="amount > 0")
+    assert stream.sparkSession is not spark and len(stream.columns) == 10
+    assert re.search(r"MapInArrow\s+Input \[2\]", plan_of(stream))
+
+
+def test_history_tells_an_empty_feed_its_hot_merchant(spark, odd_dir, tmp_path, no_broadcast):
+    merchants = DataFolder(spark, odd_dir).table("merchants")
+    history = spark.range(5000).selectExpr("'M2' AS merchant_id")
+    feeds = [Feed(spark, str(tmp_path), history=known) for known in (None, history)]
+    assert ["BroadcastHashJoin" in plan_of(feed.view(merchants)) for feed in feeds] == [False, True]
+
+
 def test_late_payments_are_kept_aside(spark, odd_dir, arrivals, warehouse):
     merchants, model = DataFolder(spark, odd_dir).table("merchants"), saved_model(spark, odd_dir)
     arrivals.land(0, 1)

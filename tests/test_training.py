@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from fraudlens.ml.models import LogisticModel, score
-from fraudlens.ml.preprocessing import BIAS, fit_scaling
+from fraudlens.ml.preprocessing import BIAS, Features, fit_scaling, fit_terms
 from fraudlens.ml.store import load_model, save_model
 from fraudlens.operators.enrichment import VIEW_NAME
 from fraudlens.plans.full_run import run_from_delivery
+from fraudlens.plans.monthly_models import load_monthly_model, retrain_by_month
 from fraudlens.plans.training import VALIDATION_SCORES, compare, fit_on_all, train
 from fraudlens.queries import loading_sql, training
 from fraudlens.queries.inputs import feed_view, saved_model, stored_view
@@ -148,6 +149,55 @@ def test_the_full_run_is_right_and_repeatable(spark, data_dir, trial, tmp_path):
     assert_same_rows(again, result)
 
 
+def test_a_seed_fixes_the_forest_however_its_input_is_stored(spark, odd_dir, configure):
+    view = stored_view(spark, odd_dir)
+    one = fit_on_all(view, "random_forest", trees=3, depth=3)
+    configure("spark.sql.files.maxPartitionBytes", 2000)
+    other = fit_on_all(view.repartition(5, "amount"), "random_forest", trees=3, depth=3)
+    assert_same_rows(score(view, one), score(view, other))
+
+
+def test_a_loaded_model_with_chosen_features_is_the_exact_minimiser(spark, data_dir):
+    rows = with_features(training.train_chosen_features(spark, data_dir), data_dir)
+    vehicles = "SELECT txn_id, make, model_year FROM txns JOIN vehicles USING (vehicle_id)"
+    rows = rows.merge(sql_frame(vehicles, data_dir))
+    fitted_on = rows[rows.split == "train"]
+    lists = [*brute_force.NUMERIC, "model_year"], [*brute_force.CATEGORICAL, "make"]
+    inputs = design_matrix(rows, fitted_on, *lists)
+    weights = balanced_minimiser(inputs[rows.split == "train"], fitted_on.label.to_numpy())
+    assert list(rows.proba) == pytest.approx(probabilities(inputs, weights), abs=2e-3)
+
+
+def test_levels_are_counted_by_column_and_not_by_combination(spark):
+    frame = spark.range(40_000).selectExpr("id % 200 AS a", "id DIV 200 AS b")
+    assert len(fit_terms(frame, Features((), ("a", "b"), max_levels=400))) == 400
+    with pytest.raises(ValueError, match="max_levels"):
+        fit_terms(frame, Features((), ("a", "b"), max_levels=399))
+    with pytest.raises(ValueError, match="not key or label"):
+        Features(("amount", "is_fraud"))
+
+
+def test_each_month_is_scored_by_a_model_of_the_earlier_ones(spark, data_dir, tmp_path):
+    view = stored_view(spark, data_dir).where("txn_ts < timestamp_ntz'2024-01-01'")
+    run = retrain_by_month(view, str(tmp_path))
+    rows = run.scores.toPandas().merge(training_rows(data_dir))
+    assert len(rows) == view.count() and rows.proba.isna().equals(rows.month == "2023-10")
+    for month, roc_auc, *_ in (metrics := sorted(run.metrics.collect())):
+        own, earlier = rows[rows.month == month], rows[rows.month < month]
+        weights = balanced_minimiser(design_matrix(earlier, earlier), earlier.label.to_numpy())
+        exact = probabilities(design_matrix(own, earlier), weights)
+        assert list(own.proba) == pytest.approx(exact, abs=2e-3)
+        assert set(own.train_rows) == {len(earlier)}
+        assert roc_auc == pytest.approx(brute_force.roc_auc(own))
+        loaded = score(view, load_monthly_model(spark, str(tmp_path), month))
+        assert len(own.merge(loaded.select("txn_id", "proba").toPandas())) == len(own)
+    assert [row.month for row in metrics] == ["2023-11", "2023-12"]
+
+
+def test_monthly_retraining_without_rows(spark, empty_dir):
+    assert training.retrain_monthly(spark, empty_dir).isEmpty()
+
+
 def test_a_constant_feature_gets_scale_one(spark, odd_dir):
     frame = stored_view(spark, odd_dir).withColumn("geo_delta", F.lit(0.1)).repartition(7)
     assert fit_scaling(frame)[3].scale == 1.0

@@ -9,7 +9,7 @@ from fraudlens.queries import loading, loading_sql, quality, quality_sql
 from fraudlens.queries.inputs_sql import RAW
 from fraudlens.schema import TXNS, VEHICLES, ColumnRules
 from tests import samples
-from tests.comparing import assert_same_rows, column, sql_result
+from tests.comparing import assert_same_rows, column, plan_of, sql_result
 
 
 def violations(delivery, rules=samples.RULES):
@@ -70,12 +70,24 @@ def test_allowed_values_are_settings(spark):
         ColumnRules(channels=("it's",)).checks(TXNS)
 
 
-def test_large_deliveries_have_the_same_violations(spark, odd_dir, no_broadcast, monkeypatch):
-    monkeypatch.setattr(validation, "scans_in_one_wave", lambda _: False)
+def test_large_deliveries_have_the_same_violations(spark, odd_dir, no_broadcast):
     expected = sql_result(quality_sql.CONSTRAINT_VIOLATIONS, odd_dir)
     assert_same_rows(quality.constraint_violations(spark, odd_dir), expected)
 
 
+def test_a_small_batch_does_not_shuffle_large_parents(spark, monkeypatch):
+    def noting(frame, _):
+        plans.append(plan_of(frame))
+        return frame
+
+    plans, batch = [], spark.sql("VALUES ('T1', '7'), ('T2', 'x') AS batch (txn_id, vehicle_id)")
+    monkeypatch.setattr(validation, "materialise", noting)
+    vehicles = spark.range(10**12).selectExpr("string(id) AS vehicle_id")
+    monkeypatch.setattr(validation, "mark_matches", lambda rows, *_, **__: rows)
+    validation.look_up_parents(batch, {VEHICLES: vehicles}, ["txn_id"], batch)
+    assert "BroadcastHashJoin LeftSemi" in plans[0]
+
+
 @pytest.mark.parametrize("placeholder", [None, "", "unknown"])
 def test_rows_with_a_placeholder_key_are_spread(spark, no_broadcast, configure, placeholder):
     configure("spark.sql.adaptive.enabled", False)
