@@ -141,10 +141,10 @@ def _nearest(
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
     blocks = math.ceil(asked.count() / block_queries) or 1
     in_blocks = asked.distinct().withColumn("block", _drawn_from(blocks))
-    sides = in_blocks.withColumn("shard", each_of(shards)), index.withColumn("block", each_of(blocks))
+    sent = in_blocks.withColumn("shard", each_of(shards))
     visitors, hosts = (
         side.withColumn("length", F.size("vector")).groupBy("shard", "block", "length")
-        for side in sides
+        for side in (sent, index.withColumn("block", each_of(blocks)))
     )
     finds = visitors.cogroup(hosts).applyInArrow(visit, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

@@ -82,7 +82,8 @@ QUALITY_VERDICTS = f"""
     WITH {_PLACED_WORDS},
     lines AS (
         SELECT doc_id, source, md5(text) AS copy, line, len({_words("line")}) AS size,
-            regexp_replace(lower(array_to_string({_words("line")}, ' ')), '[0-9]+', '0', 'g') AS form
+            regexp_replace(lower(array_to_string({_words("line")}, ' ')), '[0-9]+', '0', 'g')
+                AS form
         FROM (SELECT doc_id, source, text, unnest(string_split(text, chr(10))) AS line FROM texts)
         WHERE size > 0
     ),

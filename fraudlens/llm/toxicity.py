@@ -37,14 +37,15 @@ class ToxicitySettings:
     """How the classifier is fitted.
 
     It learns from a sample of at most `max_documents` labelled documents, drawn by a hash of their
-    ids, and from the `max_cues` cues that lean most towards the toxic ones. A cue is used if it adds
-    `cue_price` to the log likelihood, which favours few cues that explain many documents. Hiding
-    the share `dropout` of the sentences lets it also learn cues that others make redundant.
+    ids, and from the `max_cues` cues that lean most towards the toxic ones. A cue is trusted if it
+    adds `sure_evidence` to the log likelihood on its own, or `cue_price` where no such cue occurs.
+    The share `dropout` of the sentences is hidden in training, so that a few offences suffice.
     """
 
     max_documents: int = 20_000
     max_cues: int = 500
-    cue_price: float = 2.5
+    cue_price: float = 4.0
+    sure_evidence: float = 12.0
     dropout: float = 0.6
     steps: int = 40
     learning_rate: float = 0.1
@@ -120,8 +121,8 @@ def _cue_counts(texts: pa.Array, labels: pa.Array) -> dict:
     return {"cue": cues, "texts": count(cue), "toxic": count(cue[toxic])}
 
 
-def _screened_cues(sample: DataFrame, limit: int) -> pd.Index:
-    """The cues whose texts are most clearly more often toxic than others, by a likelihood ratio."""
+def _screened_cues(sample: DataFrame, limit: int) -> pd.Series:
+    """The log likelihood ratio of the cues whose texts are most clearly toxic more than others."""
     rate = sample.agg(F.expr("(count_if(label = 1) + 1) / (count(*) + 2)")).first()[0]
     counts = flat_map(sample, _cue_counts, "cue long, texts long, toxic long")
     totals = counts.groupBy("cue").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
@@ -129,8 +130,9 @@ def _screened_cues(sample: DataFrame, limit: int) -> pd.Index:
     own_rate = (toxic + rate) / (F.col("texts") + 1)
     evidence = toxic * F.log(own_rate / rate) + clean * F.log((1 - own_rate) / (1 - rate))
     leaning = totals.where(toxic * (1 - rate) > 3 * clean * rate)
-    best = first_rows(leaning, [evidence.desc(), F.col("cue")], limit)
-    return pd.Index(np.sort(best.select("cue").toArrow()["cue"].to_numpy()))
+    ranked = leaning.select("cue", evidence.alias("evidence"))
+    best = first_rows(ranked, [F.desc("evidence"), F.col("cue")], limit).toArrow().sort_by("cue")
+    return pd.Series(best["evidence"].to_numpy(), best["cue"].to_numpy())
 
 
 def _bags(cues: pd.Index, texts: pa.Array) -> dict:
@@ -153,14 +155,14 @@ class _Likelihood:
     Each bag is seen in several views, each of which hides a random share of its sentences.
     """
 
-    def __init__(self, bags: pa.Table, dropout: float, seed: int):
+    def __init__(self, bags: pa.Table, settings: ToxicitySettings):
         self.toxic = np.tile(bags["label"].to_numpy() == 1, _VIEWS)
         self.sentences = np.tile(bags["sentences"].to_numpy(), _VIEWS)
         used_in = arrays.owners(pc.list_value_length(bags["cue"]).to_numpy())
         within = pc.list_flatten(bags["sentence"]).to_numpy()
         sentence, places = pd.factorize(used_in << 32 | within)
-        shown = np.random.default_rng(seed).random((_VIEWS, len(places))) >= dropout
-        view, use = np.nonzero(shown[:, sentence])
+        draws = np.random.default_rng(settings.seed).random((_VIEWS, len(places)))
+        view, use = np.nonzero((draws >= settings.dropout)[:, sentence])
         self.cue = pc.list_flatten(bags["cue"]).to_numpy()[use]
         self.sentence, places = pd.factorize((view * len(bags) + used_in[use]) << 32 | within[use])
         self.bag = places >> 32
@@ -168,16 +170,17 @@ class _Likelihood:
     def _losses(self, bags: np.ndarray, hazards: np.ndarray) -> np.ndarray:
         return np.where(self.toxic[bags], -np.log(-np.expm1(-hazards)), hazards)
 
-    def choose_cues(self, count: int, price: float) -> np.ndarray:
-        """First weights: the cue that explains most is added, until none is worth its `price`."""
+    def choose_cues(self, prices: np.ndarray) -> np.ndarray:
+        """First weights: the cue that explains most is added, until none is worth its price."""
         pairs, uses = np.unique(self.bag[self.sentence] << 32 | self.cue, return_counts=True)
         bag, cue = pairs >> 32, pairs & 0xFFFFFFFF
-        weights, hazards = np.zeros(count), self.sentences * np.logaddexp(0, _FIRST_BIAS)
+        weights, hazards = np.zeros(len(prices)), self.sentences * np.logaddexp(0, _FIRST_BIAS)
         while len(cue):
             now = self._losses(bag, hazards[bag])
             gains = [now - self._losses(bag, hazards[bag] + h * uses) for h in _TRIAL_HAZARDS]
-            by_cue = np.array([np.bincount(cue, gain, count) for gain in gains])
-            if by_cue.max() <= price * _VIEWS:
+            by_cue = np.array([np.bincount(cue, gain, len(prices)) for gain in gains])
+            by_cue -= prices * _VIEWS
+            if by_cue.max() <= 0:
                 break
             trial, best = np.unravel_index(by_cue.argmax(), by_cue.shape)
             weights[best] = np.log(np.expm1(_TRIAL_HAZARDS[trial])) - _FIRST_BIAS
@@ -197,16 +200,23 @@ class _Likelihood:
         return np.append(np.bincount(self.cue, blame[self.sentence], len(weights)), along_bias)
 
 
-def _fit(bags: pa.Table, cues: pd.Index, settings: ToxicitySettings) -> ToxicityModel:
+def _fit(bags: pa.Table, evidence: pd.Series, settings: ToxicitySettings) -> ToxicityModel:
     """Choose a few cues greedily, then fit their weights and the bias together by AdaGrad."""
-    likelihood = _Likelihood(bags, settings.dropout, settings.seed)
-    weights = np.append(likelihood.choose_cues(len(cues), settings.cue_price), _FIRST_BIAS)
+    sure = evidence.to_numpy() >= settings.sure_evidence
+    cues = bags["cue"].combine_chunks()
+    with_sure_cue = cues.value_parent_indices().filter(sure[cues.flatten().to_numpy()])
+    explained = np.isin(np.arange(len(bags)), with_sure_cue)
+    rest = _Likelihood(bags.filter(~explained | (bags["label"].to_numpy() == 0)), settings)
+    needed = rest.choose_cues(np.full(len(sure), settings.cue_price)) != 0
+
+    likelihood = _Likelihood(bags, settings)
+    weights = np.append(likelihood.choose_cues(np.where(sure | needed, 0.5, np.inf)), _FIRST_BIAS)
     chosen, squares = weights != 0, np.ones_like(weights)
     for _ in range(settings.steps):
         gradient = likelihood.gradient(weights[:-1], weights[-1]) * chosen
         squares += gradient**2
         weights -= settings.learning_rate * gradient / np.sqrt(squares)
-    return ToxicityModel(cues[chosen[:-1]], weights[:-1][chosen[:-1]], float(weights[-1]))
+    return ToxicityModel(evidence.index[chosen[:-1]], weights[chosen][:-1], float(weights[-1]))
 
 
 def train_toxicity(
@@ -232,11 +242,11 @@ def train_toxicity(
     labelled = lookup_join(texts, materialise(drawn, "labels"), "id", spread_by=["text"])
     sample = materialise(labelled.groupBy("text").agg(worst), "sample")
 
-    cues = _screened_cues(sample, settings.max_cues)
+    evidence = _screened_cues(sample, settings.max_cues)
     fields = "sentences long, sentence array<int>, cue array<int>"
-    bags = with_fields(sample, per_row(partial(_bags, cues), fields, F.col("text")))
+    bags = with_fields(sample, per_row(partial(_bags, evidence.index), fields, F.col("text")))
     bags = bags.withColumn("text", F.xxhash64("text"))
-    return _fit(bags.toArrow().sort_by("text"), cues, settings)
+    return _fit(bags.toArrow().sort_by("text"), evidence, settings)
 
 
 def _score(model: ToxicityModel, report_from: float, texts: pa.Array) -> dict:

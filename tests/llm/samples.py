@@ -35,7 +35,8 @@ def words(text: str | None) -> list[str]:
 def prose(seed: object, count: int) -> str:
     """`count` random words, the same for the same seed and unlike those of any other."""
     draw = random.Random(str(seed))
-    return " ".join("".join(draw.choices("abcdefghié", k=draw.randint(2, 11))) for _ in range(count))
+    spellings = (draw.choices("abcdefghié", k=draw.randint(2, 11)) for _ in range(count))
+    return " ".join(map("".join, spellings))
 
 
 def edited(text: str, seed: object, edits: int) -> str:
@@ -68,7 +69,7 @@ def odd_rows() -> list[tuple]:
 
 def documents_table(rows: list[tuple]) -> pa.Table:
     """Rows of (doc_id, text) or (doc_id, text, source) with all columns of `documents`."""
-    full = [(id_, text, None, *(rest or ["a"]), text and len(text) or 0) for id_, text, *rest in rows]
+    full = [(id_, text, None, *(rest or ["a"]), len(text or "")) for id_, text, *rest in rows]
     return pa.Table.from_pylist([dict(zip(DOCUMENTS.names, row)) for row in full], DOCUMENTS)
 
 

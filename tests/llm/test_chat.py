@@ -38,7 +38,8 @@ def test_escaping_hides_control_strings_and_can_be_undone(template, text):
 def test_a_conversation_worked_by_hand(spark, tokenizer, template):
     rows = turns(spark, [(1, 1, "assistant", "Hello there"), (1, 0, "user", "Hi")])
     (row,) = format_conversations(rows, template).collect()
-    assert row.formatted == "<|turn|>user<|text|>Hi<|end|><|turn|>assistant<|text|>Hello there<|end|>"
+    question, answer = "user<|text|>Hi<|end|>", "assistant<|text|>Hello there<|end|>"
+    assert row.formatted == f"<|turn|>{question}<|turn|>{answer}"
     assert row.turn_spans == [("user", 3, 4), ("assistant", 9, 11)]
     assert row.loss_mask == [False] * 9 + [True, True, False]
     (row,) = format_conversations(rows, ChatTemplate(tokenizer, learn_turn_end=True)).collect()

@@ -39,7 +39,8 @@ def test_odd_rows_are_placed_without_a_shuffle_and_written_whole(spark, tmp_path
 
     stored = write_shards(placed, str(tmp_path / "shards"))
     rows = stored.withColumn("slot", F.pmod(F.xxhash64("doc_id"), F.lit(503))).collect()
-    assert Counter((row.doc_id, row.text, row.source) for row in rows) == Counter(samples.odd_rows())
+    written = Counter((row.doc_id, row.text, row.source) for row in rows)
+    assert written == Counter(samples.odd_rows())
     assert all(row.shard == lookup_table(5, 503)[row.slot] for row in rows)
     folders = {path.name for path in tmp_path.glob("shards/shard=*")}
     assert folders == {f"shard={row.shard}" for row in rows}
