@@ -1,47 +1,47 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components, by hooking nodes to their least neighbour and jumping along those hooks."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.operators.joins import salted_join
 from fraudlens.sources.scratch import materialise
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.union(links.select("other", "node"))
+def _hooked(links: DataFrame) -> DataFrame:
+    """Make each node's least `other` its parent, and hand the rest of them over to that parent."""
+    others = F.sort_array(F.collect_set("other")).alias("others")
+    nodes = links.groupBy("node").agg(others, F.bool_or("moved").alias("moved"))
+    hooks = nodes.selectExpr("node", "moved", "others[0] AS parent", "explode(others) AS other")
+    hooked = hooks.selectExpr(
+        "if(other = parent, node, other) AS node",
+        "parent AS other",
+        "other = parent AS is_parent",
+        "moved OR other != parent AS moved",
+    )
+    return materialise(hooked, "links")
 
 
-def _with_least_neighbour(links: DataFrame, profile: DataFrame) -> DataFrame:
-    least = links.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
-    return salted_join(links, least, "node", spread_by=["other"], profile=profile)
+def _jumped(links: DataFrame) -> DataFrame:
+    """Move the smaller end of every link on to that end's parent.
 
-
-def _contracted(links: DataFrame) -> DataFrame:
-    """Tie first the larger and then the smaller neighbours of every node to its least one."""
-    around = _both_ways(links)
-    larger = _with_least_neighbour(around, around).where("other > node")
-    moved = larger.selectExpr("other AS node", "least AS other").distinct()
-    smaller = _with_least_neighbour(moved, links)
-    return smaller.selectExpr("if(other = least, node, other) AS node", "least AS other").distinct()
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other."""
-    around = _both_ways(links).groupBy("node")
-    seen = around.agg(F.min("other").alias("least"), F.count("*").alias("neighbours"))
-    return not seen.where("least < node AND neighbours > 1").count()
+    Both sides are plain scans, so adaptive execution splits the links to the root of a large
+    component over many tasks.
+    """
+    parents = links.where("is_parent").selectExpr("node AS other", "other AS parent")
+    return links.join(parents, "other", "left").selectExpr(
+        "node", "coalesce(parent, other) AS other", "parent IS NOT NULL AS moved"
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The `component`, which is the smallest node reachable, of each `node` that reaches another.
 
-    `edges` has two integer columns. The number of passes grows with the logarithm of the longest
-    path, and no task holds a whole component.
+    `edges` has two integer columns and should be sparse, such as a union of spanning forests. Each
+    pass about halves every path, and no task holds a whole component.
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
-    links = materialise(links.where("node > other").distinct(), "links")
-    while not _are_stars(links):
-        links = materialise(_contracted(links), "links")
-    roots = links.select("other").distinct()
-    return links.union(roots.selectExpr("other AS node", "other")).toDF("node", "component")
+    links = _hooked(links.where("node > other").withColumn("moved", F.lit(True)))
+    while links.where("moved").count():
+        links = _hooked(_jumped(links))
+    roots = links.selectExpr("other AS node", "other AS component").distinct()
+    return roots.union(links.select("node", "other"))

@@ -19,8 +19,6 @@ from fraudlens.operators.joins import salted_join
 from fraudlens.runtime import spare_name
 from fraudlens.sources.scratch import materialise
 
-_SUMMARY = "node long, root long, links long"
-
 
 def _pairs(left: Tile, right: Tile, similarity: np.ndarray) -> dict[str, np.ndarray]:
     at = np.nonzero(similarity)
@@ -28,13 +26,14 @@ def _pairs(left: Tile, right: Tile, similarity: np.ndarray) -> dict[str, np.ndar
 
 
 def _summary(left: Tile, right: Tile, similarity: np.ndarray) -> dict[str, np.ndarray]:
-    """In place of all pairs, one row for each linked text: its links and a text that it reaches."""
+    """In place of all pairs, one row for each linked text: its number of links, and as its `root`
+    the least text of the left tile that they lead to."""
     linked = similarity > 0
     none = np.iinfo(np.int64).max
-    left_roots, right_roots, before = left.nodes, right.nodes, None
+    left_roots, before = left.nodes, None
     while not np.array_equal(before, left_roots):
         before = left_roots
-        right_roots = np.minimum(right_roots, np.where(linked.T, left_roots, none).min(axis=1))
+        right_roots = np.where(linked.T, left_roots, none).min(axis=1)
         left_roots = np.minimum(left_roots, np.where(linked, right_roots, none).min(axis=1))
         if left is right:
             left_roots = right_roots = np.minimum(left_roots, right_roots)
@@ -97,8 +96,7 @@ class JaccardJoin:
         The results replace columns of the same names.
         """
         if count_links:
-            links = compare_tiles(self._texts, self._threshold, _summary, _SUMMARY)
-            links = materialise(links, "summary")
+            links = materialise(self._summaries(self._texts), "summaries")
             counts = links.groupBy("node").agg(F.sum("links").alias("links"))
             texts = self._with_heads(connected_components(links.select("node", "root")))
             texts = texts.join(counts, "node", "left").fillna({"links": 0})
@@ -138,24 +136,23 @@ class JaccardJoin:
             .drop(key, mark)
         )
 
-    def _edges(self, texts: DataFrame, first_tiles_only: bool = False) -> DataFrame:
-        links = compare_tiles(texts, self._threshold, _summary, _SUMMARY, first_tiles_only)
-        return links.select("node", "root")
+    def _summaries(self, texts: DataFrame, first_tiles_only: bool = False) -> DataFrame:
+        fields = "node long, root long, links long"
+        return compare_tiles(texts, self._threshold, _summary, fields, first_tiles_only)
 
     def _labels(self) -> DataFrame:
         """The component of each linked text, in time linear in the size of a group of near copies.
 
-        Every tile meets the first tile of each block that it may link with, which joins most of
-        such a group. The other tiles then meet only where that could still join two components.
+        Every tile meets the first tile of each block that it may link with, which gives most of
+        such a group the same root. The other tiles then meet only where their roots differ.
         """
-        labels = connected_components(self._edges(self._texts, first_tiles_only=True))
+        links = materialise(self._summaries(self._texts, first_tiles_only=True), "summaries")
         others = self._texts.where("tile > 0").drop("joined", "block", "tiles", "tile")
-        if others.isEmpty():
-            return labels
-        large = labels.groupBy("component").count().where(F.col("count") > self._tile_texts)
-        joined = salted_join(labels, large, "component", spread_by=["node"])
-        others = others.join(joined.selectExpr("node", "component AS joined"), "node", "left")
-        return connected_components(labels.union(self._edges(tiled(others, self._tile_texts))))
+        if others.count():
+            roots = links.groupBy("node").agg(F.min("root").alias("joined"))
+            regrouped = materialise(others.join(roots, "node", "left"), "regrouped")
+            links = links.union(self._summaries(tiled(regrouped, self._tile_texts)))
+        return connected_components(links.select("node", "root"))
 
     def _with_heads(self, labels: DataFrame) -> DataFrame:
         """The distinct texts with `head_id`, the least id of their component, and who holds it."""

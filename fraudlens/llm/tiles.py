@@ -87,7 +87,7 @@ def _tile_pairs(texts: DataFrame, first_tiles_only: bool) -> DataFrame:
     )
     may_link = F.expr(
         """
-        a.bundle = b.bundle AND a.block <= b.block AND a.size <= b.reach AND b.size <= a.reach
+        a.bundle = b.bundle AND a.size <= b.reach AND b.size <= a.reach
         AND (a.joined = b.joined) IS NOT TRUE
         """
     )
@@ -97,11 +97,11 @@ def _tile_pairs(texts: DataFrame, first_tiles_only: bool) -> DataFrame:
         .selectExpr("a.block", "a.tiles", "b.block AS other_block", "b.tiles AS other_tiles")
         .distinct()
     )
-    last = "if(tile = 0, other_tiles - 1, 0)" if first_tiles_only else "other_tiles - 1"
+    last = "0L" if first_tiles_only else "tiles - 1"
     return (
-        blocks.selectExpr("*", "explode(sequence(0, tiles - 1)) AS tile")
-        .selectExpr("*", f"explode(sequence(0, {last})) AS other_tile")
-        .where("block < other_block OR tile <= other_tile")
+        blocks.selectExpr("*", f"explode(sequence(0, {last})) AS tile")
+        .selectExpr("*", "explode(sequence(0, other_tiles - 1)) AS other_tile")
+        .where("tile < other_tile OR tile = other_tile AND block <= other_block")
     )
 
 
