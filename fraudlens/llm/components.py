@@ -28,7 +28,7 @@ def _jumped(links: DataFrame) -> DataFrame:
     """
     parents = links.where("is_parent").selectExpr("node AS other", "other AS parent")
     return links.join(parents, "other", "left").selectExpr(
-        "node", "coalesce(parent, other) AS other", "parent IS NOT NULL AS moved"
+        "node", "coalesce(parent, other) AS other", "parent IS NOT NULL OR NOT is_parent AS moved"
     )
 
 

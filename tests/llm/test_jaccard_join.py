@@ -99,3 +99,8 @@ def test_components_of_a_long_path_and_a_star(spark):
     edges = [*zip(path, path[1:]), *[(500, leaf) for leaf in range(100, 400)], (900, 900)]
     found = dict(connected_components(small_frame(spark, edges, "a long, b long")).collect())
     assert found == dict.fromkeys(path, 0) | dict.fromkeys([*range(100, 400), 500], 100)
+
+
+def test_the_children_of_a_root_that_is_handed_over_follow_it(spark):
+    edges = small_frame(spark, [(2, 1), (3, 1), (3, 0)], "a long, b long")
+    assert sorted(connected_components(edges).collect()) == [(0, 0), (1, 0), (2, 0), (3, 0)]
