@@ -280,9 +280,9 @@ def read_latest(database: Database, request: Request, view: str = VIEW_NAME) ->
     """The latest rows that match a dashboard request. The database filters, sorts and limits."""
     if request.limit is None:
         return request.matching(read_view(database, view)).select(*DISPLAY_COLUMNS)
-    filters = request.filters.items()
-    # Derby ignores trailing spaces when it compares, so both sides get a mark at their end.
-    conditions = [f"{name} || '.' = {_literal(f'{text}.')}" for name, text in filters]
+    # Derby ignores trailing spaces when it compares, hence the lengths.
+    values = {column: _literal(value) for column, value in request.filters.items()}
+    conditions = [f"{c} = {value} AND LENGTH({c}) = LENGTH({value})" for c, value in values.items()]
     where = f"WHERE {' AND '.join(conditions)}" if conditions else ""
     key = 'txn_id COLLATE "C"' if database.is_postgres else "txn_id"
     newest = f"ORDER BY txn_ts DESC, {key} DESC FETCH FIRST {request.limit:d} ROWS ONLY"
