@@ -7,11 +7,12 @@ removed when the application ends.
 import tempfile
 import threading
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import cache
 from pathlib import Path
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.runtime import is_local
@@ -59,7 +60,15 @@ def materialise(frame: DataFrame, purpose: str, partition_by: Sequence[str] = ()
 
 
 def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark free the shuffle files of finished steps now, not at its half-hourly sweep."""
+    """Let Spark free the shuffle files of finished steps now, not at its half-hourly sweep.
+
+    It does so once their plans are collected as garbage. The latest plan is held by Spark's event
+    queues until a later event has passed through them, which an empty query provides.
+    """
+    spark.range(0).collect()
+    # On a busy application the wait may time out; the files then go with a later call.
+    with suppress(Py4JJavaError):
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
     spark._jvm.System.gc()
 
 
