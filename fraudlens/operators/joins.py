@@ -1,10 +1,11 @@
 """Many-to-one joins that hold up when the dimension is large and one key has most of the facts."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from fraudlens.functions.numeric import total
 from fraudlens.runtime import (
@@ -12,7 +13,6 @@ from fraudlens.runtime import (
     estimated_bytes,
     scans_in_one_wave,
     shuffle_partitions,
-    small_frame,
     spare_name,
 )
 
@@ -101,8 +101,10 @@ def salted_join(
     spread, pieces = F.xxhash64(*spread_by), F.lit(1)
     hashable = estimated_bytes(dimension) <= _MAX_HASHED_BYTES * shuffle_partitions(spark)
     if found := _hot_keys(facts if profile is None else profile, key):
-        schema = StructType([facts.schema[key]]).add(pieces_name, "long")
-        hot = F.broadcast(small_frame(spark, found, schema))
+        schema = ArrayType(StructType([facts.schema[key]]).add(pieces_name, "long"))
+        listed = json.dumps([{key: value, pieces_name: count} for value, count in found])
+        rows = F.inline(F.from_json(F.lit(listed), schema))
+        hot = F.broadcast(spark.range(1, numPartitions=1).select(rows))
         pieces = F.coalesce(pieces_name, pieces)
         facts, dimension = facts.join(hot, key, "left"), dimension.join(hot, key, "left")
     salt = F.when(F.col(key).isNull(), spread).otherwise(F.pmod(spread, pieces))
