@@ -28,7 +28,8 @@ _OFFENDING = "array<struct<start: int, end: int, sentence: string, score: double
 
 # Fitting starts from these log odds of a plain sentence, and tries each cue at these hazards.
 _FIRST_BIAS = -9.0
-_TRIAL_HAZARDS = (0.3, 0.7, 1.5, 3.0)
+_TRIAL_HAZARDS = (0.0, 0.3, 0.7, 1.5, 6.0)
+_LEAST_GAIN = 0.05
 _VIEWS = 6
 
 
@@ -95,9 +96,9 @@ class _Sentences:
         sizes = np.diff(at)
         counts = 1 + np.clip(sizes - _STEM_BYTES.start, 0, len(_STEM_BYTES))
         word, nth = arrays.owners(counts), arrays.ranges(0, counts)
-        # A word's first cue is the whole word, which differs from the same letters as a beginning.
+        # A word's cue 0 is the whole word, the others are ever longer beginnings.
         taken = np.where(nth == 0, sizes[word], _STEM_BYTES.start + nth - 1)
-        self.cues = span_hashes(letters, at[word], taken).view(np.int64) ^ (nth == 0)
+        self.cues = span_hashes(letters, at[word], taken).view(np.int64) << 4 | nth
         self.cue_offsets = arrays.offsets_of(counts)
 
     def uses(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -131,7 +132,9 @@ def _screened_cues(sample: DataFrame, limit: int) -> pd.Series:
     evidence = toxic * F.log(own_rate / rate) + clean * F.log((1 - own_rate) / (1 - rate))
     leaning = totals.where(toxic * (1 - rate) > 3 * clean * rate)
     ranked = leaning.select("cue", evidence.alias("evidence"))
-    best = first_rows(ranked, [F.desc("evidence"), F.col("cue")], limit).toArrow().sort_by("cue")
+    # Of equally good beginnings the longest comes first, and so is the one that gets chosen.
+    order = [F.desc("evidence"), F.expr("cue & 15").desc(), F.col("cue")]
+    best = first_rows(ranked, order, limit).toArrow()
     return pd.Series(best["evidence"].to_numpy(), best["cue"].to_numpy())
 
 
@@ -171,22 +174,27 @@ class _Likelihood:
         return np.where(self.toxic[bags], -np.log(-np.expm1(-hazards)), hazards)
 
     def choose_cues(self, prices: np.ndarray) -> np.ndarray:
-        """First weights: the cue that explains most is added, until none is worth its price."""
+        """First weights, by the best single change at a time: a cue is added, altered or dropped.
+
+        A cue is worth having only if it adds its price to the log likelihood.
+        """
         pairs, uses = np.unique(self.bag[self.sentence] << 32 | self.cue, return_counts=True)
         bag, cue = pairs >> 32, pairs & 0xFFFFFFFF
-        weights, hazards = np.zeros(len(prices)), self.sentences * np.logaddexp(0, _FIRST_BIAS)
+        own, plain = np.zeros(len(prices)), self.sentences * np.logaddexp(0, _FIRST_BIAS)
         while len(cue):
-            now = self._losses(bag, hazards[bag])
-            gains = [now - self._losses(bag, hazards[bag] + h * uses) for h in _TRIAL_HAZARDS]
-            by_cue = np.array([np.bincount(cue, gain, len(prices)) for gain in gains])
-            by_cue -= prices * _VIEWS
-            if by_cue.max() <= 0:
+            shares = own[cue] * uses
+            others = (plain + np.bincount(bag, shares, len(plain)))[bag] - shares
+            now = self._losses(bag, others + shares)
+            gains = [now - self._losses(bag, others + hazard * uses) for hazard in _TRIAL_HAZARDS]
+            net = np.array([np.bincount(cue, gain, len(prices)) for gain in gains]) / _VIEWS
+            net += np.where(own > 0, prices, 0)
+            net[1:] -= prices
+            if net.max() < _LEAST_GAIN:
                 break
-            trial, best = np.unravel_index(by_cue.argmax(), by_cue.shape)
-            weights[best] = np.log(np.expm1(_TRIAL_HAZARDS[trial])) - _FIRST_BIAS
-            hazards[bag[cue == best]] += _TRIAL_HAZARDS[trial] * uses[cue == best]
-            bag, cue, uses = (each[cue != best] for each in (bag, cue, uses))
-        return weights
+            trial, best = np.unravel_index(net.argmax(), net.shape)
+            own[best] = _TRIAL_HAZARDS[trial]
+        own[own > 0] = np.log(np.expm1(own[own > 0])) - _FIRST_BIAS
+        return own
 
     def gradient(self, weights: np.ndarray, bias: float) -> np.ndarray:
         """The slope of the negative log likelihood along each weight, and then along the bias."""
