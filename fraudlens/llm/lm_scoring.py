@@ -85,7 +85,8 @@ class SubwordModel:
         classes = self.class_of[targets]
         sums = np.add.reduceat(self.log_share_in_class[targets], arrays.offsets_of(lengths)[:-1])
         for text, at, counted in context_windows(lengths, self.network.context, self.overlap):
-            logs = self.network.log_probabilities(self.weights, inputs[at], classes[at])
+            wanted = classes[at[:, -counted.shape[1] :]]
+            logs = self.network.log_probabilities(self.weights, inputs[at], wanted)
             np.add.at(sums, text, (logs * counted).sum(axis=1, dtype=float))
         return sums / math.log(10)
 
@@ -153,7 +154,8 @@ def _after_phase(model: SubwordModel, texts: DataFrame, shards: int, rate: float
         steps = np.rint((model.trained_weights(in_order, rate) - model.weights) / _WEIGHT_STEP)
         return pa.table({"weight": np.arange(len(steps)), "steps": steps.astype(np.int64)})
 
-    by_shard = texts.withColumn("shard", F.col("draw") % shards).groupBy("shard")
+    dealt = texts.withColumn("shard", (F.col("draw") % shards).cast("int"))
+    by_shard = dealt.repartitionById(shards, "shard").groupBy("shard")
     learnt = by_shard.applyInArrow(changes, "weight long, steps long")
     means = learnt.groupBy("weight").agg((F.sum("steps") / F.count("*")).alias("steps")).toArrow()
     weights = model.weights.copy()

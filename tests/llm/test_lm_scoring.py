@@ -8,6 +8,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from fraudlens.llm import attention
 from fraudlens.llm.attention import Network, context_windows
 from fraudlens.llm.lm_scoring import ModelSettings, score_documents, train_language_model
 from tests.llm import samples
@@ -19,7 +20,7 @@ NETWORK = Network(symbols=7, classes=5, width=4, context=6)
 @pytest.fixture
 def batch() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     draw = np.random.default_rng(0)
-    weights = 5 * NETWORK.initial_weights(np.full(5, 0.2), seed=0).astype(float)
+    weights = 5 * NETWORK.initial_weights(np.full(5, 0.2), seed=0)
     return weights, draw.integers(7, size=(3, 6)), draw.integers(5, size=(3, 6))
 
 
@@ -28,9 +29,9 @@ def test_overlapping_windows_count_each_position_once(overlap):
     lengths = np.array([1, 7, 8, 9, 13, 14, 5000])
     counted = []
     for owners, positions, counts in context_windows(lengths, 8, overlap):
-        counted += positions[counts].tolist()
+        counted += positions[:, -counts.shape[1] :][counts].tolist()
         assert (np.searchsorted(lengths.cumsum(), positions, "right") == owners[:, None]).all()
-    assert counted == list(range(lengths.sum()))
+    assert sorted(counted) == list(range(lengths.sum()))
 
 
 def test_probabilities_sum_to_one(batch):
@@ -47,8 +48,26 @@ def test_attention_sees_earlier_positions_only(batch):
     assert (before[:, :3] == after[:, :3]).all() and (before[:, 3:] != after[:, 3:]).all()
 
 
-def test_the_gradient_equals_finite_differences(batch):
+def test_context_only_positions_change_no_probability(batch):
     weights, inputs, targets = batch
+    everywhere = NETWORK.log_probabilities(weights, inputs, targets)[:, 2:]
+    at_the_end = NETWORK.log_probabilities(weights, inputs, targets[:, 2:])
+    assert at_the_end == pytest.approx(everywhere, abs=1e-4)
+
+
+def exact_exponentials(bits: np.ndarray) -> np.ndarray:
+    return np.exp((bits - attention._BITS_OF_ONE) / attention._BITS_PER_NAT)
+
+
+def test_the_quick_exponential_is_close():
+    bits = np.linspace(*attention._BITS_RANGE, 5000, dtype=np.float32)
+    ratios = attention._exponentiate(bits) / exact_exponentials(bits)
+    assert 0.999 < ratios.min() and ratios.max() < 1.07
+
+
+def test_the_gradient_equals_finite_differences(batch, monkeypatch):
+    monkeypatch.setattr(attention, "_exponentiate", exact_exponentials)
+    weights, inputs, targets = batch[0].astype(float), *batch[1:]
     counted = np.arange(18).reshape(3, 6) % 4 > 0
 
     def loss(at: np.ndarray) -> float:
