@@ -26,17 +26,18 @@ def _pairs(left: Tile, right: Tile, similarity: np.ndarray) -> dict[str, np.ndar
 
 
 def _summary(left: Tile, right: Tile, similarity: np.ndarray) -> dict[str, np.ndarray]:
-    """In place of all pairs, one row for each linked text: its number of links, and as its `root`
-    the least text of the left tile that they lead to."""
+    """In place of all pairs, one row for each linked text with its number of `links`.
+
+    Its `root` is the least text of the left tile that those links lead to.
+    """
     linked = similarity > 0
+    joins = linked | np.eye(len(linked), dtype=bool) if left is right else linked
     none = np.iinfo(np.int64).max
     left_roots, before = left.nodes, None
     while not np.array_equal(before, left_roots):
         before = left_roots
-        right_roots = np.where(linked.T, left_roots, none).min(axis=1)
-        left_roots = np.minimum(left_roots, np.where(linked, right_roots, none).min(axis=1))
-        if left is right:
-            left_roots = right_roots = np.minimum(left_roots, right_roots)
+        right_roots = np.where(joins.T, left_roots, none).min(axis=1)
+        left_roots = np.minimum(left_roots, np.where(joins, right_roots, none).min(axis=1))
     links = np.concatenate([linked @ right.copies, left.copies @ linked])
     return {
         "node": np.concatenate([left.nodes, right.nodes])[links > 0],

@@ -2,10 +2,13 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, permutations
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
 
+from fraudlens.llm import jaccard_join
 from fraudlens.llm.components import connected_components
 from fraudlens.llm.jaccard_join import JaccardJoin
 from fraudlens.runtime import small_frame
@@ -71,6 +74,12 @@ def test_every_link_between_different_texts_is_listed_once(join, corpus):
     assert sorted(join.pairs().collect()) == sorted(expected)
 
 
+@pytest.mark.parametrize("order", permutations(range(3)))
+def test_a_chain_inside_one_tile_gets_one_root_in_any_order(order):
+    tile = SimpleNamespace(nodes=np.array(order), copies=np.ones(3, int))
+    assert set(jaccard_join._summary(tile, tile, np.eye(3, k=1))["root"]) == {0}
+
+
 def test_the_threshold_is_inclusive_and_holds_across_size_bands(spark):
     parts = prose("nested", 84).split()
     rows = [(size, " ".join(parts[: size + 4])) for size in (80, 40, 19)]
