@@ -74,7 +74,7 @@ def test_every_link_between_different_texts_is_listed_once(join, corpus):
     assert sorted(join.pairs().collect()) == sorted(expected)
 
 
-@pytest.mark.parametrize("order", permutations(range(3)))
+@pytest.mark.parametrize("order", list(permutations(range(3))))
 def test_a_chain_inside_one_tile_gets_one_root_in_any_order(order):
     tile = SimpleNamespace(nodes=np.array(order), copies=np.ones(3, int))
     assert set(jaccard_join._summary(tile, tile, np.eye(3, k=1))["root"]) == {0}
