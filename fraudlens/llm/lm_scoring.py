@@ -92,7 +92,9 @@ class SubwordModel:
 
     def trained_weights(self, texts: pa.Array, rate: float) -> np.ndarray:
         """The weights after one pass of AdaGrad over `texts`."""
-        weights, squares = self.weights.copy(), np.ones_like(self.weights)
+        # An unpickled array has a dtype object of its own, which makes `np.add.at` very slow.
+        weights = self.weights.view(np.float32).copy()
+        squares = np.ones_like(weights)
         for (part,) in slices([texts]):
             lengths, targets, inputs = self._sequences(self.lexicon.read(part))
             classes = self.class_of[targets]
