@@ -54,29 +54,32 @@ class Merges:
         before, after = np.roll(slots, 1), np.roll(slots, -1)
         before[::width] = slots[width - 1 :: width]
 
-        trees = np.empty((len(symbols) // width, 2 * width), np.int64)
-        trees[:, width:] = self._leaves(slots, symbols, symbols[after]).reshape(-1, width)
-        for size in width >> np.arange(1, depth + 1):
-            children = trees[:, 2 * size : 4 * size]
-            trees[:, size : 2 * size] = np.minimum(children[:, 0::2], children[:, 1::2])
-        nodes, levels = trees.ravel(), np.arange(depth + 1)[:, None]
+        # The trees share one array, level by level, so every node n has the children 2n and 2n + 1.
+        first_leaf, first_root = len(symbols), len(symbols) >> depth
+        nodes = np.full(2 * first_leaf, no_merge)
+        leaves, paired = nodes[first_leaf:], np.flatnonzero(symbols[1:] != _GONE)
+        leaves[paired] = self._leaves(paired, symbols[paired], symbols[paired + 1])
+        for size in first_leaf >> np.arange(1, depth + 1):
+            children = nodes[2 * size : 4 * size]
+            nodes[size : 2 * size] = np.minimum(children[0::2], children[1::2])
 
-        def update(bases: np.ndarray, at: np.ndarray, leaves: np.ndarray | int) -> None:
-            path = bases + ((at & (width - 1) | width) >> levels)
-            values = np.empty(path.shape, np.int64)
-            values[0], values[1:] = leaves, nodes[path[:-1] ^ 1]
-            nodes[path] = np.minimum.accumulate(values)
+        def update(at: np.ndarray, least: np.ndarray | int) -> None:
+            node = first_leaf + at
+            nodes[node] = least
+            for _ in range(depth):
+                least = np.minimum(least, nodes[node ^ 1])
+                node >>= 1
+                nodes[node] = least
 
-        bases = np.arange(len(trees)) * 2 * width
-        while len(bases := bases[nodes[bases + 1] < no_merge]):
-            root = nodes[bases + 1]
-            at = root & 0xFFFFFFFF
+        roots = nodes[first_root : 2 * first_root]
+        while len(best := roots[roots < no_merge]):
+            at = best & 0xFFFFFFFF
             left, gone = before[at], after[at]
             right = after[gone]
-            symbols[at], symbols[gone] = self._results[root >> 32], _GONE
+            symbols[at], symbols[gone] = self._results[best >> 32], _GONE
             after[at], before[right] = right, at
             changed = np.concatenate([left, at])
-            leaves = self._leaves(changed, symbols[changed], symbols[after[changed]])
-            update(bases, gone, no_merge)
-            update(bases, left, leaves[: len(at)])
-            update(bases, at, leaves[len(at) :])
+            ranked = self._leaves(changed, symbols[changed], symbols[after[changed]])
+            update(gone, no_merge)
+            update(left, ranked[: len(at)])
+            update(at, ranked[len(at) :])
