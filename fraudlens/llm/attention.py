@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from types import SimpleNamespace
 
 import numpy as np
@@ -43,18 +44,37 @@ def _exponentiate(bits: np.ndarray) -> np.ndarray:
     """The exponentials, up to 7% too high, of logits that are scaled to the bits of a float.
 
     That is ten times as fast as `np.exp`. A softmax divides by the sum of the same values, so its
-    results remain exact probabilities.
+    results remain exact probabilities. They take the place of `bits`, which keeps them in cache.
     """
-    return bits.clip(*_BITS_RANGE, out=bits).astype(np.int32).view(np.float32)
+    flat, (low, high) = bits.reshape(-1), _BITS_RANGE
+    if flat.min() < low or flat.max() > high:
+        flat.clip(low, high, out=flat)
+    flat.view(np.int32)[:] = flat
+    return flat.reshape(bits.shape)
 
 
-def _row_sums(matrix: np.ndarray) -> np.ndarray:
-    return matrix @ np.ones(matrix.shape[1], matrix.dtype)
+@cache
+def _causal_mask(context: int, asked: int) -> np.ndarray:
+    return np.tri(context, dtype=np.float32)[-asked:]
 
 
-def _by_window(values: np.ndarray) -> np.ndarray:
-    """A view with one long row for each window, along which NumPy broadcasts much faster."""
-    return values.reshape(len(values), -1)
+@cache
+def _ones(*shape: int) -> np.ndarray:
+    """A product with these sums short rows, and spreads the sums, much faster than `sum` does."""
+    return np.ones(shape, np.float32)
+
+
+@cache
+def _cell_numbers(rows: int, columns: int) -> np.ndarray:
+    return np.arange(rows * columns).reshape(rows, columns)
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add `values` to the `rows` of `table`, which may repeat. Pairs go as one complex number."""
+    if table.shape[1] % 2 == 0:
+        pair = np.promote_types(table.dtype, np.complex64)
+        table, values = table.view(pair), values.view(pair)
+    np.add.at(table.ravel(), _cell_numbers(*table.shape).take(rows, axis=0).ravel(), values.ravel())
 
 
 @dataclass(frozen=True)
@@ -97,28 +117,30 @@ class Network:
     def _forward(self, w: SimpleNamespace, inputs: np.ndarray, asked: int) -> SimpleNamespace:
         """The activations at the last `asked` positions of each window.
 
-        `odds` has a column for each of them, with the unnormalised chances of the classes.
+        `odds` has a row for each of them, with the unnormalised chances of the classes.
         """
         x = w.embedding.take(inputs, axis=0)
-        _by_window(x)[:] += w.position.ravel()
-        own, keys = x[:, -asked:].reshape(-1, self.width), np.ascontiguousarray(x.mT)
-        queries = (own @ (w.query_key * _BITS_PER_NAT)).reshape(len(x), asked, -1)
-        attention = _exponentiate(queries @ keys + _BITS_OF_ONE)
-        _by_window(attention)[:] *= np.tri(self.context, dtype=x.dtype)[-asked:].ravel()
-        scale = 1 / _row_sums(attention.reshape(-1, self.context))[:, None]
-        seen = (attention @ x).reshape(own.shape) * scale
-        hidden = seen @ w.value + own
-        logits = (w.output * _BITS_PER_NAT) @ hidden.T
-        logits += w.bias * _BITS_PER_NAT + _BITS_OF_ONE
+        x += w.position
+        own, keys = x[:, -asked:].reshape(-1, self.width), x.mT.copy()
+        scores = (own @ (w.query_key * _BITS_PER_NAT)).reshape(len(x), asked, -1) @ keys
+        scores += _BITS_OF_ONE
+        attention = _exponentiate(scores)
+        attention *= _causal_mask(self.context, asked)
+        totals = attention.reshape(-1, self.context) @ _ones(self.context, self.width)
+        seen = (attention @ x).reshape(own.shape)
+        seen /= totals
+        hidden = seen @ w.value
+        hidden += own
+
+        # A 1 after each hidden state brings in the bias. The product goes window by window, as
+        # BLAS multiplies small matrices without copying them first.
+        padded = np.empty((len(x), asked, self.width + 1), x.dtype)
+        padded[..., :-1], padded[..., -1] = hidden.reshape(len(x), asked, -1), 1
+        to_bits = np.hstack([w.output, w.bias]).T.copy() * _BITS_PER_NAT
+        to_bits[-1] += _BITS_OF_ONE
+        odds = _exponentiate(padded @ to_bits).reshape(-1, self.classes)
         return SimpleNamespace(
-            x=x,
-            queries=queries,
-            keys=keys,
-            attention=attention,
-            scale=scale,
-            seen=seen,
-            hidden=hidden,
-            odds=_exponentiate(logits),
+            x=x, keys=keys, attention=attention, totals=totals, seen=seen, hidden=hidden, odds=odds
         )
 
     def log_probabilities(
@@ -129,8 +151,8 @@ class Network:
         `targets` belong to the last positions of each window.
         """
         odds = self._forward(self._parts(weights), inputs, targets.shape[1]).odds
-        hits = odds.take(targets.ravel() * targets.size + np.arange(targets.size))
-        return np.log(hits / _row_sums(odds.T)).reshape(targets.shape)
+        hits = odds.take(np.arange(0, odds.size, self.classes) + targets.ravel())
+        return np.log(hits / (odds @ _ones(self.classes))).reshape(targets.shape)
 
     def gradient(
         self, weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray
@@ -139,28 +161,33 @@ class Network:
         result = np.zeros_like(weights)
         w, grad = self._parts(weights), self._parts(result)
         a = self._forward(w, inputs, self.context)
-        flat, counted = a.x.reshape(-1, self.width), counted.ravel().astype(weights.dtype)
-
-        d_logits = a.odds
-        d_logits *= counted / _row_sums(a.odds.T)
-        d_logits.ravel()[targets.ravel() * targets.size + np.arange(targets.size)] -= counted
-        grad.bias[:, 0], grad.output[:] = d_logits @ counted, d_logits @ a.hidden
-        d_hidden = d_logits.T @ w.output
+        flat = a.x.reshape(-1, self.width)
+
+        # The softmax's division is applied to the narrow factors, not to the wide `errors`.
+        errors, sums = a.odds, a.odds @ _ones(self.classes)
+        errors.ravel()[np.arange(0, errors.size, self.classes) + targets.ravel()] -= sums
+        share = counted.ravel() / sums
+        shares = share.repeat(self.width).reshape(flat.shape)
+        a.hidden *= shares
+        grad.bias[:, 0], grad.output[:] = share @ errors, errors.T @ a.hidden
+        d_hidden = (errors.reshape(*inputs.shape, -1) @ w.output).reshape(flat.shape)
+        d_hidden *= shares
         grad.value[:] = a.seen.T @ d_hidden
 
-        d_seen = d_hidden @ w.value.T * a.scale
-        expected = _row_sums(d_seen * a.seen).reshape(*inputs.shape, 1)
+        d_seen = d_hidden @ w.value.T.copy()
+        d_seen /= a.totals
+        a.seen *= d_seen
         d_seen = d_seen.reshape(a.x.shape)
         d_scores = d_seen @ a.keys
-        d_scores -= expected
+        d_scores -= (a.seen @ _ones(self.width, self.context)).reshape(d_scores.shape)
         d_scores *= a.attention
         d_queries = (d_scores @ a.x).reshape(flat.shape)
         grad.query_key[:] = flat.T @ d_queries
 
-        d_x = (d_hidden + d_queries @ w.query_key.T).reshape(a.x.shape)
+        d_hidden += d_queries @ w.query_key.T.copy()
+        d_hidden += (d_scores.mT @ a.x).reshape(flat.shape) @ w.query_key
+        d_x = d_hidden.reshape(a.x.shape)
         d_x += a.attention.mT @ d_seen
-        d_x += d_scores.mT @ a.queries / _BITS_PER_NAT
         grad.position[:] = d_x.sum(axis=0)
-        cells = inputs[..., None] * self.width + np.arange(self.width)
-        np.add.at(grad.embedding.ravel(), cells.ravel(), d_x.ravel())
+        _add_rows(grad.embedding, inputs, d_hidden)
         return result

@@ -35,6 +35,8 @@ _PHASES = (0, 1 / 16, 1 / 4, 1)
 _DRAW_BITS = 48
 # Changes of weights are summed as multiples of this, so the order of the sum does not matter.
 _WEIGHT_STEP = 2.0**-20
+# Every slice of text pays for one copy of the lexicon and one round of merging its rare words.
+_SCORING_SLICE_BYTES = 2 * 2**20
 
 
 @dataclass(frozen=True)
@@ -83,25 +85,27 @@ class SubwordModel:
     def log10_probabilities(self, reading: Reading) -> np.ndarray:
         lengths, targets, inputs = self._sequences(reading)
         classes = self.class_of[targets]
-        sums = np.add.reduceat(self.log_share_in_class[targets], arrays.offsets_of(lengths)[:-1])
+        sums = np.zeros(len(lengths))
         for text, at, counted in context_windows(lengths, self.network.context, self.overlap):
             wanted = classes[at[:, -counted.shape[1] :]]
             logs = self.network.log_probabilities(self.weights, inputs[at], wanted)
-            np.add.at(sums, text, (logs * counted).sum(axis=1, dtype=float))
+            np.add.at(sums, text, np.vecdot(logs, counted.astype(logs.dtype)).astype(float))
+        sums += np.add.reduceat(self.log_share_in_class[targets], arrays.offsets_of(lengths)[:-1])
         return sums / math.log(10)
 
     def trained_weights(self, texts: pa.Array, rate: float) -> np.ndarray:
         """The weights after one pass of AdaGrad over `texts`."""
         # An unpickled array has a dtype object of its own, which makes `np.add.at` very slow.
         weights = self.weights.view(np.float32).copy()
-        squares = np.ones_like(weights)
+        squares, spare = np.ones_like(weights), np.empty_like(weights)
         for (part,) in slices([texts]):
             lengths, targets, inputs = self._sequences(self.lexicon.read(part))
             classes = self.class_of[targets]
             for _, at, counted in context_windows(lengths, self.network.context, overlap=0):
                 step = self.network.gradient(weights, inputs[at], classes[at], counted)
-                squares += step * step
-                step *= rate / np.sqrt(squares)
+                squares += np.square(step, out=spare)
+                step /= np.sqrt(squares, out=spare)
+                step *= rate
                 weights -= step
         return weights
 
@@ -219,8 +223,8 @@ def score_documents(docs: DataFrame, model: LanguageModel, *, text_col: str = "t
     """
     row, own, late = (spare_name(docs, stem) for stem in ("row", "scores", "rare_words"))
     fields = "score double, subwords long, words long, known long, log_counts double"
-    kernel = partial(_score, model.subwords)
-    scores = per_row(kernel, f"{fields}, rare array<long>", text_or_empty(text_col))
+    kernel, text = partial(_score, model.subwords), text_or_empty(text_col)
+    scores = per_row(kernel, f"{fields}, rare array<long>", text, size=_SCORING_SLICE_BYTES)
     scored = docs.withColumn(own, scores).drop(text_col)
     scored = materialise(scored.withColumn(row, F.monotonically_increasing_id()), "scores")
 

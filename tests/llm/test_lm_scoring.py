@@ -61,10 +61,24 @@ def exact_exponentials(bits: np.ndarray) -> np.ndarray:
 
 def test_the_quick_exponential_is_close():
     bits = np.linspace(*attention._BITS_RANGE, 5000, dtype=np.float32)
-    ratios = attention._exponentiate(bits) / exact_exponentials(bits)
+    ratios = attention._exponentiate(bits.copy()) / exact_exponentials(bits)
     assert 0.999 < ratios.min() and ratios.max() < 1.07
 
 
+def test_extreme_logits_are_clipped():
+    low, high = attention._BITS_RANGE
+    extreme = attention._exponentiate(np.array([-1e12, 1e12], np.float32))
+    assert (extreme == attention._exponentiate(np.array([low, high], np.float32))).all()
+
+
+@pytest.mark.parametrize("width", [3, 4])
+def test_gradients_of_a_repeated_symbol_add_up(width):
+    table, values = np.zeros((3, width), np.float32), np.arange(3 * width, dtype=np.float32)
+    first, second, third = values = values.reshape(3, width)
+    attention._add_rows(table, np.array([2, 0, 2]), values)
+    assert (table == [second, np.zeros(width), first + third]).all()
+
+
 def test_the_gradient_equals_finite_differences(batch, monkeypatch):
     monkeypatch.setattr(attention, "_exponentiate", exact_exponentials)
     weights, inputs, targets = batch[0].astype(float), *batch[1:]
