@@ -30,14 +30,17 @@ def context_windows(
     """
     stride, steps = context - overlap, np.arange(context)
     offsets, size = arrays.offsets_of(lengths), max(_BATCH_TOKENS // stride, 1)
+    steps_to, reaches = np.minimum.outer(steps, steps), np.tri(context, dtype=bool)
     further = np.maximum(-((context - lengths) // stride), 0)
     for first, counts, repeated in ((0, np.ones_like(lengths), 0), (1, further, overlap)):
         owners = arrays.owners(counts)
         starts = offsets[owners] + stride * arrays.ranges(first, counts)
         for at in range(0, len(owners), size):
             owner = owners[at : at + size]
-            positions, end = starts[at : at + size, None] + steps, offsets[owner + 1, None]
-            yield owner, np.minimum(positions, end - 1), positions[:, repeated:] < end
+            start = starts[at : at + size]
+            last = np.minimum(offsets[owner + 1] - start, context) - 1
+            positions = start.repeat(context).reshape(-1, context) + steps_to.take(last, axis=0)
+            yield owner, positions, reaches[:, repeated:].take(last, axis=0)
 
 
 def _exponentiate(bits: np.ndarray) -> np.ndarray:
@@ -122,7 +125,8 @@ class Network:
         x = w.embedding.take(inputs, axis=0)
         x += w.position
         own, keys = x[:, -asked:].reshape(-1, self.width), x.mT.copy()
-        scores = (own @ (w.query_key * _BITS_PER_NAT)).reshape(len(x), asked, -1) @ keys
+        queries = (own @ (w.query_key * _BITS_PER_NAT)).reshape(len(x), asked, -1)
+        scores = queries @ keys
         scores += _BITS_OF_ONE
         attention = _exponentiate(scores)
         attention *= _causal_mask(self.context, asked)
@@ -136,7 +140,7 @@ class Network:
         # BLAS multiplies small matrices without copying them first.
         padded = np.empty((len(x), asked, self.width + 1), x.dtype)
         padded[..., :-1], padded[..., -1] = hidden.reshape(len(x), asked, -1), 1
-        to_bits = np.hstack([w.output, w.bias]).T.copy() * _BITS_PER_NAT
+        to_bits = np.multiply(np.hstack([w.output, w.bias]).T, _BITS_PER_NAT, order="C")
         to_bits[-1] += _BITS_OF_ONE
         odds = _exponentiate(padded @ to_bits).reshape(-1, self.classes)
         return SimpleNamespace(

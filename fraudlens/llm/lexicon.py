@@ -71,8 +71,10 @@ class Lexicon:
     def __init__(self, common: pa.Table, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
         self._places = pd.Index(common["word_hash"].to_numpy())
+        # A last entry, without a count or ids, stands for every other word.
         self._counts = np.append(common["count"].to_numpy(), 0)
-        self._ids = common["ids"].combine_chunks().cast(pa.list_(pa.int32()))
+        ids = common["ids"].combine_chunks().cast(pa.list_(pa.int32()))
+        self._ids = pa.concat_arrays([ids, pa.array([[]], ids.type)])
 
     def read(self, texts: pa.Array) -> Reading:
         """Look up the words of `texts`; those that the lexicon lacks are encoded on the spot."""
@@ -83,7 +85,9 @@ class Lexicon:
         lengths = words.ends[rare] - words.starts[rare]
         letters = words.data[arrays.ranges(words.starts[rare], lengths)]
         fresh = _subwords(self._tokenizer, arrays.binary_array(arrays.offsets_of(lengths), letters))
-        places[rare] = len(self._ids) + np.arange(len(rare))
-        ids = pa.concat_arrays([self._ids, fresh]).take(places)
-        offsets = arrays.list_offsets(ids)[words.offsets]
-        return Reading(words.offsets, hashes, counts, offsets, ids.flatten().to_numpy())
+        held = self._ids.take(np.where(places < 0, len(self._ids) - 1, places))
+        in_held, in_fresh = held.offsets.to_numpy(), arrays.list_offsets(fresh)
+        gaps = np.repeat(in_held[rare], np.diff(in_fresh))
+        ids = np.insert(held.flatten().to_numpy(), gaps, fresh.flatten().to_numpy())
+        offsets = in_held[words.offsets] + in_fresh[np.searchsorted(rare, words.offsets)]
+        return Reading(words.offsets, hashes, counts, offsets, ids.astype(np.int64))
